@@ -56,15 +56,17 @@ def enrich(
     tracked phrase; the text is the full text with URLs stripped.
     """
     kept = tracked(with_full_text(in_languages(drop_retweets(statuses), languages)), matcher)
-    kept = kept.select("id", "created_at", "full_text", *keep)
+    extra = [c for c in keep if c not in ("id", "created_at", "full_text", "timestamp", "text", "sentiment")]
+    kept = kept.select("id", "created_at", "full_text", *extra)
     if dedupe:
         kept = kept.dropDuplicates(["id"])
+    carried = extra + (["full_text"] if "full_text" in keep else [])
     cleaned = kept.select(
         "id",
         F.col("created_at").alias("timestamp"),
         strip_urls(F.col("full_text")).alias("text"),
-        *keep,
+        *carried,
     )
     return scorer.score_column(cleaned, "text", "sentiment").select(
-        "id", "timestamp", "text", "sentiment", *keep
+        "id", "timestamp", "text", "sentiment", *carried
     )
