@@ -21,8 +21,13 @@ LANGUAGES = ("en",)
 
 
 def unique_statuses(statuses: DataFrame) -> DataFrame:
-    """One row per status id (copies of an id are identical)."""
-    return statuses.dropDuplicates(["id"])
+    """One row per status id.
+
+    Rows sharing an id are identical copies, so a plain ``distinct`` keeps one
+    per id; it plans as a hash aggregate that drops copies map-side, where a
+    keyed ``dropDuplicates`` would carry per-column buffers through a sort.
+    """
+    return statuses.distinct()
 
 
 def drop_retweets(statuses: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def enrich(
     extra = [c for c in keep if c not in ("id", "created_at", "full_text", "timestamp", "text", "sentiment")]
     kept = kept.select("id", "created_at", "full_text", *extra)
     if dedupe:
-        kept = kept.dropDuplicates(["id"])
+        kept = kept.distinct()
     carried = extra + (["full_text"] if "full_text" in keep else [])
     cleaned = kept.select(
         "id",

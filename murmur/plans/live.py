@@ -27,7 +27,7 @@ from murmur.sources.json_lines import decode_bytes
 from murmur.sources.messages import decode, decoded_posts
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
-from murmur.streaming.retries import drop_retries
+from murmur.streaming.retries import RetryFilter
 from murmur.streaming.runner import run_available
 from murmur.streaming.sinks import BatchFolders, UpsertTable
 
@@ -272,13 +272,15 @@ def live_vs_hour_of_day_baseline(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
     """The live topic without producer retries, decoded; runs on the stream."""
     folder = run_folder(spark, "dedupe_messages")
-    kept = drop_retries(_records(spark, root))
-    query = kept.select(
-        "partition", "offset", F.col("timestamp").alias("arrival"), decode_bytes(F.col("value")).alias("p")
-    ).select("partition", "offset", "arrival", "p.timestamp", "p.text", "p.sentiment")
-    sink = BatchFolders(f"{folder}/out")
-    run_available(query, sink, f"{folder}/checkpoint", "append")
-    return sink.union(spark)
+
+    def decoded(records: DataFrame) -> DataFrame:
+        return records.select(
+            "partition", "offset", F.col("timestamp").alias("arrival"), decode_bytes(F.col("value")).alias("p")
+        ).select("partition", "offset", "arrival", "p.timestamp", "p.text", "p.sentiment")
+
+    sink = RetryFilter(f"{folder}/out", f"{folder}/state", prepare=decoded)
+    run_available(_records(spark, root), sink, f"{folder}/checkpoint", "append")
+    return sink.out.union(spark)
 
 
 class HistoryArchive:

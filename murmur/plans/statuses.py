@@ -29,12 +29,12 @@ def drop_retweets(spark: SparkSession, root: str) -> DataFrame:
     kept = E.drop_retweets(statuses(spark, root)).select(
         "id", full_text(F.col("text"), F.col("extended_tweet")).alias("full_text")
     )
-    return kept.dropDuplicates(["id"])
+    return kept.distinct()
 
 
 def language_filter(spark: SparkSession, root: str, languages: Sequence[str] = E.LANGUAGES) -> DataFrame:
     """Statuses tagged with a listed language, one per id."""
-    return E.in_languages(statuses(spark, root), languages).select("id", "lang").dropDuplicates(["id"])
+    return E.in_languages(statuses(spark, root), languages).select("id", "lang").distinct()
 
 
 def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     pairs = texts.select("id", F.explode(m.matches(words(F.col("full_text")))).alias("m")).select(
         "id", "m.phrase_id", "m.topic"
     )
-    return pairs.dropDuplicates(["id", "phrase_id"])
+    return pairs.distinct()
 
 
 def strip_urls(spark: SparkSession, root: str) -> DataFrame:

@@ -2,72 +2,107 @@
 
 A record is a retry when its value is non-null and an earlier record (in
 arrival order: record timestamp, then partition, then offset), retry or not,
-carried identical bytes and arrived at most ``horizon`` before it.
+carried identical bytes and arrived at most ``horizon`` before it. That is the
+same as asking whether the nearest earlier copy arrived within the horizon.
 
-State is one timestamp per distinct value: the arrival of its latest copy. It
-expires through an event-time timeout once the watermark on arrival passes
-that arrival plus the horizon, so state never outlives the horizon (plus the
-watermark delay). Records with a null value are never retries and bypass the
-state.
+``RetryFilter`` is a ``foreachBatch`` sink. For each trigger it
+
+1. reads the previous trigger's state table ``(value, last_arrival)``,
+2. orders the trigger's records and the state rows per value by arrival and
+   flags each record whose predecessor arrived within the horizon (a ``lag``
+   window partitioned by value: one shuffle, sort-based, spillable),
+3. writes the records that are not retries, and
+4. writes the new state: the latest arrival per value, kept only while a
+   future record could still fall within its horizon (latest arrival seen,
+   minus the horizon and the tolerated disorder).
+
+Outputs and state are written per batch id, so a replayed trigger recomputes
+exactly the same files from the same previous state, and state never holds
+more than the values seen within the horizon.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-HORIZON_MINUTES = 10
-RECORD_SCHEMA = "partition int, offset long, timestamp timestamp, value binary"
-STATE_SCHEMA = "last_arrival_us long"
-
-
-def _keep_first_copies(horizon_us: int, timeouts: bool):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["timestamp", "partition", "offset"])
-        arrivals = rows["timestamp"].astype("datetime64[us]").astype("int64").to_numpy()
-        last = state.get[0] if state.exists else None
-        keep = []
-        for a in arrivals:
-            keep.append(last is None or a - last > horizon_us)
-            last = int(a)
-        state.update((last,))
-        if timeouts:
-            watermark_ms = state.getCurrentWatermarkMs()
-            state.setTimeoutTimestamp(max(last // 1000 + horizon_us // 1000, watermark_ms + 1))
-        kept = rows[keep]
-        if len(kept):
-            yield kept[["partition", "offset", "timestamp", "value"]]
-
-    return step
-
-
-def drop_retries(records: DataFrame, horizon_minutes: int = HORIZON_MINUTES, delay: str = "10 minutes") -> DataFrame:
-    """Records ``partition, offset, timestamp, value`` that are not retries.
-
-    Works on batch and streaming frames. ``delay`` is the watermark delay on
-    arrival time, the tolerated disorder between partitions.
-    """
-    horizon_us = horizon_minutes * 60 * 1_000_000
-    base = records.select("partition", "offset", "timestamp", "value")
-    nulls = base.where(F.col("value").isNull())
-    valued = base.where(F.col("value").isNotNull())
-    if records.isStreaming:
-        valued = valued.withWatermark("timestamp", delay)
-    firsts = valued.groupBy("value").applyInPandasWithState(
-        _keep_first_copies(horizon_us, records.isStreaming),
-        RECORD_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout if records.isStreaming else GroupStateTimeout.NoTimeout,
+
+from murmur.streaming.sinks import BatchFolders, list_batches
+
+HORIZON_SECONDS = 600
+DISORDER_SECONDS = 600
+
+
+def flag_retries(records: DataFrame, state: DataFrame | None, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
+    """Records with a boolean ``retry``; ``state`` rows stand for copies seen before."""
+    mine = records.select(
+        "partition", "offset", "timestamp", "value", F.lit(False).alias("_seen")
+    )
+    rows = mine
+    if state is not None:
+        rows = rows.unionByName(
+            state.select(
+                F.lit(None).cast("int").alias("partition"),
+                F.lit(None).cast("bigint").alias("offset"),
+                F.col("last_arrival").alias("timestamp"),
+                "value",
+                F.lit(True).alias("_seen"),
+            )
+        )
+    order = Window.partitionBy("value").orderBy(
+        F.col("timestamp").asc(), F.col("_seen").desc(), F.col("partition").asc(), F.col("offset").asc()
     )
-    return firsts.unionByName(nulls)
+    previous = F.lag("timestamp").over(order)
+    gap = F.unix_micros(F.col("timestamp")) - F.unix_micros(previous)
+    flagged = rows.withColumn(
+        "retry",
+        F.col("value").isNotNull() & F.coalesce(gap <= horizon_seconds * 1_000_000, F.lit(False)),
+    )
+    return flagged
+
+
+class RetryFilter:
+    """``foreachBatch`` sink keeping the first copies of each trigger's records."""
+
+    def __init__(
+        self,
+        out: str,
+        state: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+        horizon_seconds: int = HORIZON_SECONDS,
+        disorder_seconds: int = DISORDER_SECONDS,
+    ):
+        self.out = BatchFolders(out)
+        self.state = BatchFolders(state)
+        self.prepare = prepare
+        self.horizon_seconds = horizon_seconds
+        self.disorder_seconds = disorder_seconds
+
+    def _previous_state(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        spark = batch.sparkSession
+        earlier = [b for b in list_batches(spark, self.state.path) if b < batch_id]
+        if not earlier:
+            return None
+        return spark.read.parquet(f"{self.state.path}/batch_id={earlier[-1]}")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = batch.select("partition", "offset", "timestamp", "value")
+        previous = self._previous_state(batch, batch_id)
+        nulls = records.where(F.col("value").isNull()).withColumn("_seen", F.lit(False)).withColumn(
+            "retry", F.lit(False)
+        )
+        flagged = flag_retries(records.where(F.col("value").isNotNull()), previous, self.horizon_seconds)
+        flagged = flagged.checkpoint(eager=True)
+        kept = flagged.where(~F.col("_seen") & ~F.col("retry")).unionByName(nulls)
+        self.out(self.prepare(kept.drop("_seen", "retry")), batch_id)
+        latest = flagged.agg(F.max("timestamp")).first()[0]
+        keep_after = F.lit(latest) - F.expr(
+            f"INTERVAL {self.horizon_seconds + self.disorder_seconds} SECONDS"
+        )
+        new_state = (
+            flagged.groupBy("value")
+            .agg(F.max("timestamp").alias("last_arrival"))
+            .where(F.col("last_arrival") >= keep_after)
+        )
+        self.state(new_state, batch_id)
