@@ -20,14 +20,18 @@ from murmur.functions.timecols import utc_day, utc_hour, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import anomalies, baseline_values, summarize
 from murmur.operators.models import fit
-from murmur.plans.common import history_posts, matcher, messages, start
+from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
 from murmur.sources.history import write_history
 from murmur.sources.json_lines import decode_bytes
 from murmur.sources.messages import decode, decoded_posts
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
+from murmur.streaming.enrichment import enrich_stream
+from murmur.streaming.publish import FolderPublisher
+from murmur.streaming.refit import DailyModels, RefittingComparison
 from murmur.streaming.retries import RetryFilter
+from murmur.streaming.watermarks import LateDrops
 from murmur.streaming.runner import run_available
 from murmur.streaming.sinks import BatchFolders, UpsertTable
 
@@ -325,3 +329,52 @@ def archive_messages_to_history(spark: SparkSession, root: str) -> DataFrame:
     sink = HistoryArchive(f"{folder}/history/posts", f"{folder}/manifest")
     run_available(posts, sink, f"{folder}/checkpoint", "append")
     return sink.manifest.union(spark)
+
+
+def live_late_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Live records dropped because their window had closed under the 10-second watermark.
+
+    A topic landed in one piece arrives in one trigger, where nothing is late;
+    drops appear when records arrive over several triggers.
+    """
+    folder = run_folder(spark, "live_late_drops")
+    sink = LateDrops(f"{folder}/out", f"{folder}/state")
+    run_available(decode(_records(spark, root)), sink, f"{folder}/checkpoint", "append")
+    return sink.out.union(spark)
+
+
+def enrich_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich statuses arriving as a stream and publish each post as a keyless JSON message.
+
+    Messages land in a topic folder (one folder per trigger, with the status
+    id beside each message); ``murmur.streaming.publish.KafkaPublisher``
+    sends them to a broker instead. Returns the landed messages decoded.
+    """
+    folder = run_folder(spark, "enrich_status_stream")
+    posts = enrich_stream(stream_table(start(spark), root, "statuses"), matcher(spark, root), scorer(spark, root))
+    sink = FolderPublisher(f"{folder}/topic")
+    run_available(posts, sink, f"{folder}/checkpoint", "append")
+    landed = sink.folders.union(spark)
+    return landed.select("id", decode_bytes(F.col("value")).alias("p")).select(
+        "id", "p.timestamp", "p.text", "p.sentiment"
+    )
+
+
+def refit_models_on_schedule(spark: SparkSession, root: str, trailing_days: int = 7) -> DataFrame:
+    """Live comparison whose models and baseline are refitted for every day.
+
+    The models used for a live window of day ``d`` were fitted on the history
+    windows of the ``trailing_days`` before ``d``. History here is the history
+    folder together with the live posts, as the archiving job appends them.
+    """
+    folder = run_folder(spark, "refit_models_on_schedule")
+    history = history_posts(spark, root).unionByName(decoded_posts(messages(spark, root)))
+    windows = win.rollup(history).persist(StorageLevel.MEMORY_AND_DISK)
+    registry = DailyModels(windows, f"{folder}/models", trailing_days)
+    query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
+    sink = RefittingComparison(registry, f"{folder}/out")
+    try:
+        run_available(query, sink, f"{folder}/checkpoint", "complete")
+    finally:
+        windows.unpersist()
+    return win.newest_first(sink.out.latest(spark))

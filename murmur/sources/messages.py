@@ -47,9 +47,13 @@ def decoded_posts(records: DataFrame) -> DataFrame:
     return decode(records).select("timestamp", "text", "sentiment")
 
 
-def to_messages(posts_df: DataFrame) -> DataFrame:
-    """Keyless messages ``(key, value)`` carrying each post as UTF-8 JSON bytes."""
+def to_messages(posts_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keyless messages ``(key, value)`` carrying each post as UTF-8 JSON bytes.
+
+    ``keep`` names extra columns carried beside the message, such as a status id.
+    """
     return posts_df.select(
+        *keep,
         F.lit(None).cast("binary").alias("key"),
         encode_post(F.col("timestamp"), F.col("text"), F.col("sentiment")).cast("binary").alias("value"),
     )

@@ -1,0 +1,39 @@
+"""Publishing scored posts as keyless JSON messages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from murmur.sources.messages import publish_kafka, to_messages
+from murmur.streaming.sinks import BatchFolders
+
+
+class KafkaPublisher:
+    """``foreachBatch`` sink writing each trigger's posts to a Kafka topic.
+
+    Kafka writes are at-least-once: a trigger replayed after a failure between
+    the write and the commit publishes its posts again.
+    """
+
+    def __init__(self, servers: str, topic: str):
+        self.servers = servers
+        self.topic = topic
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        publish_kafka(to_messages(batch), self.servers, self.topic)
+
+
+class FolderPublisher:
+    """``foreachBatch`` sink landing each trigger's messages in ``<path>/batch_id=<n>``.
+
+    Besides ``key`` and ``value`` it keeps the status ``id`` of every message,
+    so a landed topic can be traced back to its statuses. A replayed trigger
+    replaces its own folder, so every post is landed exactly once.
+    """
+
+    def __init__(self, path: str, id_col: str = "id"):
+        self.folders = BatchFolders(path)
+        self.id_col = id_col
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.folders(to_messages(batch, keep=(self.id_col,)), batch_id)
