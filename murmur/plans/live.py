@@ -23,7 +23,7 @@ from murmur.operators.models import fit
 from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
 from murmur.sources.history import write_history
-from murmur.sources.json_lines import decode_bytes
+from murmur.sources.json_lines import decode_bytes, is_json_object
 from murmur.sources.messages import decode, decoded_posts
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
@@ -86,11 +86,8 @@ def message_offset_audit(spark: SparkSession, root: str) -> DataFrame:
     """
     m = messages(spark, root)
     text = m["value"].cast("string")
-    undecodable = m["value"].isNotNull() & ~(
-        F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & F.coalesce(F.json_object_keys(F.when(F.is_valid_utf8(text), text)).isNotNull(), F.lit(False))
-        & text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
-    )
+    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    undecodable = m["value"].isNotNull() & ~(valid & is_json_object(F.when(valid, text)))
     per_partition = m.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmur.functions.bands import clean_score
 from murmur.functions.text import WHITE_SPACE_CLASS
@@ -20,8 +21,12 @@ from murmur.functions.timecols import MICROS_PER_DAY
 from murmur.schemas import POST
 
 JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
-OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+CORRUPT = "_corrupt_record"
+POST_WITH_CORRUPT = T.StructType(POST.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+JSON_SPACE = " \t\r\n"
 BLANK_LINE = f"^[{WHITE_SPACE_CLASS}]*$"
+# Non-numeric number tokens that Spark's JSON reader accepts as doubles.
+NON_NUMERIC_VALUE = r":\s*-?(?:NaN|Infinity)\s*([,}])"
 
 
 def is_blank(line: Column) -> Column:
@@ -29,17 +34,29 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_LINE)
 
 
+def _object_shape(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(JSON_SPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
+def _is_object(text: Column, corrupt: Column) -> Column:
+    # A clean parse of a braced text is an object. A flagged parse is either a
+    # malformed text or an object with an unconvertible field; a strict parse
+    # of the keys tells them apart.
+    strict = F.json_object_keys(F.regexp_replace(text, NON_NUMERIC_VALUE, ": null$1")).isNotNull()
+    return F.coalesce(_object_shape(text) & (corrupt.isNull() | strict), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one well-formed JSON object."""
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & text.rlike(OBJECT_SHAPE), F.lit(False)
-    )
+    parsed = F.from_json(text, POST_WITH_CORRUPT, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
+    return _is_object(text, parsed.getField(CORRUPT))
 
 
 def decode_post(text: Column) -> Column:
     """Struct ``(timestamp, text, sentiment)`` decoded from a JSON text."""
-    parsed = F.from_json(text, POST, JSON_OPTIONS)
-    ok = is_json_object(text)
+    parsed = F.from_json(text, POST_WITH_CORRUPT, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
+    ok = _is_object(text, parsed.getField(CORRUPT))
     return F.struct(
         F.when(ok, parsed.getField("timestamp")).alias("timestamp"),
         F.when(ok, parsed.getField("text")).alias("text"),
