@@ -126,10 +126,6 @@ class Scorer:
             ),
         )
 
-    def _token_columns(self, text: Column) -> dict[str, Column]:
-        toks = white_space_tokens(text)
-        return {"toks": toks}
-
     def annotate(self, df: DataFrame, text: str, prefix: str = "_s_") -> DataFrame:
         """Add per-token arrays: tokens, lexicon key hit, valence and modifier kind."""
         toks, low, bare = prefix + "toks", prefix + "low", prefix + "bare"
@@ -185,8 +181,14 @@ class Scorer:
 
         return F.transform(val, adjust)
 
-    def score_column(self, df: DataFrame, text: str, output: str = "sentiment") -> DataFrame:
-        """Add ``output``, the compound score of column ``text``."""
+    def score_column(
+        self, df: DataFrame, text: str, output: str = "sentiment", hits_output: str | None = None
+    ) -> DataFrame:
+        """Add ``output``, the compound score of column ``text``.
+
+        With ``hits_output``, also add the lexicon keys hit by the text (one per
+        occurrence, in order), taken from the same pass over the tokens.
+        """
         r = self.rules
         prefix = "_s_"
         df = self.annotate(df, text, prefix)
@@ -200,25 +202,17 @@ class Scorer:
         bangs = F.least(
             F.length(t) - F.length(F.regexp_replace(t, "!", "")), F.lit(r.max_exclamations)
         )
-        emphasised = F.when(s != 0, s + F.signum(s) * r.exclamation * bangs).otherwise(s)
+        df = df.withColumn(prefix + "emph", F.when(s != 0, s + F.signum(s) * r.exclamation * bangs).otherwise(s))
+        e = F.col(prefix + "emph")
         hit = F.exists(F.col(prefix + "val"), lambda v: v.isNotNull())
-        score = (
-            F.when(t.isNull(), F.lit(None).cast("double"))
-            .when(~hit, F.lit(0.0))
-            .otherwise(F.round(emphasised / F.sqrt(emphasised * emphasised + r.alpha), r.digits))
-        )
-        df = df.withColumn(prefix + "emph", emphasised).withColumn(
+        df = df.withColumn(
             output,
             F.when(t.isNull(), F.lit(None).cast("double"))
             .when(~hit, F.lit(0.0))
-            .otherwise(
-                F.round(
-                    F.col(prefix + "emph") / F.sqrt(F.col(prefix + "emph") * F.col(prefix + "emph") + r.alpha),
-                    r.digits,
-                )
-            ),
+            .otherwise(F.round(e / F.sqrt(e * e + r.alpha), r.digits)),
         )
-        del score
+        if hits_output:
+            df = df.withColumn(hits_output, F.filter(F.col(prefix + "key"), lambda k: k.isNotNull()))
         return df.drop(*[c for c in df.columns if c.startswith(prefix)])
 
     def hit_tokens(self, df: DataFrame, text: str, output: str = "hits") -> DataFrame:

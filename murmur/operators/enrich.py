@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.sentiment import Scorer
-from murmur.functions.text import full_text, is_retweet, strip_urls, words
+from murmur.functions.text import full_text, is_retweet, strip_urls
 from murmur.operators.phrases import PhraseMatcher
 
 LANGUAGES = ("en",)
@@ -44,7 +44,9 @@ def with_full_text(statuses: DataFrame, name: str = "full_text") -> DataFrame:
 
 
 def tracked(statuses: DataFrame, matcher: PhraseMatcher, text_col: str = "full_text") -> DataFrame:
-    return statuses.where(matcher.any_match(words(F.col(text_col))))
+    """Statuses whose ``text_col`` matches at least one tracked phrase."""
+    tokens = matcher.with_tokens(statuses, text_col, "_tokens")
+    return tokens.where(matcher.any_match(F.col("_tokens"))).drop("_tokens")
 
 
 def enrich(
@@ -54,11 +56,13 @@ def enrich(
     languages: Sequence[str] = LANGUAGES,
     keep: Sequence[str] = (),
     dedupe: bool = True,
+    hits: str | None = None,
 ) -> DataFrame:
     """Scored posts ``id, timestamp, text, sentiment`` (plus ``keep`` columns).
 
     Keeps non-retweets with a listed language whose full text matches a
-    tracked phrase; the text is the full text with URLs stripped.
+    tracked phrase; the text is the full text with URLs stripped. ``hits``
+    names an optional column of the lexicon keys each text hit.
     """
     kept = tracked(with_full_text(in_languages(drop_retweets(statuses), languages)), matcher)
     extra = [c for c in keep if c not in ("id", "created_at", "full_text", "timestamp", "text", "sentiment")]
@@ -72,6 +76,5 @@ def enrich(
         strip_urls(F.col("full_text")).alias("text"),
         *carried,
     )
-    return scorer.score_column(cleaned, "text", "sentiment").select(
-        "id", "timestamp", "text", "sentiment", *carried
-    )
+    scored = scorer.score_column(cleaned, "text", "sentiment", hits_output=hits)
+    return scored.select("id", "timestamp", "text", "sentiment", *carried, *([hits] if hits else []))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.functions.arrays import exploded
 from murmur.functions.text import words
 
 MAX_PHRASES = 2_000
@@ -28,8 +29,23 @@ class Phrase:
 
 
 class PhraseMatcher:
+    """Compiled tracked phrases.
+
+    Each expression takes a token array and evaluates it exactly once: the
+    tokens are the argument of one ``aggregate`` that collects the phrase
+    words present, and its finish function tests every phrase on that small
+    set. Filters that Catalyst pushes down and inlines therefore never
+    re-tokenise a text per phrase.
+    """
+
     def __init__(self, phrases: list[Phrase]):
         self.phrases = [p for p in phrases if p.words]
+        self._words = sorted({w for p in self.phrases for w in p.words})
+
+    @staticmethod
+    def with_tokens(df: DataFrame, text_col: str, tokens_col: str = "_tokens") -> DataFrame:
+        """Add the word tokens of ``text_col`` as ``tokens_col``."""
+        return df.withColumn(tokens_col, words(F.col(text_col)))
 
     @classmethod
     def from_table(cls, tracked_phrases: DataFrame, max_rows: int = MAX_PHRASES) -> "PhraseMatcher":
@@ -44,30 +60,52 @@ class PhraseMatcher:
             raise ValueError(f"more than {max_rows} tracked phrases; use match_by_join")
         return cls([Phrase(int(r["phrase_id"]), tuple(r["w"]), r["topic"]) for r in rows])
 
-    def _hit(self, tokens: Column, phrase: Phrase) -> Column:
-        cond = F.lit(True)
-        for w in phrase.words:
-            cond = cond & F.array_contains(tokens, w)
-        return cond
+    def _over_found(self, tokens: Column, finish) -> Column:
+        """``finish(found)`` where ``found`` is the set of phrase words among ``tokens``."""
+        vocabulary = F.lit(self._words).cast("array<string>")
+        return F.aggregate(
+            tokens,
+            F.array().cast("array<string>"),
+            lambda found, t: F.when(
+                F.array_contains(vocabulary, t) & ~F.array_contains(found, t), F.concat(found, F.array(t))
+            ).otherwise(found),
+            finish,
+        )
+
+    def _phrase_table(self) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    F.lit(p.phrase_id).cast("bigint").alias("phrase_id"),
+                    F.lit(p.topic).alias("topic"),
+                    F.lit(list(p.words)).cast("array<string>").alias("words"),
+                )
+                for p in self.phrases
+            ]
+        )
 
     def matches(self, tokens: Column) -> Column:
         """``array<struct<phrase_id, topic>>`` of the phrases matched by ``tokens``."""
         if not self.phrases:
             return F.array().cast("array<struct<phrase_id:bigint,topic:string>>")
-        parts = [
-            F.when(
-                self._hit(tokens, p),
-                F.struct(F.lit(p.phrase_id).cast("bigint").alias("phrase_id"), F.lit(p.topic).alias("topic")),
-            )
-            for p in self.phrases
-        ]
-        return F.filter(F.array(*parts), lambda x: x.isNotNull())
+        table = self._phrase_table()
+        return self._over_found(
+            tokens,
+            lambda found: F.transform(
+                F.filter(table, lambda p: F.size(F.array_except(p.getField("words"), found)) == 0),
+                lambda p: F.struct(p.getField("phrase_id").alias("phrase_id"), p.getField("topic").alias("topic")),
+            ),
+        )
 
     def any_match(self, tokens: Column) -> Column:
-        cond = F.lit(False)
-        for p in self.phrases:
-            cond = cond | self._hit(tokens, p)
-        return cond
+        """True when ``tokens`` match at least one phrase."""
+        if not self.phrases:
+            return F.lit(False)
+        table = self._phrase_table()
+        return self._over_found(
+            tokens,
+            lambda found: F.exists(table, lambda p: F.size(F.array_except(p.getField("words"), found)) == 0),
+        )
 
     def topics(self, tokens: Column) -> Column:
         """Distinct topics with at least one matched phrase."""
@@ -76,9 +114,7 @@ class PhraseMatcher:
 
 def match_by_join(docs: DataFrame, tracked_phrases: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, phrase_id, topic)`` matches via a join on word tokens; for any phrase-table size."""
-    doc_words = docs.select(
-        F.col(id_col).alias("id"), F.explode(F.array_distinct(words(F.col(text_col)))).alias("word")
-    )
+    doc_words = exploded(docs, F.array_distinct(words(F.col(text_col))), "word", F.col(id_col).alias("id"))
     phrase_words = tracked_phrases.select(
         "phrase_id", "topic", F.array_distinct(words(F.col("phrase"))).alias("w")
     ).where(F.size("w") > 0)

@@ -6,12 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.bands import BANDS, band_counts, band_label
+from murmur.functions.arrays import exploded
+from murmur.functions.bands import BANDS, band_label
 from murmur.functions.text import words
 from murmur.functions.timecols import utc_day, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import summarize
-from murmur.plans.common import history_lines, history_posts
+from murmur.plans.common import history_lines, history_posts, scorer
 from murmur.session import run_folder
 from murmur.sources import history
 from murmur.sources.json_lines import encode_post, is_blank
@@ -293,10 +294,25 @@ def approx_top_tokens_daily(spark: SparkSession, root: str, n: int = 10) -> Data
     top-n is a ranked window limited before its shuffle.
     """
     posts = history_posts(spark, root).where(F.col("timestamp").isNotNull() & F.col("text").isNotNull())
-    tokens = posts.select(utc_day(F.col("timestamp")).alias("day"), F.explode(words(F.col("text"))).alias("token"))
+    tokens = exploded(posts, words(F.col("text")), "token", utc_day(F.col("timestamp")).alias("day"))
     counts = tokens.groupBy("day", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     order = Window.partitionBy("day").orderBy(F.col("occurrences").desc(), F.col("token").asc())
     return counts.select(
         "day", F.row_number().over(order).cast("int").alias("rank"), "token", "occurrences"
     ).where(F.col("rank") <= n)
 
+
+
+def rescore_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history texts scored again with the current lexicon and rules, beside the stored score."""
+    parsed = history.parse_lines(history_lines(spark, root)).where(F.col("text").isNotNull())
+    rescored = scorer(spark, root).score_column(parsed, "text", "rescored")
+    stored, fresh = F.col("sentiment"), F.col("rescored")
+    return rescored.select(
+        "path",
+        "line_no",
+        stored.alias("stored"),
+        fresh,
+        (fresh - stored).alias("diff"),
+        F.when(stored.isNotNull(), band_label(stored) != band_label(fresh)).alias("band_changed"),
+    )

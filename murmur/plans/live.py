@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmur.functions.bands import BANDS, band_counts, clean_score
-from murmur.functions.text import words
+from murmur.functions.arrays import exploded
+from murmur.functions.bands import BANDS, band_counts
 from murmur.functions.timecols import utc_day, utc_hour, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import anomalies, baseline_values, summarize
@@ -183,10 +183,8 @@ def live_band_totals(spark: SparkSession, root: str) -> DataFrame:
 def live_topic_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and hour, a streaming count and average score of live posts on that topic."""
     m = matcher(spark, root)
-    posts = decoded_posts(_records(spark, root)).where(F.col("timestamp").isNotNull())
-    per_topic = posts.select(
-        "timestamp", "sentiment", F.explode(m.topics(words(F.col("text")))).alias("topic")
-    )
+    posts = m.with_tokens(decoded_posts(_records(spark, root)).where(F.col("timestamp").isNotNull()), "text")
+    per_topic = exploded(posts, m.topics(F.col("_tokens")), "topic", "timestamp", "sentiment")
     query = per_topic.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("avg_sentiment"), *band_counts(F.col("sentiment"))
     ).select("topic", F.col("w.start").alias("hour"), "posts", "avg_sentiment", *[f"{b}_count" for b in BANDS])

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from murmur.functions.arrays import exploded
 from murmur.functions.bands import band_counts
 from murmur.functions import text as T
-from murmur.functions.text import full_text, has_url, is_retweet, words
+from murmur.functions.text import full_text, has_url, is_retweet
 from murmur.functions.timecols import utc_day, utc_hour
 from murmur.operators import enrich as E
 from murmur.operators import windows as win
@@ -43,9 +44,8 @@ def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     texts = statuses(spark, root).select(
         "id", full_text(F.col("text"), F.col("extended_tweet")).alias("full_text")
     )
-    pairs = texts.select("id", F.explode(m.matches(words(F.col("full_text")))).alias("m")).select(
-        "id", "m.phrase_id", "m.topic"
-    )
+    texts = m.with_tokens(texts, "full_text")
+    pairs = exploded(texts, m.matches(F.col("_tokens")), "m", "id").select("id", "m.phrase_id", "m.topic")
     return pairs.distinct()
 
 
@@ -63,8 +63,8 @@ def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     return scorer(spark, root).score_column(texts, "clean_text", "sentiment").select("id", "sentiment")
 
 
-def enriched_posts(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
-    return E.enrich(statuses(spark, root), matcher(spark, root), scorer(spark, root), keep=keep)
+def enriched_posts(spark: SparkSession, root: str, keep: Sequence[str] = (), hits: str | None = None) -> DataFrame:
+    return E.enrich(statuses(spark, root), matcher(spark, root), scorer(spark, root), keep=keep, hits=hits)
 
 
 def enrich_statuses(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
@@ -96,12 +96,15 @@ def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
         F.first("extended_tweet").alias("extended_tweet"),
         F.first("lang").alias("lang"),
     )
-    ft = full_text(F.col("text"), F.col("extended_tweet"))
+    ft = F.col("full_text")
+    per_status = m.with_tokens(
+        per_status.withColumn("full_text", full_text(F.col("text"), F.col("extended_tweet"))), "full_text"
+    )
     flags = per_status.select(
         utc_day(F.col("created_at")).alias("day"),
         "copies",
         (~is_retweet(F.col("retweeted"), F.col("text"))).alias("r"),
-        m.any_match(words(ft)).alias("k"),
+        m.any_match(F.col("_tokens")).alias("k"),
         F.coalesce(F.col("lang") == "en", F.lit(False)).alias("l"),
         F.col("extended_tweet.full_text").isNotNull().alias("ext"),
         F.coalesce(has_url(ft), F.lit(False)).alias("url"),
@@ -121,6 +124,14 @@ def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def approx_distinct_authors_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Per day: distinct statuses (exact) and distinct authors (HyperLogLog++)."""
+    s = statuses(spark, root)
+    return s.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
+        F.count_distinct("id").alias("statuses"), F.approx_count_distinct("user_id", rsd).alias("authors")
+    )
+
+
 def retweet_share_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC hour, the share of distinct statuses that the retweet rule drops."""
     s = E.unique_statuses(statuses(spark, root).select("id", "created_at", "retweeted", "text"))
@@ -167,10 +178,8 @@ def top_authors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 def phrase_daily_matches(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked phrase and day, the enriched posts matching it: count, mean score, bands."""
     m = matcher(spark, root)
-    posts = enriched_posts(spark, root, keep=("full_text",))
-    pairs = posts.select(
-        "timestamp", "sentiment", F.explode(m.matches(words(F.col("full_text")))).alias("m")
-    )
+    posts = m.with_tokens(enriched_posts(spark, root, keep=("full_text",)), "full_text")
+    pairs = exploded(posts, m.matches(F.col("_tokens")), "m", "timestamp", "sentiment")
     return pairs.groupBy(F.col("m.phrase_id").alias("phrase_id"), utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.avg("sentiment").alias("avg_sentiment"),
@@ -181,10 +190,8 @@ def phrase_daily_matches(spark: SparkSession, root: str) -> DataFrame:
 def topic_hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and UTC hour: enriched posts, score statistics and band counts."""
     m = matcher(spark, root)
-    posts = enriched_posts(spark, root, keep=("full_text",))
-    per_topic = posts.select(
-        "timestamp", "sentiment", F.explode(m.topics(words(F.col("full_text")))).alias("topic")
-    )
+    posts = m.with_tokens(enriched_posts(spark, root, keep=("full_text",)), "full_text")
+    per_topic = exploded(posts, m.topics(F.col("_tokens")), "topic", "timestamp", "sentiment")
     return per_topic.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"),
         *win.sentiment_stats(F.col("sentiment")),
@@ -194,11 +201,8 @@ def topic_hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per lexicon token: enriched posts using it, its occurrences and the posts' bands."""
-    sc = scorer(spark, root)
-    posts = enriched_posts(spark, root)
-    hits = sc.hit_tokens(posts, "text", "hits").select(
-        "id", "sentiment", F.explode("hits").alias("token")
-    )
+    posts = enriched_posts(spark, root, hits="hits")
+    hits = exploded(posts, F.col("hits"), "token", "id", "sentiment")
     per_post = hits.groupBy("token", "id", "sentiment").agg(F.count(F.lit(1)).alias("n"))
     per_token = per_post.groupBy("token").agg(
         F.count(F.lit(1)).alias("posts"),
