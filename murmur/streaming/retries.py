@@ -2,30 +2,30 @@
 
 A record is a retry when its value is non-null and an earlier record (in
 arrival order: record timestamp, then partition, then offset), retry or not,
-carried identical bytes and arrived at most ``horizon`` before it. That is the
-same as asking whether the nearest earlier copy arrived within the horizon.
-
-``RetryFilter`` is a ``foreachBatch`` sink. For each trigger it
-
-1. reads the previous trigger's state table ``(value, last_arrival)``,
-2. orders the trigger's records and the state rows per value by arrival and
-   flags each record whose predecessor arrived within the horizon (a ``lag``
-   window partitioned by value: one shuffle, sort-based, spillable),
-3. writes the records that are not retries, and
-4. writes the new state: the latest arrival per value, kept only while a
-   future record could still fall within its horizon (latest arrival seen,
-   minus the horizon and the tolerated disorder).
-
-Outputs and state are written per batch id, so a replayed trigger recomputes
-exactly the same files from the same previous state, and state never holds
-more than the values seen within the horizon.
+carried identical bytes and arrived at most ``horizon`` before it.
+
+Cut arrival time into buckets as wide as the horizon. Two records in the same
+bucket are less than a horizon apart, so every record but the first of its
+(value, bucket) group is a retry. The first is a retry only when the latest
+earlier copy -- the last arrival of the previous bucket, or of an earlier
+trigger -- is within the horizon; copies two buckets back are always too old.
+The rule therefore needs only ``min`` and ``max`` per (value, bucket), which
+Spark combines map-side, so a payload repeated in a third of all records costs
+no more than any other; the surviving first copies are joined back to their
+records by (partition, offset).
+
+``RetryFilter`` is a ``foreachBatch`` sink. The state it carries between
+triggers is the last arrival per value, kept only while a later record could
+still fall within its horizon (the newest arrival seen, minus the horizon and
+the tolerated disorder). Outputs and state are written per batch id, so a
+replayed trigger recomputes exactly the same files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.streaming.sinks import BatchFolders, list_batches
@@ -34,36 +34,36 @@ HORIZON_SECONDS = 600
 DISORDER_SECONDS = 600
 
 
-def flag_retries(records: DataFrame, state: DataFrame | None, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
-    """Records with a boolean ``retry``; ``state`` rows stand for copies seen before."""
-    mine = records.select(
-        "partition", "offset", "timestamp", "value", F.lit(False).alias("_seen")
-    )
-    rows = mine
-    if state is not None:
-        rows = rows.unionByName(
-            state.select(
-                F.lit(None).cast("int").alias("partition"),
-                F.lit(None).cast("bigint").alias("offset"),
-                F.col("last_arrival").alias("timestamp"),
-                "value",
-                F.lit(True).alias("_seen"),
-            )
-        )
-    order = Window.partitionBy("value").orderBy(
-        F.col("timestamp").asc(), F.col("_seen").desc(), F.col("partition").asc(), F.col("offset").asc()
+def first_copies(records: DataFrame, state: DataFrame | None, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
+    """``(partition, offset)`` of the valued records that are not retries.
+
+    ``state`` rows ``(value, last_arrival)`` stand for copies seen before.
+    """
+    width = horizon_seconds * 1_000_000
+    valued = records.where(F.col("value").isNotNull()).select(
+        "value",
+        F.floor(F.unix_micros("timestamp") / width).alias("bucket"),
+        F.struct("timestamp", "partition", "offset").alias("rec"),
     )
-    previous = F.lag("timestamp").over(order)
-    gap = F.unix_micros(F.col("timestamp")) - F.unix_micros(previous)
-    flagged = rows.withColumn(
-        "retry",
-        F.col("value").isNotNull() & F.coalesce(gap <= horizon_seconds * 1_000_000, F.lit(False)),
+    groups = valued.groupBy("value", "bucket").agg(
+        F.min("rec").alias("first"), F.max(F.col("rec.timestamp")).alias("last")
     )
-    return flagged
+    previous = groups.select("value", (F.col("bucket") + 1).alias("bucket"), F.col("last").alias("prev_last"))
+    firsts = groups.join(previous, ["value", "bucket"], "left")
+    if state is not None:
+        firsts = firsts.join(state.withColumnRenamed("last_arrival", "seen_last"), "value", "left")
+    else:
+        firsts = firsts.withColumn("seen_last", F.lit(None).cast("timestamp"))
+    arrival = F.col("first.timestamp")
+    earlier_seen = F.when(F.col("seen_last") <= arrival, F.col("seen_last"))
+    before = F.greatest(F.col("prev_last"), earlier_seen)
+    gap = F.unix_micros(arrival) - F.unix_micros(before)
+    fresh = before.isNull() | (gap > width)
+    return firsts.where(fresh).select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"))
 
 
 class RetryFilter:
-    """``foreachBatch`` sink keeping the first copies of each trigger's records."""
+    """``foreachBatch`` sink keeping the records of each trigger that are not retries."""
 
     def __init__(
         self,
@@ -87,22 +87,24 @@ class RetryFilter:
         return spark.read.parquet(f"{self.state.path}/batch_id={earlier[-1]}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("partition", "offset", "timestamp", "value")
+        records = batch.select("partition", "offset", "timestamp", "value").checkpoint(eager=True)
         previous = self._previous_state(batch, batch_id)
-        nulls = records.where(F.col("value").isNull()).withColumn("_seen", F.lit(False)).withColumn(
-            "retry", F.lit(False)
-        )
-        flagged = flag_retries(records.where(F.col("value").isNotNull()), previous, self.horizon_seconds)
-        flagged = flagged.checkpoint(eager=True)
-        kept = flagged.where(~F.col("_seen") & ~F.col("retry")).unionByName(nulls)
-        self.out(self.prepare(kept.drop("_seen", "retry")), batch_id)
-        latest = flagged.agg(F.max("timestamp")).first()[0]
-        keep_after = F.lit(latest) - F.expr(
-            f"INTERVAL {self.horizon_seconds + self.disorder_seconds} SECONDS"
-        )
-        new_state = (
-            flagged.groupBy("value")
-            .agg(F.max("timestamp").alias("last_arrival"))
-            .where(F.col("last_arrival") >= keep_after)
+        keep = first_copies(records, previous, self.horizon_seconds)
+        kept = records.join(keep, ["partition", "offset"], "left_semi").unionByName(
+            records.where(F.col("value").isNull())
         )
+        self.out(self.prepare(kept), batch_id)
+        latest = records.agg(F.max("timestamp")).first()[0]
+        if latest is None:
+            new_state = previous if previous is not None else records.sparkSession.createDataFrame(
+                [], "value binary, last_arrival timestamp"
+            )
+        else:
+            seen = records.where(F.col("value").isNotNull()).groupBy("value").agg(
+                F.max("timestamp").alias("last_arrival")
+            )
+            if previous is not None:
+                seen = seen.unionByName(previous).groupBy("value").agg(F.max("last_arrival").alias("last_arrival"))
+            horizon = self.horizon_seconds + self.disorder_seconds
+            new_state = seen.where(F.col("last_arrival") >= F.lit(latest) - F.expr(f"INTERVAL {horizon} SECONDS"))
         self.state(new_state, batch_id)
