@@ -88,14 +88,11 @@ def statuses_window_rollup(spark: SparkSession, root: str) -> DataFrame:
 def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per day, statuses surviving each enrichment filter in turn."""
     m = matcher(spark, root)
-    per_status = statuses(spark, root).groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("created_at").alias("created_at"),
-        F.first("text").alias("text"),
-        F.first("retweeted").alias("retweeted"),
-        F.first("extended_tweet").alias("extended_tweet"),
-        F.first("lang").alias("lang"),
-    )
+    # Copies of an id are identical rows, so grouping by every column keeps one
+    # row per id and counts its copies with a hash aggregate.
+    per_status = statuses(spark, root).groupBy(
+        "id", "created_at", "user_id", "text", "retweeted", "extended_tweet", "lang"
+    ).agg(F.count(F.lit(1)).alias("copies"))
     ft = F.col("full_text")
     per_status = m.with_tokens(
         per_status.withColumn("full_text", full_text(F.col("text"), F.col("extended_tweet"))), "full_text"
@@ -146,10 +143,9 @@ def language_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day and language tag, distinct statuses and their share of the day."""
     s = E.unique_statuses(statuses(spark, root).select("id", "created_at", "lang"))
     per = s.groupBy(utc_day(F.col("created_at")).alias("day"), "lang").agg(F.count(F.lit(1)).alias("statuses"))
-    totals = per.groupBy("day").agg(F.sum("statuses").alias("day_statuses"))
-    return per.join(totals, "day").select(
-        "day", "lang", "statuses", (F.col("statuses") / F.col("day_statuses")).alias("share")
-    )
+    # A day has one row per language tag, so the per-day window is small.
+    day_total = F.sum("statuses").over(Window.partitionBy("day"))
+    return per.select("day", "lang", "statuses", (F.col("statuses") / day_total).alias("share"))
 
 
 def top_authors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

@@ -89,3 +89,38 @@ def test_strip_urls_matches_python(spark, sf01):
         ext = s["extended_tweet"]
         full = ext["full_text"] if ext and ext["full_text"] is not None else s["text"]
         assert got[s["id"]] == " ".join(URL.sub("", full).split())
+
+
+def test_enrichment_funnel_matches_python(spark, sf01):
+    phrases = [set(WORD.findall(r["phrase"].lower())) for r in _table(sf01, "tracked_phrases")]
+    phrases = [p for p in phrases if p]
+    rows = _table(sf01, "statuses")
+    raw = Counter(r["created_at"].date() for r in rows)
+    unique = {r["id"]: r for r in rows}
+    want = {}
+    for s in unique.values():
+        day = s["created_at"].date()
+        c = want.setdefault(day, Counter())
+        c["statuses"] += 1
+        if s["retweeted"] is True or "RT @" in s["text"]:
+            continue
+        c["after_retweets"] += 1
+        ext = s["extended_tweet"]
+        full = ext["full_text"] if ext and ext["full_text"] is not None else s["text"]
+        if not any(p <= set(WORD.findall(full.lower())) for p in phrases):
+            continue
+        c["after_keywords"] += 1
+        if s["lang"] != "en":
+            continue
+        c["after_language"] += 1
+        c["extended"] += ext is not None and ext["full_text"] is not None
+        c["with_url"] += URL.search(full) is not None
+        c["empty_after_cleaning"] += " ".join(URL.sub("", full).split()) == ""
+    got = {r["day"]: r for r in statuses.enrichment_funnel(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for day, c in want.items():
+        r = got[day]
+        assert r["raw_rows"] == raw[day]
+        for k in ("statuses", "after_retweets", "after_keywords", "after_language", "extended", "with_url",
+                  "empty_after_cleaning"):
+            assert r[k] == c[k], (day, k)
