@@ -124,3 +124,83 @@ def test_enrichment_funnel_matches_python(spark, sf01):
         for k in ("statuses", "after_retweets", "after_keywords", "after_language", "extended", "with_url",
                   "empty_after_cleaning"):
             assert r[k] == c[k], (day, k)
+
+
+def _phrase_rows(root):
+    return [(r["phrase_id"], r["topic"], set(WORD.findall(r["phrase"].lower()))) for r in _table(root, "tracked_phrases")]
+
+
+def _full_texts(root):
+    out = {}
+    for s in _table(root, "statuses"):
+        ext = s["extended_tweet"]
+        out[s["id"]] = ext["full_text"] if ext and ext["full_text"] is not None else s["text"]
+    return out
+
+
+def _bands(scores):
+    return (sum(s > 0.1 for s in scores), sum(-0.1 <= s <= 0.1 for s in scores), sum(s < -0.1 for s in scores))
+
+
+def test_phrase_and_topic_reports_match_python(spark, sf01, expected):
+    phrases = [p for p in _phrase_rows(sf01) if p[2]]
+    full = _full_texts(sf01)
+    per_phrase, per_topic = {}, {}
+    for pid, (ts, _, score_) in expected.items():
+        tokens = set(WORD.findall(full[pid].lower()))
+        topics = set()
+        for phrase_id, topic, ws in phrases:
+            if ws <= tokens:
+                per_phrase.setdefault((phrase_id, ts.date()), []).append(score_)
+                topics.add(topic)
+        for topic in topics:
+            per_topic.setdefault((topic, ts.replace(minute=0, second=0, microsecond=0)), []).append(score_)
+    got = {(r["phrase_id"], r["day"]): r for r in statuses.phrase_daily_matches(spark, sf01).collect()}
+    assert set(got) == set(per_phrase)
+    for k, scores in per_phrase.items():
+        r = got[k]
+        assert r["posts"] == len(scores) and r["avg_sentiment"] == pytest.approx(sum(scores) / len(scores))
+        assert (r["pos_count"], r["neutral_count"], r["neg_count"]) == _bands(scores)
+    got = {(r["topic"], r["hour"]): r for r in statuses.topic_hourly_sentiment(spark, sf01).collect()}
+    assert set(got) == set(per_topic)
+    for k, scores in per_topic.items():
+        r = got[k]
+        assert (r["posts"], r["min_sentiment"], r["max_sentiment"]) == (len(scores), min(scores), max(scores))
+        assert (r["pos_count"], r["neutral_count"], r["neg_count"]) == _bands(scores)
+
+
+def test_top_authors_match_python(spark, sf01, expected):
+    unique = {r["id"]: r for r in _table(sf01, "statuses")}
+    per_user = Counter(r["user_id"] for r in unique.values())
+    top = sorted(per_user.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = statuses.top_authors(spark, sf01).orderBy("rank").collect()
+    assert [(r["user_id"], r["statuses"]) for r in got] == top
+    for r in got:
+        kept = [expected[i][2] for i, s in unique.items() if s["user_id"] == r["user_id"] and i in expected]
+        assert r["kept"] == len(kept)
+        assert r["avg_sentiment"] == (pytest.approx(sum(kept) / len(kept)) if kept else None)
+
+
+def test_lexicon_hit_counts_match_python(spark, sf01, expected):
+    import string
+
+    lexicon = {r["token"]: r["valence"] for r in _table(sf01, "lexicon")}
+    hits, posts, pos, neg = Counter(), Counter(), Counter(), Counter()
+    for _, text, score_ in expected.values():
+        found = []
+        for tok in text.split():
+            low = tok.lower()
+            key = low if low in lexicon else low.strip(string.punctuation)
+            if key in lexicon:
+                found.append(key)
+        hits.update(found)
+        for key in set(found):
+            posts[key] += 1
+            pos[key] += score_ > 0.1
+            neg[key] += score_ < -0.1
+    got = {r["token"]: r for r in statuses.lexicon_hit_counts(spark, sf01).collect()}
+    assert set(got) == set(hits)
+    for key, r in got.items():
+        assert (r["valence"], r["posts"], r["hits"], r["pos_posts"], r["neg_posts"]) == (
+            lexicon[key], posts[key], hits[key], pos[key], neg[key]
+        )
