@@ -55,3 +55,36 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a landed table ``name`` in the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+MIB = 1 << 20
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * MIB) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` on ``total_cores`` cores.
+
+    * Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+      task's input fits in executor memory with room for aggregation buffers;
+      the shuffle partition count is at least two waves of the cluster.
+    * Adaptive execution coalesces small shuffle partitions and splits skewed
+      join partitions at run time.
+    * Streaming state lives in RocksDB, off the JVM heap, so large state
+      stores do not pressure garbage collection.
+    * Event times are UTC.
+
+    Pass the result to ``SparkSession.builder.config(map=...)`` before the
+    first streaming query starts: a checkpoint fixes its state partitioning.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

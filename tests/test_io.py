@@ -37,3 +37,13 @@ def test_console_sink_prints_every_window(spark, scratch_dir, sf001):
         query.processAllAvailable()
         query.stop()
     assert query.exception() is None
+
+
+def test_cluster_settings_scale_with_input():
+    from murmur.session import cluster_settings
+
+    small = cluster_settings(1 << 30, 64)
+    large = cluster_settings(100 * (1 << 40), 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
