@@ -18,16 +18,22 @@ The adjusted valences are summed; a non-zero sum moves away from zero for each
 scores 0.0 and a null text scores null.
 
 The lexicon and the modifier words are small reference tables. They are read
-once on the driver behind a size check and embedded in the plan as literal
-maps, so scoring is a per-row projection: no join, no shuffle and no Python
-worker. Every executor gets the maps with the task, like a broadcast.
+once on the driver behind a size check and embedded in the plan as literals,
+so scoring is a per-row projection: no join, no shuffle and no Python worker.
+Every executor gets the literals with the task, like a broadcast. A map
+literal is searched linearly, so each table is split into hash buckets of a
+few keys (an array of small maps indexed by ``xxhash64`` of the token) and a
+lookup scans one bucket whatever the lexicon's size.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
+import xxhash
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +75,39 @@ def _bounded_rows(df: DataFrame, what: str, limit: int) -> list:
     return rows
 
 
-def _literal_map(keys: list, values: list) -> Column:
-    if not keys:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(F.lit(keys), F.lit(values))
+# Keys per hash bucket of a lookup table.
+BUCKET_KEYS = 8
+# Seed of Spark's xxhash64.
+XXHASH_SEED = 42
+
+
+def spark_xxhash64(token: str) -> int:
+    """Spark's ``xxhash64`` of a string, as a signed 64-bit integer."""
+    value = xxhash.xxh64_intdigest(token.encode("utf-8"), seed=XXHASH_SEED)
+    return value - (1 << 64) if value >= 1 << 63 else value
+
+
+class LookupTable:
+    """A string-keyed literal table split into hash buckets of a few keys each."""
+
+    def __init__(self, table: dict, value_type: str):
+        self.size = max(1, math.ceil(len(table) / BUCKET_KEYS))
+        groups: list[list] = [[] for _ in range(self.size)]
+        for key in sorted(table):
+            groups[spark_xxhash64(key) % self.size].append(key)
+        self.buckets = F.array(
+            *[
+                F.map_from_arrays(
+                    F.lit(keys).cast("array<string>"), F.lit([table[k] for k in keys]).cast(f"array<{value_type}>")
+                )
+                for keys in groups
+            ]
+        )
+
+    def find(self, key: Column) -> Column:
+        """The value of ``key``, or null."""
+        bucket = F.get(self.buckets, F.pmod(F.xxhash64(key), F.lit(self.size)).cast("int"))
+        return F.try_element_at(bucket, key)
 
 
 class Scorer:
@@ -82,14 +117,8 @@ class Scorer:
         self.lexicon = dict(lexicon)
         self.modifiers = dict(modifiers)
         self.rules = rules
-        keys = sorted(self.lexicon)
-        self._lexicon_map = (
-            F.map_from_arrays(F.lit(keys), F.lit([float(self.lexicon[k]) for k in keys]))
-            if keys
-            else F.create_map().cast("map<string,double>")
-        )
-        mkeys = sorted(self.modifiers)
-        self._modifier_map = _literal_map(mkeys, [self.modifiers[k] for k in mkeys])
+        self._lexicon = LookupTable({k: float(v) for k, v in self.lexicon.items()}, "double")
+        self._modifier = LookupTable(self.modifiers, "string")
 
     @classmethod
     def from_tables(
@@ -117,13 +146,9 @@ class Scorer:
         )
 
     # -- per-token arrays -------------------------------------------------
-    def _lookup(self, table: Column, lowered: Column, bare: Column) -> Column:
+    def _lookup(self, table: LookupTable, lowered: Column, bare: Column) -> Column:
         return F.zip_with(
-            lowered,
-            bare,
-            lambda whole, stripped: F.coalesce(
-                F.try_element_at(table, whole), F.try_element_at(table, stripped)
-            ),
+            lowered, bare, lambda whole, stripped: F.coalesce(table.find(whole), table.find(stripped))
         )
 
     def annotate(self, df: DataFrame, text: str, prefix: str = "_s_") -> DataFrame:
@@ -134,21 +159,19 @@ class Scorer:
         df = df.withColumn(
             bare, F.transform(F.col(low), lambda t: F.regexp_replace(t, EDGE_PATTERN, ""))
         )
-        lex = self._lexicon_map
+        lex = self._lexicon
         df = df.withColumn(
             prefix + "key",
             F.zip_with(
                 F.col(low),
                 F.col(bare),
-                lambda whole, stripped: F.when(F.try_element_at(lex, whole).isNotNull(), whole).when(
-                    F.try_element_at(lex, stripped).isNotNull(), stripped
+                lambda whole, stripped: F.when(lex.find(whole).isNotNull(), whole).when(
+                    lex.find(stripped).isNotNull(), stripped
                 ),
             ),
         )
-        df = df.withColumn(
-            prefix + "val", F.transform(F.col(prefix + "key"), lambda k: F.try_element_at(lex, k))
-        )
-        df = df.withColumn(prefix + "kind", self._lookup(self._modifier_map, F.col(low), F.col(bare)))
+        df = df.withColumn(prefix + "val", F.transform(F.col(prefix + "key"), lambda k: lex.find(k)))
+        df = df.withColumn(prefix + "kind", self._lookup(self._modifier, F.col(low), F.col(bare)))
         return df
 
     def _adjusted(self, text: Column, prefix: str) -> Column:

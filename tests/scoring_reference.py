@@ -34,7 +34,7 @@ def score(text, lexicon, modifiers, caps=0.733, degree=0.293, negation=-0.74, be
         if v is None:
             continue
         hit = True
-        sign = 1.0 if v > 0 else -1.0
+        sign = float((v > 0) - (v < 0))
         if any(c.isalpha() for c in tok) and not any(c.islower() for c in tok) and has_lower:
             v += sign * caps
         prev = [kinds[j] for j in range(max(0, i - 3), i)]

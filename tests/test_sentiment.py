@@ -62,3 +62,24 @@ def test_from_tables_matches_on_real_lexicon(spark, sf01):
     got = _scores(spark, scorer, texts)
     want = [reference_score(t, scorer.lexicon, scorer.modifiers) for t in texts]
     assert got == want
+
+
+def test_bucket_hash_matches_spark(spark):
+    from pyspark.sql import functions as F
+
+    from murmur.functions.sentiment import spark_xxhash64
+
+    tokens = ["good", ":)", "😀", "最高", "", "naïve", "a" * 300]
+    got = spark.createDataFrame([(t,) for t in tokens], "t string").select(F.xxhash64("t")).collect()
+    assert [r[0] for r in got] == [spark_xxhash64(t) for t in tokens]
+
+
+def test_large_lexicon_agrees_with_plain_python(spark):
+    rng = random.Random(11)
+    big = dict(LEXICON)
+    while len(big) < 3000:
+        big["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 6)))] = round(rng.uniform(-3, 3), 1)
+    vocab = list(big)[:200] + ["very", "not", "but", "slightly"]
+    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(1, 15))) for _ in range(300)]
+    got = _scores(spark, Scorer(big, MODIFIERS), texts)
+    assert got == [reference_score(t, big, MODIFIERS) for t in texts]
