@@ -17,6 +17,7 @@ change at day boundaries while the stream keeps running.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,13 @@ class DailyModels:
         lo = dt.datetime.combine(day - dt.timedelta(days=self.days), dt.time())
         hi = dt.datetime.combine(day, dt.time())
         rows = self.windows.where((F.col("start") >= F.lit(lo)) & (F.col("start") < F.lit(hi)))
-        usable = M.training_rows(rows)
-        if usable.isEmpty():
+        usable = F.col("min_sentiment").isNotNull() & F.col("avg_sentiment").isNotNull() & F.col(
+            "max_sentiment"
+        ).isNotNull()
+        summary = rows.agg(
+            F.count_if(usable).alias("usable"), *[F.avg(f"{b}_count").alias(b) for b in BANDS]
+        ).first()
+        if not summary["usable"]:
             return None
         spark = rows.sparkSession
         folder = f"{self.path}/day={day.isoformat()}"
@@ -52,15 +58,24 @@ class DailyModels:
         else:
             models = M.fit(rows)
             models.save(f"{folder}/models")
-        means_row = rows.agg(*[F.avg(f"{b}_count").alias(b) for b in BANDS]).first()
-        return models, {b: means_row[b] for b in BANDS}
+        return models, {b: summary[b] for b in BANDS}
 
     def for_day(self, day: dt.date):
         if day not in self._cache:
             self._cache[day] = self._fit(day)
         return self._cache[day]
 
+    def prepare(self, days: list[dt.date], parallelism: int = 4) -> None:
+        """Fit the missing days' models, several at a time (each fit is a small Spark job)."""
+        missing = [d for d in days if d not in self._cache]
+        if not missing:
+            return
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(missing))) as pool:
+            for day, fitted in zip(missing, pool.map(self._fit, missing)):
+                self._cache[day] = fitted
+
     def parameters(self, days: list[dt.date]) -> list[tuple]:
+        self.prepare(days)
         out = []
         for day in days:
             fitted = self.for_day(day)
