@@ -16,17 +16,17 @@ from pyspark.sql import types as T
 
 from murmur.functions.arrays import exploded
 from murmur.functions.bands import BANDS, band_counts
-from murmur.functions.timecols import utc_day, utc_hour, utc_hour_of_day
+from murmur.functions.timecols import utc_day, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import anomalies, baseline_values, summarize
 from murmur.operators.models import fit
 from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
-from murmur.sources.history import write_history
 from murmur.sources.json_lines import decode_bytes, is_json_object
 from murmur.sources.messages import decode, decoded_posts
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
+from murmur.streaming.archive import HistoryArchive
 from murmur.streaming.enrichment import enrich_stream
 from murmur.streaming.publish import FolderPublisher
 from murmur.streaming.refit import DailyModels, RefittingComparison
@@ -282,39 +282,6 @@ def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
     return sink.out.union(spark)
 
 
-class HistoryArchive:
-    """``foreachBatch`` sink appending decoded posts to a JSON-lines history folder.
-
-    Lines go to ``<history>/dt=<day>/batch=<id>/``; a replayed trigger
-    overwrites exactly its own partitions. A manifest of the written records
-    (partition, offset and post) goes to ``<manifest>/batch_id=<id>``.
-    """
-
-    def __init__(self, history: str, manifest: str):
-        self.history = history
-        self.manifest = BatchFolders(manifest)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            from murmur.sources.json_lines import encode_post
-
-            lines = rows.select(
-                utc_day(F.col("timestamp")).cast("string").alias("dt"),
-                F.lit(batch_id).alias("batch"),
-                encode_post(F.col("timestamp"), F.col("text"), F.col("sentiment")).alias("value"),
-            )
-            (
-                lines.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("dt", "batch")
-                .text(self.history)
-            )
-            self.manifest(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-
 def archive_messages_to_history(spark: SparkSession, root: str) -> DataFrame:
     """Append every decodable live post to a history folder, exactly once per record."""
     folder = run_folder(spark, "archive_messages_to_history")

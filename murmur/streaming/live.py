@@ -10,7 +10,6 @@ complete mode, the one mode where Spark can sort a stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from murmur.functions.bands import BANDS
 from murmur.operators import windows as win
