@@ -19,7 +19,7 @@ from murmur.functions.bands import BANDS, band_counts
 from murmur.functions.timecols import utc_day, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import anomalies, baseline_values, summarize
-from murmur.operators.models import fit
+from murmur.operators.models import CountModels, fit
 from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
 from murmur.sources.json_lines import decode_bytes, is_json_object
@@ -28,7 +28,7 @@ from murmur.sources.tables import stream_table
 from murmur.streaming import live
 from murmur.streaming.archive import HistoryArchive
 from murmur.streaming.enrichment import enrich_stream
-from murmur.streaming.publish import FolderPublisher
+from murmur.streaming.publish import FolderPublisher, KafkaPublisher
 from murmur.streaming.refit import DailyModels, RefittingComparison
 from murmur.streaming.retries import RetryFilter
 from murmur.streaming.watermarks import LateDrops
@@ -46,8 +46,13 @@ def _records(spark: SparkSession, root: str, max_files_per_trigger: int | None =
     return stream_table(start(spark), root, "messages", max_files_per_trigger)
 
 
-def _complete(spark: SparkSession, job: str, query: DataFrame) -> DataFrame:
-    folder = run_folder(spark, job)
+def _folder(spark: SparkSession, job: str, run_dir: str | None) -> str:
+    """``run_dir`` when given (a fixed folder resumes from its checkpoint), else a new run folder."""
+    return run_dir.rstrip("/") if run_dir else run_folder(spark, job)
+
+
+def _complete(spark: SparkSession, job: str, query: DataFrame, run_dir: str | None = None) -> DataFrame:
+    folder = _folder(spark, job, run_dir)
     sink = BatchFolders(f"{folder}/out")
     run_available(query, sink, f"{folder}/checkpoint", "complete")
     return sink.latest(spark)
@@ -136,38 +141,38 @@ def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming window series --------------------------------------------------
 
 
-def live_rollup(spark: SparkSession, root: str) -> DataFrame:
+def live_rollup(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """30-second windows of the live topic, every window re-emitted on each trigger."""
     query = live.monitor(_records(spark, root))
-    return win.newest_first(_complete(spark, "live_rollup", query))
+    return win.newest_first(_complete(spark, "live_rollup", query, run_dir))
 
 
-def live_latest_windows(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+def live_latest_windows(spark: SparkSession, root: str, n: int = 50, run_dir: str | None = None) -> DataFrame:
     """The ``n`` newest live windows on each trigger, newest first."""
     query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
     query = win.latest(query, n)
-    return win.newest_first(_complete(spark, "live_latest_windows", query))
+    return win.newest_first(_complete(spark, "live_latest_windows", query, run_dir))
 
 
-def live_rollup_append(spark: SparkSession, root: str) -> DataFrame:
+def live_rollup_append(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Live windows emitted once each, when the 10-second watermark closes them."""
-    folder = run_folder(spark, "live_rollup_append")
+    folder = _folder(spark, "live_rollup_append", run_dir)
     query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
     sink = BatchFolders(f"{folder}/out")
     run_available(query, sink, f"{folder}/checkpoint", "append")
     return sink.union(spark, ROLLUP_SCHEMA)
 
 
-def live_window_upsert(spark: SparkSession, root: str) -> DataFrame:
+def live_window_upsert(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """A table of live windows kept current by merging each trigger's changed windows."""
-    folder = run_folder(spark, "live_window_upsert")
+    folder = _folder(spark, "live_window_upsert", run_dir)
     query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
     table = UpsertTable(f"{folder}/windows", key="start")
     run_available(query, table, f"{folder}/checkpoint", "update")
     return table.read(spark).select(*win.ROLLUP_COLUMNS)
 
 
-def live_band_totals(spark: SparkSession, root: str) -> DataFrame:
+def live_band_totals(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Running totals of live posts by band over the whole stream."""
     posts = decoded_posts(_records(spark, root)).where(F.col("timestamp").isNotNull())
     s = F.col("sentiment")
@@ -177,10 +182,10 @@ def live_band_totals(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(s.isNull()).alias("null_scores"),
         F.avg(s).alias("avg_sentiment"),
     )
-    return _complete(spark, "live_band_totals", query)
+    return _complete(spark, "live_band_totals", query, run_dir)
 
 
-def live_topic_hourly(spark: SparkSession, root: str) -> DataFrame:
+def live_topic_hourly(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Per topic and hour, a streaming count and average score of live posts on that topic."""
     m = matcher(spark, root)
     posts = m.with_tokens(decoded_posts(_records(spark, root)).where(F.col("timestamp").isNotNull()), "text")
@@ -188,7 +193,7 @@ def live_topic_hourly(spark: SparkSession, root: str) -> DataFrame:
     query = per_topic.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("avg_sentiment"), *band_counts(F.col("sentiment"))
     ).select("topic", F.col("w.start").alias("hour"), "posts", "avg_sentiment", *[f"{b}_count" for b in BANDS])
-    return _complete(spark, "live_topic_hourly", query)
+    return _complete(spark, "live_topic_hourly", query, run_dir)
 
 
 # -- live against history -----------------------------------------------------
@@ -202,21 +207,29 @@ def _baseline(spark: SparkSession, root: str) -> dict:
     return baseline_values(summarize(_history_windows(spark, root)))
 
 
-def live_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """Each live window's band counts beside the counts predicted by the history models."""
-    models = fit(_history_windows(spark, root))
+def live_prediction(
+    spark: SparkSession, root: str, run_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Each live window's band counts beside the counts predicted by the history models.
+
+    ``model_path`` loads models saved by ``train_count_models``; without it the
+    models are fitted on the history first.
+    """
+    models = CountModels.load(model_path) if model_path else fit(_history_windows(spark, root))
     query = live.monitor(_records(spark, root), models=models)
-    return win.newest_first(_complete(spark, "live_prediction", query))
+    return win.newest_first(_complete(spark, "live_prediction", query, run_dir))
 
 
-def live_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+def live_vs_baseline(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Each live window's band counts against the historical mean counts."""
     means = _baseline(spark, root)["mean"]
     query = live.monitor(_records(spark, root), means=means)
-    return win.newest_first(_complete(spark, "live_vs_baseline", query))
+    return win.newest_first(_complete(spark, "live_vs_baseline", query, run_dir))
 
 
-def live_comparison(spark: SparkSession, root: str) -> DataFrame:
+def live_comparison(
+    spark: SparkSession, root: str, run_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """The entry job: roll up and model history, then compare every live window with it.
 
     History is rolled up once and kept while the models are fitted and the
@@ -224,22 +237,22 @@ def live_comparison(spark: SparkSession, root: str) -> DataFrame:
     """
     history = _history_windows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = fit(history)
+        models = CountModels.load(model_path) if model_path else fit(history)
         means = baseline_values(summarize(history))["mean"]
     finally:
         history.unpersist()
     query = live.monitor(_records(spark, root), models=models, means=means)
-    return win.newest_first(_complete(spark, "live_comparison", query))
+    return win.newest_first(_complete(spark, "live_comparison", query, run_dir))
 
 
-def live_anomaly_windows(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+def live_anomaly_windows(spark: SparkSession, root: str, k: float = 3.0, run_dir: str | None = None) -> DataFrame:
     """Live (window, band) pairs whose count departs from the mean by more than k stddevs."""
     stats = _baseline(spark, root)
     query = anomalies(live.live_windows(_records(spark, root)), stats["mean"], stats["stddev"], k)
-    return _complete(spark, "live_anomaly_windows", query)
+    return _complete(spark, "live_anomaly_windows", query, run_dir)
 
 
-def live_vs_hour_of_day_baseline(spark: SparkSession, root: str) -> DataFrame:
+def live_vs_hour_of_day_baseline(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Each live hour's band counts against the historical mean for that hour of day."""
     hours = _history_windows(spark, root, "1 hour")
     profile = hours.groupBy(utc_hour_of_day(F.col("start")).alias("h")).agg(
@@ -262,15 +275,15 @@ def live_vs_hour_of_day_baseline(spark: SparkSession, root: str) -> DataFrame:
         *[f"{b}_baseline" for b in BANDS],
         *[f"{b}_diff" for b in BANDS],
     )
-    return _complete(spark, "live_vs_hour_of_day_baseline", query)
+    return _complete(spark, "live_vs_hour_of_day_baseline", query, run_dir)
 
 
 # -- topic maintenance --------------------------------------------------------
 
 
-def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_messages(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """The live topic without producer retries, decoded; runs on the stream."""
-    folder = run_folder(spark, "dedupe_messages")
+    folder = _folder(spark, "dedupe_messages", run_dir)
 
     def decoded(records: DataFrame) -> DataFrame:
         return records.select(
@@ -282,9 +295,9 @@ def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
     return sink.out.union(spark)
 
 
-def archive_messages_to_history(spark: SparkSession, root: str) -> DataFrame:
+def archive_messages_to_history(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Append every decodable live post to a history folder, exactly once per record."""
-    folder = run_folder(spark, "archive_messages_to_history")
+    folder = _folder(spark, "archive_messages_to_history", run_dir)
     posts = decode(_records(spark, root)).where(F.col("timestamp").isNotNull()).select(
         "partition", "offset", "timestamp", "text", "sentiment"
     )
@@ -293,43 +306,59 @@ def archive_messages_to_history(spark: SparkSession, root: str) -> DataFrame:
     return sink.manifest.union(spark)
 
 
-def live_late_drops(spark: SparkSession, root: str) -> DataFrame:
+def live_late_drops(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Live records dropped because their window had closed under the 10-second watermark.
 
     A topic landed in one piece arrives in one trigger, where nothing is late;
     drops appear when records arrive over several triggers.
     """
-    folder = run_folder(spark, "live_late_drops")
+    folder = _folder(spark, "live_late_drops", run_dir)
     sink = LateDrops(f"{folder}/out", f"{folder}/state")
     run_available(decode(_records(spark, root)), sink, f"{folder}/checkpoint", "append")
     return sink.out.union(spark)
 
 
-def enrich_status_stream(spark: SparkSession, root: str) -> DataFrame:
+def enrich_status_stream(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    servers: str | None = None,
+    topic: str = "posts",
+) -> DataFrame:
     """Enrich statuses arriving as a stream and publish each post as a keyless JSON message.
 
-    Messages land in a topic folder (one folder per trigger, with the status
-    id beside each message); ``murmur.streaming.publish.KafkaPublisher``
-    sends them to a broker instead. Returns the landed messages decoded.
+    With ``servers``, each post is published to Kafka ``topic``, and the posts
+    are also landed in a topic folder (one folder per trigger, with the status
+    id beside each message). Returns the landed messages decoded.
     """
-    folder = run_folder(spark, "enrich_status_stream")
+    folder = _folder(spark, "enrich_status_stream", run_dir)
     posts = enrich_stream(stream_table(start(spark), root, "statuses"), matcher(spark, root), scorer(spark, root))
-    sink = FolderPublisher(f"{folder}/topic")
+    landing = FolderPublisher(f"{folder}/topic")
+    sink = landing
+    if servers:
+        kafka = KafkaPublisher(servers, topic)
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            landing(batch, batch_id)
+            kafka(batch, batch_id)
+
     run_available(posts, sink, f"{folder}/checkpoint", "append")
-    landed = sink.folders.union(spark)
+    landed = landing.folders.union(spark)
     return landed.select("id", decode_bytes(F.col("value")).alias("p")).select(
         "id", "p.timestamp", "p.text", "p.sentiment"
     )
 
 
-def refit_models_on_schedule(spark: SparkSession, root: str, trailing_days: int = 7) -> DataFrame:
+def refit_models_on_schedule(
+    spark: SparkSession, root: str, trailing_days: int = 7, run_dir: str | None = None
+) -> DataFrame:
     """Live comparison whose models and baseline are refitted for every day.
 
     The models used for a live window of day ``d`` were fitted on the history
     windows of the ``trailing_days`` before ``d``. History here is the history
     folder together with the live posts, as the archiving job appends them.
     """
-    folder = run_folder(spark, "refit_models_on_schedule")
+    folder = _folder(spark, "refit_models_on_schedule", run_dir)
     history = history_posts(spark, root).unionByName(decoded_posts(messages(spark, root)))
     windows = win.rollup(history).persist(StorageLevel.MEMORY_AND_DISK)
     registry = DailyModels(windows, f"{folder}/models", trailing_days)

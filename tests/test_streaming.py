@@ -160,3 +160,23 @@ def test_retry_filter_matches_brute_force(spark, scratch_dir):
     sink(spark.read.parquet(f"{scratch_dir}/in/file-000.parquet"), 0)
     again = sorted((r["partition"], r["offset"]) for r in sink.out.union(spark).collect())
     assert again == got
+
+
+def test_live_job_resumes_in_its_run_folder(spark, scratch_dir, sf001):
+    from murmur.plans import live as live_jobs
+
+    first = live_jobs.live_rollup(spark, sf001, run_dir=f"{scratch_dir}/run")
+    again = live_jobs.live_rollup(spark, sf001, run_dir=f"{scratch_dir}/run")
+    assert first.count() == again.count() > 0
+    assert first.exceptAll(again).count() == 0
+
+
+def test_live_prediction_loads_saved_models(spark, scratch_dir, sf001):
+    from murmur.plans import live as live_jobs
+    from murmur.plans import models as model_jobs
+
+    model_jobs.train_count_models(spark, sf001, model_path=f"{scratch_dir}/models")
+    loaded = live_jobs.live_prediction(spark, sf001, model_path=f"{scratch_dir}/models")
+    fitted = live_jobs.live_prediction(spark, sf001)
+    cols = [F.round(c, 9).alias(c) for c in ("pos_pred", "neutral_pred", "neg_pred")]
+    assert loaded.select("start", *cols).exceptAll(fitted.select("start", *cols)).count() == 0
