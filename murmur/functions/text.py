@@ -54,6 +54,14 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
+HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
+
+
+def hashtags(text: Column) -> Column:
+    """Distinct lower-cased hashtags of a text (the word after each '#')."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(HASHTAG_PATTERN), 1))
+
+
 def white_space_tokens(text: Column) -> Column:
     """Tokens of a text split on white space, empty pieces dropped."""
     return F.filter(F.split(text, WHITE_SPACE_RUN), lambda t: t != F.lit(""))

@@ -211,3 +211,38 @@ def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     return per_token.join(F.broadcast(lexicon), "token").select(
         "token", "valence", "posts", "hits", "pos_posts", "neg_posts"
     )
+
+
+LIVE_FROM = "2025-03-24 00:00:00"
+
+
+def hashtag_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and hashtag of the enriched posts: posts, mean score and band counts.
+
+    Shows which tags carry the sentiment of a day; a post counts once per tag.
+    """
+    posts = enriched_posts(spark, root)
+    tagged = exploded(posts, T.hashtags(F.col("text")), "hashtag", "timestamp", "sentiment")
+    return tagged.groupBy(utc_day(F.col("timestamp")).alias("day"), "hashtag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("sentiment").alias("avg_sentiment"),
+        *band_counts(F.col("sentiment")),
+    )
+
+
+def author_sentiment_drift(
+    spark: SparkSession, root: str, live_from: str = LIVE_FROM, min_posts: int = 3
+) -> DataFrame:
+    """Per author with at least ``min_posts`` enriched posts before and after ``live_from``:
+    the mean score of each period and its change, to spot accounts whose tone turned."""
+    posts = enriched_posts(spark, root, keep=("user_id",))
+    live = F.col("timestamp") >= F.to_timestamp(F.lit(live_from))
+    per_author = posts.groupBy("user_id").agg(
+        F.count_if(~live).alias("history_posts"),
+        F.count_if(live).alias("live_posts"),
+        F.avg(F.when(~live, F.col("sentiment"))).alias("history_sentiment"),
+        F.avg(F.when(live, F.col("sentiment"))).alias("live_sentiment"),
+    )
+    return per_author.where((F.col("history_posts") >= min_posts) & (F.col("live_posts") >= min_posts)).withColumn(
+        "drift", F.col("live_sentiment") - F.col("history_sentiment")
+    )

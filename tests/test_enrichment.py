@@ -204,3 +204,32 @@ def test_lexicon_hit_counts_match_python(spark, sf01, expected):
         assert (r["valence"], r["posts"], r["hits"], r["pos_posts"], r["neg_posts"]) == (
             lexicon[key], posts[key], hits[key], pos[key], neg[key]
         )
+
+
+HASHTAG = regex.compile(r"#([\p{L}\p{N}_]+)")
+
+
+def test_hashtag_daily_sentiment_matches_python(spark, sf01, expected):
+    want = {}
+    for ts, text, s in expected.values():
+        for tag in set(HASHTAG.findall(text.lower())):
+            want.setdefault((ts.date(), tag), []).append(s)
+    got = {(r["day"], r["hashtag"]): r for r in statuses.hashtag_daily_sentiment(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for k, scores in want.items():
+        assert got[k]["posts"] == len(scores)
+        assert got[k]["avg_sentiment"] == pytest.approx(sum(scores) / len(scores))
+        assert (got[k]["pos_count"], got[k]["neutral_count"], got[k]["neg_count"]) == _bands(scores)
+
+
+def test_author_sentiment_drift_matches_python(spark, sf01, expected):
+    import datetime as dt
+
+    users = {r["id"]: r["user_id"] for r in _table(sf01, "statuses")}
+    split = dt.datetime(2025, 3, 24)
+    per = {}
+    for pid, (ts, _, s) in expected.items():
+        per.setdefault(users[pid], ([], []))[ts >= split].append(s)
+    want = {u: sum(b) / len(b) - sum(a) / len(a) for u, (a, b) in per.items() if len(a) >= 3 and len(b) >= 3}
+    got = {r["user_id"]: r["drift"] for r in statuses.author_sentiment_drift(spark, sf01).collect()}
+    assert got.keys() == want.keys() and got == pytest.approx(want)
