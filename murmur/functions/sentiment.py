@@ -17,7 +17,7 @@ The adjusted valences are summed; a non-zero sum moves away from zero for each
 ``S / sqrt(S * S + alpha)`` and rounded half away from zero. A text with no hit
 scores 0.0 and a null text scores null.
 
-The lexicon and the modifier words are small reference tables. They are read
+The lexicon and the modifier words are small lookup tables. They are read
 once on the driver behind a size check and embedded in the plan as literals,
 so scoring is a per-row projection: no join, no shuffle and no Python worker.
 Every executor gets the literals with the task, like a broadcast. A map
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.text import white_space_tokens
 
-# Largest reference table embedded in a plan; a bigger lexicon is refused
+# Largest lookup table embedded in a plan; a bigger lexicon is refused
 # rather than shipped with every task.
 MAX_TABLE_ROWS = 50_000
 

@@ -213,7 +213,7 @@ def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-LIVE_FROM = "2025-03-24 00:00:00"
+LIVE_DAYS = 7
 
 
 def hashtag_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -231,12 +231,20 @@ def hashtag_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def author_sentiment_drift(
-    spark: SparkSession, root: str, live_from: str = LIVE_FROM, min_posts: int = 3
+    spark: SparkSession, root: str, live_from: str | None = None, min_posts: int = 3
 ) -> DataFrame:
     """Per author with at least ``min_posts`` enriched posts before and after ``live_from``:
-    the mean score of each period and its change, to spot accounts whose tone turned."""
+    the mean score of each period and its change, to spot accounts whose tone turned.
+
+    By default the live period is the last ``LIVE_DAYS`` UTC days of the statuses.
+    """
     posts = enriched_posts(spark, root, keep=("user_id",))
-    live = F.col("timestamp") >= F.to_timestamp(F.lit(live_from))
+    if live_from is None:
+        last_day = statuses(spark, root).agg(F.max(utc_day(F.col("created_at")))).first()[0]
+        start = F.lit(last_day).cast("timestamp") - F.expr(f"INTERVAL {LIVE_DAYS - 1} DAYS")
+    else:
+        start = F.to_timestamp(F.lit(live_from))
+    live = F.col("timestamp") >= start
     per_author = posts.groupBy("user_id").agg(
         F.count_if(~live).alias("history_posts"),
         F.count_if(live).alias("live_posts"),
