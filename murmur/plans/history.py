@@ -15,7 +15,7 @@ from murmur.operators.baseline import summarize
 from murmur.plans.common import history_lines, history_posts, scorer
 from murmur.session import run_folder
 from murmur.sources import history
-from murmur.sources.json_lines import encode_post, is_blank
+from murmur.sources.json_lines import decoded, encode_post, is_blank
 
 HOUR = "1 hour"
 
@@ -52,10 +52,13 @@ def history_file_quality(spark: SparkSession, root: str) -> DataFrame:
     previous = lines.select(
         "path", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("previous_line")
     )
-    flagged = lines.join(previous, ["path", "line_no"], "left").select(
+    paired = lines.join(previous, ["path", "line_no"], "left")
+    parsed = decoded(paired, F.col("line"), "path", "line", "previous_line", object_flag="is_object")
+    blank = is_blank(F.col("line"))
+    flagged = parsed.select(
         "path",
-        is_blank(F.col("line")).alias("blank"),
-        history.defect("line").alias("reason"),
+        blank.alias("blank"),
+        F.when(~blank, history.reason(F.col("is_object"), F.col("timestamp"), F.col("sentiment"))).alias("reason"),
         (F.col("line") == F.col("previous_line")).alias("same_as_previous"),
     )
     nb = ~F.col("blank")

@@ -22,7 +22,7 @@ from murmur.operators.baseline import anomalies, baseline_values, summarize
 from murmur.operators.models import CountModels, fit
 from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
-from murmur.sources.json_lines import decode_bytes, is_json_object
+from murmur.sources.json_lines import decoded, is_json_object, utf8_text
 from murmur.sources.messages import decode, decoded_posts
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
@@ -285,12 +285,7 @@ def dedupe_messages(spark: SparkSession, root: str, run_dir: str | None = None)
     """The live topic without producer retries, decoded; runs on the stream."""
     folder = _folder(spark, "dedupe_messages", run_dir)
 
-    def decoded(records: DataFrame) -> DataFrame:
-        return records.select(
-            "partition", "offset", F.col("timestamp").alias("arrival"), decode_bytes(F.col("value")).alias("p")
-        ).select("partition", "offset", "arrival", "p.timestamp", "p.text", "p.sentiment")
-
-    sink = RetryFilter(f"{folder}/out", f"{folder}/state", prepare=decoded)
+    sink = RetryFilter(f"{folder}/out", f"{folder}/state", prepare=decode)
     run_available(_records(spark, root), sink, f"{folder}/checkpoint", "append")
     return sink.out.union(spark)
 
@@ -344,9 +339,7 @@ def enrich_status_stream(
 
     run_available(posts, sink, f"{folder}/checkpoint", "append")
     landed = landing.folders.union(spark)
-    return landed.select("id", decode_bytes(F.col("value")).alias("p")).select(
-        "id", "p.timestamp", "p.text", "p.sentiment"
-    )
+    return decoded(landed.select("id", utf8_text(F.col("value")).alias("_text")), F.col("_text"), "id")
 
 
 def refit_models_on_schedule(

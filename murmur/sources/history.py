@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.schemas import POST
-from murmur.sources.json_lines import JSON_OPTIONS, decode_post, encode_post, is_blank, is_json_object
+from murmur.sources.json_lines import JSON_OPTIONS, decoded, encode_post, is_blank
 from murmur.functions.bands import clean_score
 from murmur.functions.timecols import utc_day
 
@@ -19,11 +19,7 @@ REASONS = ("malformed", "bad_timestamp", "bad_sentiment")
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One post per non-blank line: ``path, line_no, timestamp, text, sentiment``."""
-    return (
-        lines.where(~is_blank(F.col("line")))
-        .select("path", "line_no", decode_post(F.col("line")).alias("p"))
-        .select("path", "line_no", "p.timestamp", "p.text", "p.sentiment")
-    )
+    return decoded(lines.where(~is_blank(F.col("line"))), F.col("line"), "path", "line_no")
 
 
 def posts(lines: DataFrame) -> DataFrame:
@@ -31,23 +27,27 @@ def posts(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select("timestamp", "text", "sentiment")
 
 
-def defect(line_col: str = "line") -> Column:
-    """First defect of a non-blank line, or null for a usable post."""
-    p = decode_post(F.col(line_col))
+def reason(is_object: Column, timestamp: Column, sentiment: Column) -> Column:
+    """First defect of a decoded non-blank line, or null for a usable post."""
     return (
-        F.when(~is_json_object(F.col(line_col)), F.lit("malformed"))
-        .when(p.getField("timestamp").isNull(), F.lit("bad_timestamp"))
-        .when(p.getField("sentiment").isNull(), F.lit("bad_sentiment"))
+        F.when(~is_object, F.lit("malformed"))
+        .when(timestamp.isNull(), F.lit("bad_timestamp"))
+        .when(sentiment.isNull(), F.lit("bad_sentiment"))
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their parsed post and first defect (null when usable)."""
-    return (
-        lines.where(~is_blank(F.col("line")))
-        .withColumn("reason", defect("line"))
-        .withColumn("p", decode_post(F.col("line")))
-        .select("path", "line_no", "line", "reason", "p.timestamp", "p.text", "p.sentiment")
+    nonblank = lines.where(~is_blank(F.col("line")))
+    parsed = decoded(nonblank, F.col("line"), "path", "line_no", "line", object_flag="is_object")
+    return parsed.select(
+        "path",
+        "line_no",
+        "line",
+        reason(F.col("is_object"), F.col("timestamp"), F.col("sentiment")).alias("reason"),
+        "timestamp",
+        "text",
+        "sentiment",
     )
 
 

@@ -11,7 +11,7 @@ Decoding follows the rules of the history files and of the live topic alike:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,33 +42,61 @@ def _object_shape(text: Column) -> Column:
 def _is_object(text: Column, corrupt: Column) -> Column:
     # A clean parse of a braced text is an object. A flagged parse is either a
     # malformed text or an object with an unconvertible field; a strict parse
-    # of the keys tells them apart.
+    # of the keys, run only for flagged rows, tells them apart.
     strict = F.json_object_keys(F.regexp_replace(text, NON_NUMERIC_VALUE, ": null$1")).isNotNull()
-    return F.coalesce(_object_shape(text) & (corrupt.isNull() | strict), F.lit(False))
+    return F.coalesce(_object_shape(text) & F.when(corrupt.isNull(), F.lit(True)).otherwise(strict), F.lit(False))
+
+
+def _parse(text: Column) -> Column:
+    return F.from_json(text, POST_WITH_CORRUPT, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one well-formed JSON object."""
-    parsed = F.from_json(text, POST_WITH_CORRUPT, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
-    return _is_object(text, parsed.getField(CORRUPT))
+    return _is_object(text, _parse(text).getField(CORRUPT))
+
+
+def decoded(df: DataFrame, text: Column, *keep: str, object_flag: str | None = None) -> DataFrame:
+    """``keep`` columns plus ``timestamp, text, sentiment`` decoded from ``text``.
+
+    The parsed struct is projected once and its fields read in the next
+    projection, so the JSON text is parsed once per row. ``object_flag`` names
+    an optional boolean column telling whether the text was one JSON object.
+    """
+    parsed = _parse(text)
+    is_object = _is_object(text, parsed.getField(CORRUPT))
+    staged = df.select(*keep, is_object.alias("_is_object"), parsed.alias("_post"))
+    post = F.when(F.col("_is_object"), F.col("_post"))
+    flag = [F.col("_is_object").alias(object_flag)] if object_flag else []
+    return staged.select(
+        *keep,
+        *flag,
+        post.getField("timestamp").alias("timestamp"),
+        post.getField("text").alias("text"),
+        clean_score(post.getField("sentiment")).alias("sentiment"),
+    )
 
 
 def decode_post(text: Column) -> Column:
     """Struct ``(timestamp, text, sentiment)`` decoded from a JSON text."""
-    parsed = F.from_json(text, POST_WITH_CORRUPT, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
-    ok = _is_object(text, parsed.getField(CORRUPT))
+    parsed = _parse(text)
+    valid = F.when(_is_object(text, parsed.getField(CORRUPT)), parsed)
     return F.struct(
-        F.when(ok, parsed.getField("timestamp")).alias("timestamp"),
-        F.when(ok, parsed.getField("text")).alias("text"),
-        F.when(ok, clean_score(parsed.getField("sentiment"))).alias("sentiment"),
+        valid.getField("timestamp").alias("timestamp"),
+        valid.getField("text").alias("text"),
+        clean_score(valid.getField("sentiment")).alias("sentiment"),
     )
 
 
+def utf8_text(value: Column) -> Column:
+    """Message bytes as text; null for null or invalid UTF-8."""
+    text = value.cast("string")
+    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), text)
+
+
 def decode_bytes(value: Column) -> Column:
     """Decode message bytes: null, invalid UTF-8 or a non-object give all nulls."""
-    text = value.cast("string")
-    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    return decode_post(F.when(valid, text))
+    return decode_post(utf8_text(value))
 
 
 def format_utc(ts: Column) -> Column:

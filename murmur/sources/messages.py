@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.sources.json_lines import decode_bytes, encode_post
+from murmur.sources.json_lines import decoded, encode_post, utf8_text
 
 
 def kafka_stream(
@@ -34,12 +34,8 @@ def kafka_stream(
 
 def decode(records: DataFrame) -> DataFrame:
     """``partition, offset, arrival, timestamp, text, sentiment`` per record."""
-    return records.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        decode_bytes(F.col("value")).alias("p"),
-    ).select("partition", "offset", "arrival", "p.timestamp", "p.text", "p.sentiment")
+    staged = records.select("partition", "offset", F.col("timestamp").alias("arrival"), utf8_text(F.col("value")).alias("_text"))
+    return decoded(staged, F.col("_text"), "partition", "offset", "arrival")
 
 
 def decoded_posts(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from murmur.sources import history
-from murmur.sources.json_lines import decode_bytes, encode_post, format_utc
+from murmur.sources.json_lines import decode_bytes, decode_post, encode_post, format_utc
 from murmur.sources.messages import decode
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 2)
@@ -102,3 +102,12 @@ def test_encode_then_decode_is_identity(spark, posts):
     back = encoded.select("*", decode_bytes(F.col("v").cast("binary")).alias("d"))
     for r in back.collect():
         assert (r["d"]["timestamp"], r["d"]["text"], r["d"]["sentiment"]) == (r["timestamp"], r["text"], r["sentiment"])
+
+
+def test_empty_inputs_decode_to_nulls(spark):
+    texts = spark.createDataFrame([("",), ("   ",), ("{}",), (None,)], "s string")
+    got = [tuple(r) for r in texts.select(decode_post(F.col("s")).alias("p")).select("p.*").collect()]
+    assert got == [(None, None, None)] * 4
+    values = spark.createDataFrame([(bytearray(b""),), (bytearray(b" "),), (None,)], "v binary")
+    got = [tuple(r) for r in values.select(decode_bytes(F.col("v")).alias("p")).select("p.*").collect()]
+    assert got == [(None, None, None)] * 3
