@@ -122,14 +122,17 @@ def newest_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_post_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per non-empty 30-second history window, null scores included."""
     return win.post_counts(history_posts(spark, root))
 
 
 def window_sentiment_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, average and maximum score per 30-second history window (null when all scores are null)."""
     return win.rollup(history_posts(spark, root)).select("start", *win.STATS)
 
 
 def window_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Positive, neutral and negative posts per 30-second history window."""
     return win.rollup(history_posts(spark, root)).select("start", *[f"{b}_count" for b in BANDS])
 
 
