@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.sentiment import Scorer
 from murmur.functions.text import full_text, is_retweet, strip_urls
-from murmur.operators.phrases import PhraseMatcher
+from murmur.operators.phrases import PhraseMatcher, TrackedPhrases
 
 LANGUAGES = ("en",)
 
@@ -43,15 +43,19 @@ def with_full_text(statuses: DataFrame, name: str = "full_text") -> DataFrame:
     return statuses.withColumn(name, full_text(F.col("text"), F.col("extended_tweet")))
 
 
-def tracked(statuses: DataFrame, matcher: PhraseMatcher, text_col: str = "full_text") -> DataFrame:
+def tracked(
+    statuses: DataFrame, phrases: PhraseMatcher | TrackedPhrases, text_col: str = "full_text"
+) -> DataFrame:
     """Statuses whose ``text_col`` matches at least one tracked phrase."""
-    tokens = matcher.with_tokens(statuses, text_col, "_tokens")
-    return tokens.where(matcher.any_match(F.col("_tokens"))).drop("_tokens")
+    if isinstance(phrases, TrackedPhrases):
+        return phrases.keep_matching(statuses, "id", text_col)
+    tokens = phrases.with_tokens(statuses, text_col, "_tokens")
+    return tokens.where(phrases.any_match(F.col("_tokens"))).drop("_tokens")
 
 
 def enrich(
     statuses: DataFrame,
-    matcher: PhraseMatcher,
+    matcher: PhraseMatcher | TrackedPhrases,
     scorer: Scorer,
     languages: Sequence[str] = LANGUAGES,
     keep: Sequence[str] = (),

@@ -114,7 +114,8 @@ class PhraseMatcher:
 
 def match_by_join(docs: DataFrame, tracked_phrases: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, phrase_id, topic)`` matches via a join on word tokens; for any phrase-table size."""
-    doc_words = exploded(docs, F.array_distinct(words(F.col(text_col))), "word", F.col(id_col).alias("id"))
+    # Copies of a document must not count a word twice.
+    doc_words = exploded(docs, F.array_distinct(words(F.col(text_col))), "word", F.col(id_col).alias("id")).distinct()
     phrase_words = tracked_phrases.select(
         "phrase_id", "topic", F.array_distinct(words(F.col("phrase"))).alias("w")
     ).where(F.size("w") > 0)
@@ -128,3 +129,70 @@ def match_by_join(docs: DataFrame, tracked_phrases: DataFrame, id_col: str, text
         .where(F.col("count") == F.col("n_words"))
         .select("id", "phrase_id", "topic")
     )
+
+
+class TrackedPhrases:
+    """Tracked phrases, matched by compiled expressions when the table is small and by a join otherwise.
+
+    Up to ``max_literal`` phrases are compiled into per-row expressions (no
+    join, no shuffle). A larger table is matched exactly with
+    ``match_by_join``: word tokens equi-joined with phrase words, then counted
+    per (text, phrase).
+    """
+
+    def __init__(self, table: DataFrame, max_literal: int = MAX_PHRASES):
+        self.table = table
+        many = table.limit(max_literal + 1).count() > max_literal
+        self.matcher = None if many else PhraseMatcher.from_table(table, max_literal)
+
+    def pairs(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        """``(id, phrase_id, topic)`` for every phrase each document matches."""
+        if self.matcher is None:
+            return match_by_join(docs, self.table, id_col, text_col)
+        tokens = self.matcher.with_tokens(docs.select(F.col(id_col).alias("id"), text_col), text_col)
+        return exploded(tokens, self.matcher.matches(F.col("_tokens")), "m", "id").select(
+            "id", "m.phrase_id", "m.topic"
+        )
+
+    def keep_matching(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        """The documents that match at least one phrase."""
+        if self.matcher is None:
+            ids = match_by_join(docs, self.table, id_col, text_col).select(F.col("id").alias(id_col)).distinct()
+            return docs.join(ids, id_col, "left_semi")
+        tokens = self.matcher.with_tokens(docs, text_col, "_tokens")
+        return tokens.where(self.matcher.any_match(F.col("_tokens"))).drop("_tokens")
+
+    def flag(self, docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+        """``docs`` with a boolean column ``name``: whether the document matches a phrase."""
+        if self.matcher is None:
+            ids = match_by_join(docs, self.table, id_col, text_col).select(F.col("id").alias(id_col)).distinct()
+            hits = ids.withColumn(name, F.lit(True))
+            return docs.join(hits, id_col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+        tokens = self.matcher.with_tokens(docs, text_col)
+        return tokens.withColumn(name, self.matcher.any_match(F.col("_tokens"))).drop("_tokens")
+
+    def matched_rows(self, docs: DataFrame, id_col: str, text_col: str, *keep: str) -> DataFrame:
+        """``keep`` columns with ``phrase_id, topic``, one row per (document, matched phrase)."""
+        if self.matcher is None:
+            pairs = self.pairs(docs, id_col, text_col).withColumnRenamed("id", id_col)
+            return docs.select(id_col, *[k for k in keep if k != id_col]).join(pairs, id_col).select(
+                *keep, "phrase_id", "topic"
+            )
+        tokens = self.matcher.with_tokens(docs, text_col)
+        return exploded(tokens, self.matcher.matches(F.col("_tokens")), "m", *keep).select(
+            *keep, "m.phrase_id", "m.topic"
+        )
+
+    def topic_rows(self, docs: DataFrame, id_col: str, text_col: str, *keep: str) -> DataFrame:
+        """``keep`` columns with ``topic``, one row per (document, matched topic)."""
+        if self.matcher is None:
+            topics = self.pairs(docs, id_col, text_col).select(F.col("id").alias(id_col), "topic").distinct()
+            return docs.select(id_col, *[k for k in keep if k != id_col]).join(topics, id_col).select(*keep, "topic")
+        tokens = self.matcher.with_tokens(docs, text_col)
+        return exploded(tokens, self.matcher.topics(F.col("_tokens")), "topic", *keep)
+
+    def compiled(self) -> PhraseMatcher:
+        """The compiled matcher, for streams (where the join path would need a second aggregation)."""
+        if self.matcher is None:
+            raise ValueError("too many tracked phrases to match on a stream; raise max_literal")
+        return self.matcher

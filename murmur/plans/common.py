@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.functions.sentiment import Scorer
-from murmur.operators.phrases import PhraseMatcher
+from murmur.operators.phrases import TrackedPhrases
 from murmur.session import use_utc
 from murmur.sources import history
 from murmur.sources.tables import read_table
@@ -37,5 +37,6 @@ def scorer(spark: SparkSession, root: str) -> Scorer:
     return Scorer.from_tables(read_table(spark, root, "lexicon"), read_table(spark, root, "modifiers"))
 
 
-def matcher(spark: SparkSession, root: str) -> PhraseMatcher:
-    return PhraseMatcher.from_table(read_table(spark, root, "tracked_phrases"))
+def matcher(spark: SparkSession, root: str) -> TrackedPhrases:
+    """The tracked phrases, compiled when few and joined when many."""
+    return TrackedPhrases(read_table(spark, root, "tracked_phrases"))

@@ -187,7 +187,7 @@ def live_band_totals(spark: SparkSession, root: str, run_dir: str | None = None)
 
 def live_topic_hourly(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Per topic and hour, a streaming count and average score of live posts on that topic."""
-    m = matcher(spark, root)
+    m = matcher(spark, root).compiled()
     posts = m.with_tokens(decoded_posts(_records(spark, root)).where(F.col("timestamp").isNotNull()), "text")
     per_topic = exploded(posts, m.topics(F.col("_tokens")), "topic", "timestamp", "sentiment")
     query = per_topic.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
@@ -327,7 +327,9 @@ def enrich_status_stream(
     id beside each message). Returns the landed messages decoded.
     """
     folder = _folder(spark, "enrich_status_stream", run_dir)
-    posts = enrich_stream(stream_table(start(spark), root, "statuses"), matcher(spark, root), scorer(spark, root))
+    posts = enrich_stream(
+        stream_table(start(spark), root, "statuses"), matcher(spark, root).compiled(), scorer(spark, root)
+    )
     landing = FolderPublisher(f"{folder}/topic")
     sink = landing
     if servers:

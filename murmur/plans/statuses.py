@@ -40,13 +40,10 @@ def language_filter(spark: SparkSession, root: str, languages: Sequence[str] = E
 
 def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     """Every (status, tracked phrase) pair where the status's full text holds all the phrase's words."""
-    m = matcher(spark, root)
     texts = statuses(spark, root).select(
         "id", full_text(F.col("text"), F.col("extended_tweet")).alias("full_text")
     )
-    texts = m.with_tokens(texts, "full_text")
-    pairs = exploded(texts, m.matches(F.col("_tokens")), "m", "id").select("id", "m.phrase_id", "m.topic")
-    return pairs.distinct()
+    return matcher(spark, root).pairs(texts, "id", "full_text").distinct()
 
 
 def strip_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -94,14 +91,13 @@ def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
         "id", "created_at", "user_id", "text", "retweeted", "extended_tweet", "lang"
     ).agg(F.count(F.lit(1)).alias("copies"))
     ft = F.col("full_text")
-    per_status = m.with_tokens(
-        per_status.withColumn("full_text", full_text(F.col("text"), F.col("extended_tweet"))), "full_text"
-    )
+    per_status = per_status.withColumn("full_text", full_text(F.col("text"), F.col("extended_tweet")))
+    per_status = m.flag(per_status, "id", "full_text", "k")
     flags = per_status.select(
         utc_day(F.col("created_at")).alias("day"),
         "copies",
         (~is_retweet(F.col("retweeted"), F.col("text"))).alias("r"),
-        m.any_match(F.col("_tokens")).alias("k"),
+        "k",
         F.coalesce(F.col("lang") == "en", F.lit(False)).alias("l"),
         F.col("extended_tweet.full_text").isNotNull().alias("ext"),
         F.coalesce(has_url(ft), F.lit(False)).alias("url"),
@@ -173,10 +169,9 @@ def top_authors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def phrase_daily_matches(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked phrase and day, the enriched posts matching it: count, mean score, bands."""
-    m = matcher(spark, root)
-    posts = m.with_tokens(enriched_posts(spark, root, keep=("full_text",)), "full_text")
-    pairs = exploded(posts, m.matches(F.col("_tokens")), "m", "timestamp", "sentiment")
-    return pairs.groupBy(F.col("m.phrase_id").alias("phrase_id"), utc_day(F.col("timestamp")).alias("day")).agg(
+    posts = enriched_posts(spark, root, keep=("full_text",))
+    joined = matcher(spark, root).matched_rows(posts, "id", "full_text", "id", "timestamp", "sentiment")
+    return joined.groupBy("phrase_id", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.avg("sentiment").alias("avg_sentiment"),
         *band_counts(F.col("sentiment")),
@@ -185,9 +180,8 @@ def phrase_daily_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and UTC hour: enriched posts, score statistics and band counts."""
-    m = matcher(spark, root)
-    posts = m.with_tokens(enriched_posts(spark, root, keep=("full_text",)), "full_text")
-    per_topic = exploded(posts, m.topics(F.col("_tokens")), "topic", "timestamp", "sentiment")
+    posts = enriched_posts(spark, root, keep=("full_text",))
+    per_topic = matcher(spark, root).topic_rows(posts, "id", "full_text", "id", "timestamp", "sentiment")
     return per_topic.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"),
         *win.sentiment_stats(F.col("sentiment")),

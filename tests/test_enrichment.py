@@ -233,3 +233,23 @@ def test_author_sentiment_drift_matches_python(spark, sf01, expected):
     want = {u: sum(b) / len(b) - sum(a) / len(a) for u, (a, b) in per.items() if len(a) >= 3 and len(b) >= 3}
     got = {r["user_id"]: r["drift"] for r in statuses.author_sentiment_drift(spark, sf01).collect()}
     assert got.keys() == want.keys() and got == pytest.approx(want)
+
+
+def test_large_phrase_tables_use_the_join_path(spark, sf01, expected):
+    from murmur.operators import enrich as E
+    from murmur.operators.phrases import TrackedPhrases
+    from murmur.plans.common import scorer
+
+    table = spark.read.parquet(f"{sf01}/tracked_phrases.parquet")
+    small, large = TrackedPhrases(table), TrackedPhrases(table, max_literal=3)
+    assert small.matcher is not None and large.matcher is None
+    raw = spark.read.parquet(f"{sf01}/statuses.parquet")
+    posts = E.enrich(raw, large, scorer(spark, sf01))
+    assert {r["id"]: (r["timestamp"], r["text"], r["sentiment"]) for r in posts.collect()} == expected
+    docs = raw.select("id", F.coalesce("extended_tweet.full_text", "text").alias("t")).distinct()
+    a = small.matched_rows(docs, "id", "t", "id").distinct()
+    b = large.matched_rows(docs, "id", "t", "id").distinct()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = small.topic_rows(docs, "id", "t", "id").distinct()
+    d = large.topic_rows(docs, "id", "t", "id").distinct()
+    assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
