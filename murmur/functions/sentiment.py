@@ -113,11 +113,21 @@ class LookupTable:
 class Scorer:
     """Scores texts with a lexicon and modifier words under ``Rules``."""
 
-    def __init__(self, lexicon: dict[str, float], modifiers: dict[str, str], rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        lexicon: dict[str, float],
+        modifiers: dict[str, str],
+        rules: Rules = DEFAULT_RULES,
+        lexicon_table: DataFrame | None = None,
+    ):
+        """``lexicon_table``, when given, replaces the embedded lexicon: hits are then
+        found by joining each post's tokens with that table (see ``score_column``)."""
         self.lexicon = dict(lexicon)
         self.modifiers = dict(modifiers)
         self.rules = rules
+        self.lexicon_table = lexicon_table
         self._lexicon = LookupTable({k: float(v) for k, v in self.lexicon.items()}, "double")
+        # A joined lexicon leaves the embedded one empty.
         self._modifier = LookupTable(self.modifiers, "string")
 
     @classmethod
@@ -128,21 +138,27 @@ class Scorer:
         rules: Rules = DEFAULT_RULES,
         max_rows: int = MAX_TABLE_ROWS,
     ) -> "Scorer":
-        """Build a scorer from ``(token, valence)`` and ``(token, kind)`` tables."""
-        lex_rows = _bounded_rows(
-            lexicon.select("token", "valence").where("token IS NOT NULL AND valence IS NOT NULL"),
-            "lexicon",
-            max_rows,
-        )
+        """Build a scorer from ``(token, valence)`` and ``(token, kind)`` tables.
+
+        A lexicon of up to ``max_rows`` rows is embedded in the plan; a larger one
+        is joined with the tokens instead. The modifier words are always embedded
+        (up to ``MAX_TABLE_ROWS``).
+        """
+        entries = lexicon.select("token", "valence").where("token IS NOT NULL AND valence IS NOT NULL")
+        lex_rows = entries.limit(max_rows + 1).collect()
+        table = None
+        if len(lex_rows) > max_rows:
+            lex_rows, table = [], entries
         mod_rows = _bounded_rows(
             modifiers.select("token", "kind").where("token IS NOT NULL AND kind IS NOT NULL"),
             "modifiers",
-            max_rows,
+            MAX_TABLE_ROWS,
         )
         return cls(
             {r["token"]: float(r["valence"]) for r in lex_rows},
             {r["token"]: r["kind"] for r in mod_rows},
             rules,
+            lexicon_table=table,
         )
 
     # -- per-token arrays -------------------------------------------------
@@ -151,7 +167,7 @@ class Scorer:
             lowered, bare, lambda whole, stripped: F.coalesce(table.find(whole), table.find(stripped))
         )
 
-    def annotate(self, df: DataFrame, text: str, prefix: str = "_s_") -> DataFrame:
+    def annotate(self, df: DataFrame, text: str, prefix: str = "_s_", key: list[str] | None = None) -> DataFrame:
         """Add per-token arrays: tokens, lexicon key hit, valence and modifier kind."""
         toks, low, bare = prefix + "toks", prefix + "low", prefix + "bare"
         df = df.withColumn(toks, white_space_tokens(F.col(text)))
@@ -159,21 +175,58 @@ class Scorer:
         df = df.withColumn(
             bare, F.transform(F.col(low), lambda t: F.regexp_replace(t, EDGE_PATTERN, ""))
         )
-        lex = self._lexicon
-        df = df.withColumn(
-            prefix + "key",
-            F.zip_with(
-                F.col(low),
-                F.col(bare),
-                lambda whole, stripped: F.when(lex.find(whole).isNotNull(), whole).when(
-                    lex.find(stripped).isNotNull(), stripped
+        if self.lexicon_table is not None:
+            df = self._joined_hits(df, prefix, key)
+        else:
+            lex = self._lexicon
+            df = df.withColumn(
+                prefix + "key",
+                F.zip_with(
+                    F.col(low),
+                    F.col(bare),
+                    lambda whole, stripped: F.when(lex.find(whole).isNotNull(), whole).when(
+                        lex.find(stripped).isNotNull(), stripped
+                    ),
                 ),
-            ),
-        )
-        df = df.withColumn(prefix + "val", F.transform(F.col(prefix + "key"), lambda k: lex.find(k)))
+            )
+            df = df.withColumn(prefix + "val", F.transform(F.col(prefix + "key"), lambda k: lex.find(k)))
         df = df.withColumn(prefix + "kind", self._lookup(self._modifier, F.col(low), F.col(bare)))
         return df
 
+    def _joined_hits(self, df: DataFrame, prefix: str, key: list[str] | None) -> DataFrame:
+        """Lexicon hits found by an equi-join of the tokens with the lexicon table.
+
+        Tokens are exploded with their positions and joined on the whole and on
+        the stripped token (hot tokens are split by adaptive skew handling);
+        the hits are regrouped per row ``key`` into a position map and joined
+        back, so the arrays line up with the tokens as in the embedded mode.
+        """
+        if not key:
+            raise ValueError("scoring with a joined lexicon needs key columns that identify each row")
+        low, bare = prefix + "low", prefix + "bare"
+        positions = df.select(
+            *key, F.posexplode(F.arrays_zip(F.col(low).alias("w"), F.col(bare).alias("b"))).alias("pos", "t")
+        ).select(*key, "pos", F.col("t.w").alias("w"), F.col("t.b").alias("b"))
+        lexicon = self.lexicon_table
+        whole = lexicon.select(F.col("token").alias("w"), F.col("valence").alias("vw"))
+        stripped = lexicon.select(F.col("token").alias("b"), F.col("valence").alias("vb"))
+        found = positions.join(whole, "w", "left").join(stripped, "b", "left").where(
+            F.col("vw").isNotNull() | F.col("vb").isNotNull()
+        )
+        hit = F.struct(
+            F.when(F.col("vw").isNotNull(), F.col("w")).otherwise(F.col("b")).alias("k"),
+            F.coalesce(F.col("vw"), F.col("vb")).alias("v"),
+        )
+        per_row = found.groupBy(*key).agg(
+            F.map_from_entries(F.collect_list(F.struct(F.col("pos"), hit))).alias(prefix + "hits")
+        )
+        hits = F.col(prefix + "hits")
+        out = df.join(per_row, key, "left")
+        out = out.withColumn(
+            prefix + "key", F.transform(F.col(low), lambda t, i: F.try_element_at(hits, i).getField("k"))
+        ).withColumn(prefix + "val", F.transform(F.col(low), lambda t, i: F.try_element_at(hits, i).getField("v")))
+        return out.drop(prefix + "hits")
+
     def _adjusted(self, text: Column, prefix: str) -> Column:
         r = self.rules
         toks, val, kind, bare = (F.col(prefix + n) for n in ("toks", "val", "kind", "bare"))
@@ -205,16 +258,23 @@ class Scorer:
         return F.transform(val, adjust)
 
     def score_column(
-        self, df: DataFrame, text: str, output: str = "sentiment", hits_output: str | None = None
+        self,
+        df: DataFrame,
+        text: str,
+        output: str = "sentiment",
+        hits_output: str | None = None,
+        key: list[str] | None = None,
     ) -> DataFrame:
         """Add ``output``, the compound score of column ``text``.
 
         With ``hits_output``, also add the lexicon keys hit by the text (one per
-        occurrence, in order), taken from the same pass over the tokens.
+        occurrence, in order), taken from the same pass over the tokens. ``key``
+        names columns that identify each row; it is needed only when the lexicon
+        is joined rather than embedded.
         """
         r = self.rules
         prefix = "_s_"
-        df = self.annotate(df, text, prefix)
+        df = self.annotate(df, text, prefix, key)
         t = F.col(text)
         df = df.withColumn(prefix + "adj", self._adjusted(t, prefix))
         total = F.aggregate(
@@ -238,9 +298,9 @@ class Scorer:
             df = df.withColumn(hits_output, F.filter(F.col(prefix + "key"), lambda k: k.isNotNull()))
         return df.drop(*[c for c in df.columns if c.startswith(prefix)])
 
-    def hit_tokens(self, df: DataFrame, text: str, output: str = "hits") -> DataFrame:
+    def hit_tokens(self, df: DataFrame, text: str, output: str = "hits", key: list[str] | None = None) -> DataFrame:
         """Add ``output``: the lexicon keys hit by the text, one per occurrence, in order."""
         prefix = "_h_"
-        df = self.annotate(df, text, prefix)
+        df = self.annotate(df, text, prefix, key)
         df = df.withColumn(output, F.filter(F.col(prefix + "key"), lambda k: k.isNotNull()))
         return df.drop(*[c for c in df.columns if c.startswith(prefix)])

@@ -80,5 +80,5 @@ def enrich(
         strip_urls(F.col("full_text")).alias("text"),
         *carried,
     )
-    scored = scorer.score_column(cleaned, "text", "sentiment", hits_output=hits)
+    scored = scorer.score_column(cleaned, "text", "sentiment", hits_output=hits, key=["id"])
     return scored.select("id", "timestamp", "text", "sentiment", *carried, *([hits] if hits else []))

@@ -312,7 +312,7 @@ def approx_top_tokens_daily(spark: SparkSession, root: str, n: int = 10) -> Data
 def rescore_history(spark: SparkSession, root: str) -> DataFrame:
     """Stored history texts scored again with the current lexicon and rules, beside the stored score."""
     parsed = history.parse_lines(history_lines(spark, root)).where(F.col("text").isNotNull())
-    rescored = scorer(spark, root).score_column(parsed, "text", "rescored")
+    rescored = scorer(spark, root).score_column(parsed, "text", "rescored", key=["path", "line_no"])
     stored, fresh = F.col("sentiment"), F.col("rescored")
     return rescored.select(
         "path",

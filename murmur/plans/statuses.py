@@ -57,7 +57,7 @@ def strip_urls(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     """Compound score of each status's cleaned full text."""
     texts = strip_urls(spark, root)
-    return scorer(spark, root).score_column(texts, "clean_text", "sentiment").select("id", "sentiment")
+    return scorer(spark, root).score_column(texts, "clean_text", "sentiment", key=["id"]).select("id", "sentiment")
 
 
 def enriched_posts(spark: SparkSession, root: str, keep: Sequence[str] = (), hits: str | None = None) -> DataFrame:
@@ -191,7 +191,8 @@ def topic_hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per lexicon token: enriched posts using it, its occurrences and the posts' bands."""
-    posts = enriched_posts(spark, root, hits="hits")
+    sc = scorer(spark, root)
+    posts = E.enrich(statuses(spark, root), matcher(spark, root), sc, hits="hits")
     hits = exploded(posts, F.col("hits"), "token", "id", "sentiment")
     per_post = hits.groupBy("token", "id", "sentiment").agg(F.count(F.lit(1)).alias("n"))
     per_token = per_post.groupBy("token").agg(
@@ -201,8 +202,10 @@ def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("sentiment") < -0.1).alias("neg_posts"),
     )
     lexicon = read_table(spark, root, "lexicon").select("token", "valence")
-    # The lexicon is bounded by the scorer's size check.
-    return per_token.join(F.broadcast(lexicon), "token").select(
+    # An embedded lexicon passed the scorer's size check, so it can be broadcast.
+    if sc.lexicon_table is None:
+        lexicon = F.broadcast(lexicon)
+    return per_token.join(lexicon, "token").select(
         "token", "valence", "posts", "hits", "pos_posts", "neg_posts"
     )
 

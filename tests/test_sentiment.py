@@ -83,3 +83,21 @@ def test_large_lexicon_agrees_with_plain_python(spark):
     texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(1, 15))) for _ in range(300)]
     got = _scores(spark, Scorer(big, MODIFIERS), texts)
     assert got == [reference_score(t, big, MODIFIERS) for t in texts]
+
+
+def test_joined_lexicon_scores_like_the_embedded_one(spark, sf01):
+    from pyspark.sql import functions as F
+
+    lexicon = spark.read.parquet(f"{sf01}/lexicon.parquet")
+    modifiers = spark.read.parquet(f"{sf01}/modifiers.parquet")
+    embedded = Scorer.from_tables(lexicon, modifiers)
+    joined = Scorer.from_tables(lexicon, modifiers, max_rows=10)
+    assert embedded.lexicon_table is None and joined.lexicon_table is not None
+    texts = spark.read.parquet(f"{sf01}/statuses.parquet").select(
+        "id", F.coalesce("extended_tweet.full_text", "text").alias("t")
+    ).distinct()
+    # Made up for the test: empty and punctuation-only texts.
+    texts = texts.unionByName(spark.createDataFrame([(-1, ""), (-2, "!!! ..."), (-3, None)], "id long, t string"))
+    a = embedded.score_column(texts, "t", "s", hits_output="h", key=["id"])
+    b = joined.score_column(texts, "t", "s", hits_output="h", key=["id"])
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
