@@ -39,8 +39,8 @@ from pyspark.sql import functions as F
 
 from murmur.functions.text import white_space_tokens
 
-# Largest lookup table embedded in a plan; a bigger lexicon is refused
-# rather than shipped with every task.
+# Largest lookup table embedded in a plan; a bigger lexicon is joined with the
+# tokens instead of being shipped with every task.
 MAX_TABLE_ROWS = 50_000
 
 # Punctuation stripped from token edges: the ASCII punctuation characters.
@@ -50,7 +50,9 @@ EDGE_PATTERN = f"^{EDGE_PUNCTUATION}|{EDGE_PUNCTUATION}$"
 
 @dataclass(frozen=True)
 class Rules:
-    """Constants of the scoring rules."""
+    """Constants of the scoring rules: the capitals, degree, negation, contrast and
+    exclamation adjustments, the normalisation constant ``alpha``, how many
+    preceding tokens a modifier reaches, and the rounding digits."""
 
     caps: float = 0.733
     degree: float = 0.293
@@ -127,7 +129,6 @@ class Scorer:
         self.rules = rules
         self.lexicon_table = lexicon_table
         self._lexicon = LookupTable({k: float(v) for k, v in self.lexicon.items()}, "double")
-        # A joined lexicon leaves the embedded one empty.
         self._modifier = LookupTable(self.modifiers, "string")
 
     @classmethod
