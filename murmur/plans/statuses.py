@@ -118,10 +118,15 @@ def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_authors_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per day: distinct statuses (exact) and distinct authors (HyperLogLog++)."""
-    s = statuses(spark, root)
-    return s.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
-        F.count_distinct("id").alias("statuses"), F.approx_count_distinct("user_id", rsd).alias("authors")
+    """Per day: distinct statuses (exact) and distinct authors (HyperLogLog++).
+
+    Copies are dropped first by a hash ``distinct``, so the per-day aggregate
+    is a plain count plus one sketch per day; mixing an exact distinct count
+    with the sketch in one aggregate would carry a sketch buffer per status.
+    """
+    s = statuses(spark, root).select(utc_day(F.col("created_at")).alias("day"), "id", "user_id").distinct()
+    return s.groupBy("day").agg(
+        F.count(F.lit(1)).alias("statuses"), F.approx_count_distinct("user_id", rsd).alias("authors")
     )
 
 
