@@ -1,5 +1,7 @@
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from murmur.operators import windows as win
@@ -77,3 +79,26 @@ def test_latest_is_newest_first(spark):
     out = win.latest(win.rollup(_posts(spark, rows)), 50).collect()
     starts = [r["start"] for r in out]
     assert len(starts) == 50 and starts == sorted(starts, reverse=True)
+
+
+SCORES = st.one_of(st.none(), st.sampled_from([-1.0, -0.1, -0.1001, 0.0, 0.1, 0.1001, 1.0]), st.floats(-1, 1))
+OFFSETS = st.integers(min_value=0, max_value=600)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(OFFSETS, SCORES), min_size=1, max_size=60), st.integers(min_value=1, max_value=5))
+def test_band_counts_sum_and_ignore_partitioning(spark, posts, parts):
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s), v) for s, v in posts]
+    df = _posts(spark, rows)
+    a = {r["start"]: r for r in win.rollup(df, with_scored=True).collect()}
+    b = {r["start"]: r for r in win.rollup(df.repartition(parts), with_scored=True).collect()}
+    assert a.keys() == b.keys()
+    for start, r in a.items():
+        assert r["pos_count"] + r["neutral_count"] + r["neg_count"] == r["scored"]
+        assert (r["pos_count"], r["neutral_count"], r["neg_count"]) == (
+            b[start]["pos_count"], b[start]["neutral_count"], b[start]["neg_count"]
+        )
+        in_window = [v for s, v in rows if start <= s < start + dt.timedelta(seconds=30) and v is not None]
+        assert r["scored"] == len(in_window)
+        assert r["pos_count"] == sum(v > 0.1 for v in in_window)
+        assert r["neg_count"] == sum(v < -0.1 for v in in_window)
