@@ -26,7 +26,7 @@ from murmur.functions.bands import BANDS
 from murmur.functions.timecols import utc_day
 from murmur.operators import models as M
 from murmur.operators.windows import STATS
-from murmur.streaming.sinks import BatchFolders, _fs
+from murmur.streaming.sinks import BatchFolders, hadoop_path
 
 TRAILING_DAYS = 7
 
@@ -52,7 +52,7 @@ class DailyModels:
             return None
         spark = rows.sparkSession
         folder = f"{self.path}/day={day.isoformat()}"
-        fs, hpath = _fs(spark, folder)
+        fs, hpath = hadoop_path(spark, folder)
         if fs.exists(hpath):
             models = M.CountModels.load(f"{folder}/models")
         else:

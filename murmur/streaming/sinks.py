@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from murmur.functions.timecols import utc_day
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -25,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch ids with a completed folder under ``path``."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     out = []
@@ -80,7 +81,7 @@ class UpsertTable:
         self.key = key
 
     def _exists(self, spark: SparkSession) -> bool:
-        fs, hpath = _fs(spark, self.path)
+        fs, hpath = hadoop_path(spark, self.path)
         return fs.exists(hpath)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
