@@ -154,10 +154,12 @@ def live_latest_windows(spark: SparkSession, root: str, n: int = 50, run_dir: st
     return win.newest_first(_complete(spark, "live_latest_windows", query, run_dir))
 
 
-def live_rollup_append(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def live_rollup_append(
+    spark: SparkSession, root: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Live windows emitted once each, when the 10-second watermark closes them."""
     folder = _folder(spark, "live_rollup_append", run_dir)
-    query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
+    query = live.live_windows(_records(spark, root, max_files_per_trigger)).select(*win.ROLLUP_COLUMNS)
     sink = BatchFolders(f"{folder}/out")
     run_available(query, sink, f"{folder}/checkpoint", "append")
     return sink.union(spark, ROLLUP_SCHEMA)
@@ -301,15 +303,18 @@ def archive_messages_to_history(spark: SparkSession, root: str, run_dir: str | N
     return sink.manifest.union(spark)
 
 
-def live_late_drops(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def live_late_drops(
+    spark: SparkSession, root: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Live records dropped because their window had closed under the 10-second watermark.
 
     A topic landed in one piece arrives in one trigger, where nothing is late;
-    drops appear when records arrive over several triggers.
+    drops appear when records arrive over several triggers
+    (``max_files_per_trigger`` replays a topic landed as several files that way).
     """
     folder = _folder(spark, "live_late_drops", run_dir)
     sink = LateDrops(f"{folder}/out", f"{folder}/state")
-    run_available(decode(_records(spark, root)), sink, f"{folder}/checkpoint", "append")
+    run_available(decode(_records(spark, root, max_files_per_trigger)), sink, f"{folder}/checkpoint", "append")
     return sink.out.union(spark)
 
 

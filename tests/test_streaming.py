@@ -180,3 +180,14 @@ def test_live_prediction_loads_saved_models(spark, scratch_dir, sf001):
     fitted = live_jobs.live_prediction(spark, sf001)
     cols = [F.round(c, 9).alias(c) for c in ("pos_pred", "neutral_pred", "neg_pred")]
     assert loaded.select("start", *cols).exceptAll(fitted.select("start", *cols)).count() == 0
+
+
+def test_late_drop_job_over_several_files(spark, scratch_dir):
+    from murmur.plans import live as live_jobs
+
+    root = f"{scratch_dir}/tables"
+    land(spark, f"{root}/messages.parquet", LATE_FILES)
+    dropped = live_jobs.live_late_drops(spark, root, max_files_per_trigger=1).collect()
+    assert [r["offset"] for r in dropped] == [6]
+    closed = live_jobs.live_rollup_append(spark, root, max_files_per_trigger=1).collect()
+    assert _counts(closed) == {at(0): 3, at(30): 1, at(60): 2}
