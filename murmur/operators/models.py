@@ -11,10 +11,11 @@ gets a null prediction and is still reported.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -100,26 +101,29 @@ def fit(
     tol: float = TOL,
 ) -> CountModels:
     """Fit one elastic-net regression per band count on the usable windows."""
-    rows = training_rows(windows).persist(StorageLevel.MEMORY_AND_DISK)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    rows = assembler.transform(training_rows(windows)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_band(band: str):
+        return LinearRegression(
+            featuresCol="features",
+            labelCol=f"{band}_count",
+            predictionCol=f"{band}_pred",
+            maxIter=max_iter,
+            regParam=reg_param,
+            elasticNetParam=elastic_net,
+            tol=tol,
+            standardization=True,
+            fitIntercept=True,
+        ).fit(rows)
+
     try:
-        stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features")]
-        for b in BANDS:
-            stages.append(
-                LinearRegression(
-                    featuresCol="features",
-                    labelCol=f"{b}_count",
-                    predictionCol=f"{b}_pred",
-                    maxIter=max_iter,
-                    regParam=reg_param,
-                    elasticNetParam=elastic_net,
-                    tol=tol,
-                    standardization=True,
-                    fitIntercept=True,
-                )
-            )
-        model = Pipeline(stages=stages).fit(rows)
+        # The three fits are independent small jobs over the same cached rows.
+        with ThreadPoolExecutor(max_workers=len(BANDS)) as pool:
+            fitted = list(pool.map(fit_band, BANDS))
     finally:
         rows.unpersist()
+    model = PipelineModel(stages=[assembler, *fitted])
     return CountModels.from_pipeline(model)
 
 
