@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +88,15 @@ class RetryFilter:
         return spark.read.parquet(f"{self.state.path}/batch_id={earlier[-1]}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("partition", "offset", "timestamp", "value").checkpoint(eager=True)
+        # The trigger's records are read three times; a lost block is recomputed
+        # from the source offsets of this batch, which replay the same records.
+        records = batch.select("partition", "offset", "timestamp", "value").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(records, batch, batch_id)
+        finally:
+            records.unpersist()
+
+    def _process(self, records: DataFrame, batch: DataFrame, batch_id: int) -> None:
         previous = self._previous_state(batch, batch_id)
         keep = first_copies(records, previous, self.horizon_seconds)
         kept = records.join(keep, ["partition", "offset"], "left_semi").unionByName(
