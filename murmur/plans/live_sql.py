@@ -117,3 +117,59 @@ ARCHIVED_POSTS_SQL = f"""
 WITH {DECODED}
 SELECT partition, "offset", "timestamp", text, sentiment FROM decoded WHERE "timestamp" IS NOT NULL
 """
+
+LIVE_VS_HOUR_OF_DAY_BASELINE_SQL = f"""
+WITH {PARSED_LINES}, {DECODED},
+history_hours AS (
+    SELECT {bucket('"timestamp"', 3600)} AS start,{BANDS}
+    FROM parsed WHERE "timestamp" IS NOT NULL GROUP BY 1
+),
+profile AS (
+    SELECT hour(start) AS h, avg(pos_count) AS pos, avg(neutral_count) AS neutral, avg(neg_count) AS neg
+    FROM history_hours GROUP BY 1
+),
+live_hours AS (
+    SELECT {bucket('"timestamp"', 3600)} AS start,{BANDS}
+    FROM decoded WHERE "timestamp" IS NOT NULL GROUP BY 1
+)
+SELECT l.start, l.pos_count, l.neutral_count, l.neg_count,
+       p.pos AS pos_baseline, p.neutral AS neutral_baseline, p.neg AS neg_baseline,
+       l.pos_count - p.pos AS pos_diff, l.neutral_count - p.neutral AS neutral_diff, l.neg_count - p.neg AS neg_diff
+FROM live_hours l LEFT JOIN profile p ON hour(l.start) = p.h
+"""
+
+LIVE_ANOMALY_WINDOWS_SQL = f"""
+WITH {PARSED_LINES}, {WINDOWS_30S}, {DECODED}, {LIVE_WINDOWS},
+stats AS (
+    SELECT avg(pos_count) AS pm, stddev_samp(pos_count) AS ps, avg(neutral_count) AS um,
+           stddev_samp(neutral_count) AS us, avg(neg_count) AS nm, stddev_samp(neg_count) AS ns
+    FROM windows
+),
+candidates AS (
+    SELECT start, 'pos' AS band, pos_count AS count, pm AS baseline, ps AS stddev FROM live, stats
+    UNION ALL SELECT start, 'neutral', neutral_count, um, us FROM live, stats
+    UNION ALL SELECT start, 'neg', neg_count, nm, ns FROM live, stats
+)
+SELECT start, band, count, baseline, stddev, (count - baseline) / stddev AS z
+FROM candidates
+WHERE stddev IS NOT NULL AND stddev > 0 AND abs(count - baseline) > 3 * stddev
+"""
+
+LIVE_TOPIC_HOURLY_SQL = f"""
+WITH {DECODED},
+tokens AS (
+    SELECT "timestamp", sentiment, regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+') AS toks
+    FROM decoded WHERE "timestamp" IS NOT NULL
+),
+phrases AS (
+    SELECT topic, list_distinct(regexp_extract_all(lower(phrase), '[\\p{{L}}\\p{{N}}_]+')) AS words
+    FROM tracked_phrases
+),
+post_topics AS (
+    SELECT DISTINCT t.rowid AS post, t."timestamp", t.sentiment, p.topic
+    FROM (SELECT row_number() OVER () AS rowid, * FROM tokens) t, phrases p
+    WHERE len(p.words) > 0 AND list_has_all(t.toks, p.words)
+)
+SELECT topic, {bucket('"timestamp"', 3600)} AS hour, count(*) AS posts, avg(sentiment) AS avg_sentiment,{BANDS}
+FROM post_topics GROUP BY 1, 2
+"""

@@ -42,6 +42,9 @@ CASES = [
     (live.live_band_totals, live_sql.LIVE_BAND_TOTALS_SQL, None),
     (live.live_vs_baseline, live_sql.LIVE_VS_BASELINE_SQL, "start"),
     (live.dedupe_messages, live_sql.RETRY_FREE_MESSAGES_SQL, None),
+    (live.live_vs_hour_of_day_baseline, live_sql.LIVE_VS_HOUR_OF_DAY_BASELINE_SQL, None),
+    (live.live_anomaly_windows, live_sql.LIVE_ANOMALY_WINDOWS_SQL, None),
+    (live.live_topic_hourly, live_sql.LIVE_TOPIC_HOURLY_SQL, None),
     (live.archive_messages_to_history, live_sql.ARCHIVED_POSTS_SQL, None),
 ]
 
