@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmur.llm import exact_dedup, mixing, sentencepieces
+from murmur.llm import exact_dedup, mixing, near_dedup, sentencepieces, toxicity
 from murmur.llm.common import read_table, staged
 
 
+def harmless(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that are not toxic, judged by a model of the labelled ones."""
+    return toxicity.drop_toxic(docs, toxicity.train(docs, read_table(spark, root, "labels")))
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
     return exact_dedup.drop_copies(docs)
 
 
+def dissimilar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return near_dedup.drop_near_copies(docs)
+
+
 def source_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents in training order, those of small sources repeated to reach their weights."""
     return mixing.mixed_documents(docs)
@@ -24,7 +34,9 @@ def piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", harmless),
     ("exact copies", distinct_texts),
+    ("near copies", dissimilar_texts),
     ("source weights", source_weights),
     ("piece ids", piece_ids),
 ]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +15,7 @@ from murmur.session import run_folder, table_path
 
 BATCH_BYTES = 16 << 20
 SAMPLE_SPACE = 1 << 40
+SHARED_CODE: set[str] = set()
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,15 +47,29 @@ def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key), F.lit(SAMPLE_SPACE)) < F.lit(SAMPLE_SPACE * rows // total))
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Make this package importable in Python workers and bound their batches in bytes.
+
+    One text may be thousands of times longer than another, so a number of rows bounds nothing.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    context = spark.sparkContext
+    if context.applicationId not in SHARED_CODE:
+        package = Path(__file__).resolve().parents[1]
+        archive = Path(tempfile.mkdtemp(prefix="murmur-code-")) / "murmur-code.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in package.rglob("*.py"):
+                out.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        SHARED_CODE.add(context.applicationId)
+
+
 def map_batches(
     df: DataFrame, convert: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str
 ) -> DataFrame:
-    """Apply ``convert`` to Arrow batches of bounded size; it returns the columns of ``schema`` by name.
-
-    The batch size is bounded in bytes, since one text may be thousands of times longer than another.
-    """
+    """Apply ``convert`` to Arrow batches of bounded size; it returns the columns of ``schema`` by name."""
     spark = df.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    prepare_python(spark)
     arrow = to_arrow(spark, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,3 +82,14 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     running = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
     ends = np.cumsum(counts)
     return running[ends] - running[ends - counts]
+
+
+KEPT: dict[str, object] = {}
+
+
+def kept(key: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once per worker for ``key``; only the latest key is kept."""
+    if key not in KEPT:
+        KEPT.clear()
+        KEPT[key] = make()
+    return KEPT[key]

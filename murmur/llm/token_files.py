@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.common import BATCH_BYTES, read_table, staged, texts_of, to_arrow
+from murmur.llm.common import prepare_python, read_table, staged, texts_of, to_arrow
 from murmur.llm.memo import RunMemo
 from murmur.session import run_folder
 
@@ -93,7 +93,7 @@ def write_tokens(docs: DataFrame, folder: str, description: str, end_id: int | N
 
     width = 2 if max(Tokenizer.from_str(description).get_vocab_size(), end_id or 0) <= 1 << 16 else 4
     spark = docs.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    prepare_python(spark)
     arrow = to_arrow(spark, FILE_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +146,7 @@ def read_tokens(
     type) holds what ``convert`` makes of each document's ids.
     """
     spark = manifest.sparkSession
+    prepare_python(spark)
     schema = f"doc_id long, start long, n_tokens long, {column}"
     arrow = to_arrow(spark, schema)
 
