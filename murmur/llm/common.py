@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from murmur.session import run_folder, table_path
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
+BROADCAST_ROWS = 1_000_000
 SAMPLE_SPACE = 1 << 40
 SHARED_CODE: set[str] = set()
 
@@ -34,6 +35,14 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df``, a narrow table that is cheap to count, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    Beyond that Spark chooses the join, which then shuffles both sides.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def held_out(key: Column, folds: int = 5) -> Column:
     """True for rows that no model may learn from: crc32 of the key as text, modulo ``folds``, is 0."""
     return F.coalesce(F.crc32(key.cast("string")) % folds == 0, F.lit(False))

@@ -20,9 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.common import read_table, staged
+from murmur.llm.common import read_table, small, staged
 
-BROADCAST_SOURCES = 100_000
 SECTIONS = 32
 HASH_RANGE = float(1 << 52)
 
@@ -128,11 +127,6 @@ def source_plan(sized: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def small(plan: DataFrame) -> DataFrame:
-    """``plan`` marked for broadcast if it has few enough sources; else Spark chooses the join."""
-    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
-
-
 def unit_hash(key: Column, salt: Column | int) -> Column:
     """A hash of ``key`` in [0, 1)."""
     salt = F.lit(salt) if isinstance(salt, int) else salt

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import map_batches, prepare_python, read_table, staged, to_arrow
+from murmur.llm.common import map_batches, prepare_python, read_table, small, staged, to_arrow
 from murmur.llm.components import components
 from murmur.llm.memo import Memo, kept
 
@@ -245,7 +245,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5) -> DataFrame:
         parts = [values[end - size : end].tobytes() for end, size in zip(ends, sizes, strict=True)]
         return {"node": batch.column("node"), "component": batch.column("component"), "size": sizes, "detail": parts}
 
-    wanted = docs.select("doc_id", "text").join(clusters, F.col("doc_id") == F.col("node")).select("node", "component", "text")
+    wanted = docs.select("doc_id", "text").join(small(clusters), F.col("doc_id") == F.col("node")).select("node", "component", "text")
     full = staged(map_batches(wanted, full_set, "node long, component long, size long, detail binary"), "full-sets")
     joined = components(links_within(full.dropDuplicates(["node"]), F.col("size"), verified))
 
@@ -268,8 +268,9 @@ def band_links(sets: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, shingle: int = 5) -> DataFrame:
     """The documents with one of each group of similar ones, that with the smallest ``doc_id``; rows without an id stay."""
-    dropped = similar_groups(docs, shingle).where("not kept and doc_id is not null").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    groups = similar_groups(docs, shingle)
+    dropped = staged(groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_dropped")), "near-copies")
+    return docs.join(small(dropped), docs["doc_id"] == F.col("_dropped"), "left_anti")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
