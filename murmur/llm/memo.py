@@ -48,11 +48,11 @@ class Memo:
 class RunMemo:
     """As ``Memo``, for a run of integers of any length per string.
 
-    ``compute`` gives a list of runs; the memo returns the runs joined end to
-    end, and the length of each.
+    Both ``compute`` and the memo return the runs joined end to end, and the
+    length of each.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[list[int]]], limit: int = WORDS) -> None:
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = WORDS) -> None:
         self.compute, self.limit = compute, limit
         self.forget()
 
@@ -66,9 +66,7 @@ class RunMemo:
         found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         if self.places.new:
             new, self.places.new = self.places.new, []
-            runs = self.compute(new)
-            sizes = np.fromiter(map(len, runs), np.int64, len(runs))
-            joined = np.fromiter((value for run in runs for value in run), np.int32, int(sizes.sum()))
+            joined, sizes = self.compute(new)
             self.values = np.concatenate([self.values, joined])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         lengths = self.starts[found + 1] - self.starts[found]
@@ -77,6 +75,12 @@ class RunMemo:
         return self.values[np.repeat(self.starts[found] - ends + lengths, lengths) + np.arange(total)], lengths
 
 
+def joined_runs(runs: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of integers end to end, and the length of each."""
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    return np.fromiter((value for run in runs for value in run), np.int32, int(sizes.sum())), sizes
+
+
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over consecutive groups of ``counts`` rows; an empty group gives 0."""
     running = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])

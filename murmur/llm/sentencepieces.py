@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.llm.common import map_batches, read_table, texts_of
-from murmur.llm.memo import RunMemo
+from murmur.llm.memo import RunMemo, joined_runs
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -145,14 +145,14 @@ class Codec:
             for piece, kind in zip(model.pieces, model.types, strict=True)
         ]
 
-    def flagged(self, texts: list[str]) -> list[list[int]]:
+    def flagged(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each text, 1 if both libraries agree on it, else 0, and then its ids."""
         made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         checked = self.official.encode(texts, num_threads=1)
         runs = [[int(ours.ids == theirs), *theirs] for ours, theirs in zip(made, checked, strict=True)]
         if self.by_word and "" in texts:  # what is left of a single space at the end of a text
             runs[texts.index("")] = [1, self.model.pieces.index(SPACE)]
-        return runs
+        return joined_runs(runs)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts end to end, the number of ids of each, and whether both libraries agree on it."""

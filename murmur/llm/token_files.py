@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur.llm.common import prepare_python, read_table, staged, texts_of, to_arrow
-from murmur.llm.memo import RunMemo
+from murmur.llm.memo import RunMemo, joined_runs
 from murmur.session import run_folder
 
 END_ID = 1
@@ -39,6 +39,7 @@ NO_DOC_ID = np.iinfo(np.int64).min
 FILE_SCHEMA = "part int, name string, width int, docs long, tokens long"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 READ_DOCS = 4096
+MARK, TOGETHER = "\x01", 256
 
 
 class Encoder:
@@ -55,7 +56,21 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(description)
         first, second, both = (self.ids([text])[0] for text in ("ab", "cd", " ab \n\t cd "))
         self.by_word = both == first + second
-        self.memo = RunMemo(self.ids)
+        self.mark = self.ids([MARK])[0]
+        self.memo = RunMemo(self.word_ids)
+
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of single words end to end, and the number of ids of each.
+
+        Many words go through the tokenizer as one text, with a control
+        character between them whose id tells them apart again.
+        """
+        if len(self.mark) != 1 or any(MARK in word for word in words):
+            return joined_runs(self.ids(words))
+        texts = [f" {MARK} ".join([*words[at : at + TOGETHER], ""]) for at in range(0, len(words), TOGETHER)]
+        values, _ = joined_runs(self.ids(texts))
+        marks = np.flatnonzero(values == self.mark[0])
+        return np.delete(values, marks), np.diff(marks, prepend=-1) - 1
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

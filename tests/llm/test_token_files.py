@@ -5,7 +5,7 @@ import pytest
 
 from murmur.llm import token_files
 
-ROWS = [(7, "Hello  World\n again"), (3, None), (None, "no id"), (5, ""), (5, ""), (9, "x\x1cy café 日本 " * 3000), (1, "it's 42!")]
+ROWS = [(7, "Hello  World\n again"), (3, None), (None, "no id"), (5, ""), (5, ""), (11, "mark \x01 and x\x01"), (9, "x\x1cy café 日本 " * 3000), (1, "it's 42!")]
 
 
 @pytest.fixture(scope="module")
