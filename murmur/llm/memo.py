@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-WORDS = 500_000
+WORDS = 150_000
+RUN_WORDS = 400_000
 
 
 class Places(dict):
@@ -52,7 +53,7 @@ class RunMemo:
     length of each.
     """
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = WORDS) -> None:
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = RUN_WORDS) -> None:
         self.compute, self.limit = compute, limit
         self.forget()
 

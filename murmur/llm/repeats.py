@@ -26,8 +26,8 @@ from murmur.llm.common import map_batches, prepare_python, read_table, staged, t
 
 LENGTH = 200
 GRAM = 32
-INDEX_RUNS = 2000
 INDEX_BYTES = 2 << 20
+INDEX_RUNS = INDEX_BYTES // (LENGTH + (LENGTH - GRAM) // 2)  # as many runs as fill one index
 SEPARATOR = b"\xff" * 8  # never part of UTF-8
 
 WEIGHTS = np.random.default_rng(5).integers(0, 1 << 62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,7 +102,7 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
         key = (key << np.uint64(8)) | padded[shift : shift + len(data)]
     reach = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         fresh = np.append(True, ordered[1:] != ordered[:-1])
         place = np.cumsum(fresh)
