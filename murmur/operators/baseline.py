@@ -83,8 +83,3 @@ def anomalies(windows: DataFrame, means: dict, stddevs: dict, k: float = 3.0) ->
     else:
         flagged = F.filter(F.array(*parts), lambda x: x.isNotNull())
     return windows.select("start", F.explode(flagged).alias("a")).select("start", "a.*")
-
-
-def empty_summary(spark: SparkSession) -> DataFrame:
-    cols = ", ".join(f"CAST(NULL AS DOUBLE) AS {b}_count" for b in BANDS)
-    return spark.sql(f"SELECT CAST(NULL AS STRING) AS summary, {cols} WHERE false")

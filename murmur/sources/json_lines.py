@@ -6,7 +6,8 @@ Decoding follows the rules of the history files and of the live topic alike:
 * an absent, null or unconvertible field is null; integers become doubles;
   NaN becomes null; unknown fields are ignored; escapes are decoded;
 * timestamps are ``YYYY-MM-DD HH:MM:SS`` with an optional fraction and an
-  optional ``T`` separator, read as UTC, with a trailing offset applied.
+  optional ``T`` separator, read as UTC, with a trailing offset applied; numbers
+  and shorter forms are no timestamps.
 """
 
 from __future__ import annotations
@@ -20,9 +21,15 @@ from murmur.functions.text import WHITE_SPACE_CLASS
 from murmur.functions.timecols import MICROS_PER_DAY
 from murmur.schemas import POST
 
-JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 CORRUPT = "_corrupt_record"
-POST_WITH_CORRUPT = T.StructType(POST.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+# The time is read as text, since Spark would also take a number or a bare year for one.
+POST_WITH_CORRUPT = T.StructType(
+    [T.StructField(f.name, T.StringType() if f.name == "timestamp" else f.dataType, True) for f in POST.fields]
+    + [T.StructField(CORRUPT, T.StringType(), True)]
+)
+ZONE = r"(Z|[+-]\d\d:\d\d)$"
+STATED_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?$"
 JSON_SPACE = " \t\r\n"
 BLANK_LINE = f"^[{WHITE_SPACE_CLASS}]*$"
 # Non-numeric number tokens that Spark's JSON reader accepts as doubles.
@@ -42,9 +49,20 @@ def _object_shape(text: Column) -> Column:
 def _is_object(text: Column, corrupt: Column) -> Column:
     # A clean parse of a braced text is an object. A flagged parse is either a
     # malformed text or an object with an unconvertible field; a strict parse
-    # of the keys, run only for flagged rows, tells them apart.
-    strict = F.json_object_keys(F.regexp_replace(text, NON_NUMERIC_VALUE, ": null$1")).isNotNull()
-    return F.coalesce(_object_shape(text) & F.when(corrupt.isNull(), F.lit(True)).otherwise(strict), F.lit(False))
+    # of the keys, run only for flagged rows, tells them apart. The parser stops
+    # after the first value, so the text must also count as one array element.
+    numeric = F.regexp_replace(text, NON_NUMERIC_VALUE, ": null$1")
+    strict = F.json_object_keys(numeric).isNotNull() & ~F.btrim(text, F.lit(JSON_SPACE)).rlike(r"^\{\s*'")
+    single = F.json_array_length(F.concat(F.lit("["), numeric, F.lit("]"))) == 1
+    return F.coalesce(
+        _object_shape(text) & F.when(corrupt.isNull(), F.lit(True)).otherwise(strict) & single, F.lit(False)
+    )
+
+
+def stated_time(text: Column) -> Column:
+    """A timestamp written in the stated form; null for anything else."""
+    zoned = F.when(text.rlike(ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(STATED_TIME), zoned.try_cast("timestamp"))
 
 
 def _parse(text: Column) -> Column:
@@ -71,7 +89,7 @@ def decoded(df: DataFrame, text: Column, *keep: str, object_flag: str | None = N
     return staged.select(
         *keep,
         *flag,
-        post.getField("timestamp").alias("timestamp"),
+        stated_time(post.getField("timestamp")).alias("timestamp"),
         post.getField("text").alias("text"),
         clean_score(post.getField("sentiment")).alias("sentiment"),
     )
@@ -82,7 +100,7 @@ def decode_post(text: Column) -> Column:
     parsed = _parse(text)
     valid = F.when(_is_object(text, parsed.getField(CORRUPT)), parsed)
     return F.struct(
-        valid.getField("timestamp").alias("timestamp"),
+        stated_time(valid.getField("timestamp")).alias("timestamp"),
         valid.getField("text").alias("text"),
         clean_score(valid.getField("sentiment")).alias("sentiment"),
     )

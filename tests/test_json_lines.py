@@ -111,3 +111,14 @@ def test_empty_inputs_decode_to_nulls(spark):
     values = spark.createDataFrame([(bytearray(b""),), (bytearray(b" "),), (None,)], "v binary")
     got = [tuple(r) for r in values.select(decode_bytes(F.col("v")).alias("p")).select("p.*").collect()]
     assert got == [(None, None, None)] * 3
+
+
+def test_only_one_complete_object_and_stated_times(spark):
+    good = '{"timestamp": "2024-01-01 00:00:02", "text": "t", "sentiment": 0.5}'
+    rejected = [good + good, good + "," + good, good + " x}", good.replace('"', "'")]
+    no_time = ['{"timestamp": 5, "text": "t"}', '{"timestamp": "2024", "text": "t"}', '{"timestamp": "2024-01-01", "text": "t"}']
+    frame = spark.createDataFrame([(line,) for line in [good, *rejected, *no_time]], "line string")
+    rows = frame.select(decode_post(F.col("line")).alias("p")).select("p.*").collect()
+    assert rows[0].timestamp is not None and rows[0].text == "t"
+    assert all(tuple(row) == (None, None, None) for row in rows[1:5])
+    assert all(row.timestamp is None and row.text == "t" for row in rows[5:])
