@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.common import held_out, map_batches, read_table, sampled, texts_of
-from murmur.llm.memo import Memo, kept, sums
+from murmur.llm.memo import RUN_WORDS, Memo, kept, sums
 from murmur.llm.sentencepieces import SPACE, Codec, model_file
 
 SAMPLE_ROWS = 20_000
@@ -60,7 +60,7 @@ class Forward:
             for length, pairs in by_length.items()
             if (rows := sorted(pairs)) and length
         }
-        self.memo = Memo(self.likelihoods)
+        self.memo = Memo(self.likelihoods, RUN_WORDS)
 
     @staticmethod
     def hash_of(piece: str) -> int:
