@@ -20,9 +20,14 @@ def history_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(start(spark), root, "post_lines")
 
 
-def history_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-blank history line as a post ``timestamp, text, sentiment``."""
-    return history.posts(history_lines(spark, root))
+def history_posts(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """Every non-blank history line as a post ``timestamp, text, sentiment``.
+
+    The lines are those of the history folder ``history_path``, or of the landed
+    ``post_lines`` table without one.
+    """
+    lines = history.read_history_lines(start(spark), history_path) if history_path else history_lines(spark, root)
+    return history.posts(lines)
 
 
 def statuses(spark: SparkSession, root: str) -> DataFrame:

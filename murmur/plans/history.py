@@ -111,9 +111,9 @@ def dedupe_history_posts(spark: SparkSession, root: str) -> DataFrame:
 # -- window series ---------------------------------------------------------
 
 
-def historical_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """30-second windows of the history, newest first."""
-    return win.newest_first(win.rollup(history_posts(spark, root)))
+def historical_rollup(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """30-second windows of the history, newest first; of the folder ``history_path`` if given."""
+    return win.newest_first(win.rollup(history_posts(spark, root, history_path)))
 
 
 def newest_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -14,21 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmur.functions.arrays import exploded
 from murmur.functions.bands import BANDS, band_counts
-from murmur.functions.timecols import utc_day, utc_hour_of_day
+from murmur.functions.timecols import utc_day, utc_hour, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import anomalies, baseline_values, summarize
+from murmur.operators.enrich import enrich
 from murmur.operators.models import CountModels, fit
 from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
 from murmur.sources.json_lines import decoded, is_json_object, utf8_text
-from murmur.sources.messages import decode, decoded_posts
+from murmur.sources.messages import Topic, decode, decoded_posts, kafka_stream, publish_kafka
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
 from murmur.streaming.archive import HistoryArchive
-from murmur.streaming.enrichment import enrich_stream
-from murmur.streaming.publish import FolderPublisher, KafkaPublisher
+from murmur.streaming.enrichment import PostPublisher
 from murmur.streaming.refit import DailyModels, RefittingComparison
 from murmur.streaming.retries import RetryFilter
 from murmur.streaming.watermarks import LateDrops
@@ -42,7 +41,15 @@ ROLLUP_SCHEMA = T.StructType(
 )
 
 
-def _records(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _records(
+    spark: SparkSession,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
+    """The records of ``topic`` as a stream; without one, those of the landed ``messages`` table."""
+    if topic:
+        return kafka_stream(start(spark), topic.servers, topic.name, topic.starting_offsets, **topic.options)
     return stream_table(start(spark), root, "messages", max_files_per_trigger)
 
 
@@ -141,42 +148,62 @@ def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming window series --------------------------------------------------
 
 
-def live_rollup(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def live_rollup(spark: SparkSession, root: str, run_dir: str | None = None, topic: Topic | None = None) -> DataFrame:
     """30-second windows of the live topic, every window re-emitted on each trigger."""
-    query = live.monitor(_records(spark, root))
+    query = live.monitor(_records(spark, root, topic=topic))
     return win.newest_first(_complete(spark, "live_rollup", query, run_dir))
 
 
-def live_latest_windows(spark: SparkSession, root: str, n: int = 50, run_dir: str | None = None) -> DataFrame:
+def live_latest_windows(
+    spark: SparkSession,
+    root: str,
+    n: int = 50,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """The ``n`` newest live windows on each trigger, newest first."""
-    query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
+    query = live.live_windows(_records(spark, root, topic=topic)).select(*win.ROLLUP_COLUMNS)
     query = win.latest(query, n)
     return win.newest_first(_complete(spark, "live_latest_windows", query, run_dir))
 
 
 def live_rollup_append(
-    spark: SparkSession, root: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Live windows emitted once each, when the 10-second watermark closes them."""
     folder = _folder(spark, "live_rollup_append", run_dir)
-    query = live.live_windows(_records(spark, root, max_files_per_trigger)).select(*win.ROLLUP_COLUMNS)
+    query = live.live_windows(_records(spark, root, max_files_per_trigger, topic)).select(*win.ROLLUP_COLUMNS)
     sink = BatchFolders(f"{folder}/out")
     run_available(query, sink, f"{folder}/checkpoint", "append")
     return sink.union(spark, ROLLUP_SCHEMA)
 
 
-def live_window_upsert(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def live_window_upsert(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """A table of live windows kept current by merging each trigger's changed windows."""
     folder = _folder(spark, "live_window_upsert", run_dir)
-    query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
+    query = live.live_windows(_records(spark, root, topic=topic)).select(*win.ROLLUP_COLUMNS)
     table = UpsertTable(f"{folder}/windows", key="start")
     run_available(query, table, f"{folder}/checkpoint", "update")
-    return table.read(spark).select(*win.ROLLUP_COLUMNS)
+    return table.read(spark, ROLLUP_SCHEMA).select(*win.ROLLUP_COLUMNS)
 
 
-def live_band_totals(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def live_band_totals(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """Running totals of live posts by band over the whole stream."""
-    posts = decoded_posts(_records(spark, root)).where(F.col("timestamp").isNotNull())
+    posts = decoded_posts(_records(spark, root, topic=topic)).where(F.col("timestamp").isNotNull())
     s = F.col("sentiment")
     query = posts.agg(
         F.count(F.lit(1)).alias("posts"),
@@ -187,15 +214,40 @@ def live_band_totals(spark: SparkSession, root: str, run_dir: str | None = None)
     return _complete(spark, "live_band_totals", query, run_dir)
 
 
-def live_topic_hourly(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Per topic and hour, a streaming count and average score of live posts on that topic."""
-    m = matcher(spark, root).compiled()
-    posts = m.with_tokens(decoded_posts(_records(spark, root)).where(F.col("timestamp").isNotNull()), "text")
-    per_topic = exploded(posts, m.topics(F.col("_tokens")), "topic", "timestamp", "sentiment")
-    query = per_topic.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("avg_sentiment"), *band_counts(F.col("sentiment"))
-    ).select("topic", F.col("w.start").alias("hour"), "posts", "avg_sentiment", *[f"{b}_count" for b in BANDS])
-    return _complete(spark, "live_topic_hourly", query, run_dir)
+def live_topic_hourly(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per topic and hour, a running count and average score of live posts on that topic.
+
+    Each trigger matches its own posts, with phrase tables of any size, and writes
+    their sums per topic and hour; the report adds up the triggers.
+    """
+    folder = _folder(spark, "live_topic_hourly", run_dir)
+    phrases = matcher(spark, root)
+    out = BatchFolders(f"{folder}/out")
+    score = F.col("sentiment")
+
+    def sums(batch: DataFrame, batch_id: int) -> None:
+        posts = decode(batch).where(F.col("timestamp").isNotNull()).withColumn("id", F.struct("partition", "offset"))
+        per_topic = phrases.topic_rows(posts, "id", "text", "timestamp", "sentiment")
+        totals = [F.count(F.lit(1)).alias("posts"), F.sum(score).alias("total"), F.count(score).alias("scored")]
+        per_hour = per_topic.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour"))
+        out(per_hour.agg(*totals, *band_counts(score)), batch_id)
+
+    run_available(_records(spark, root, max_files_per_trigger, topic), sums, f"{folder}/checkpoint", "append")
+    counts = [f"{b}_count" for b in BANDS]
+    schema = "topic string, hour timestamp, posts bigint, total double, scored bigint, " + ", ".join(
+        f"{c} bigint" for c in counts
+    )
+    return out.union(spark, schema).groupBy("topic", "hour").agg(
+        F.sum("posts").alias("posts"),
+        F.try_divide(F.sum("total"), F.sum("scored")).alias("avg_sentiment"),
+        *[F.sum(c).alias(c) for c in counts],
+    )
 
 
 # -- live against history -----------------------------------------------------
@@ -210,7 +262,11 @@ def _baseline(spark: SparkSession, root: str) -> dict:
 
 
 def live_prediction(
-    spark: SparkSession, root: str, run_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    model_path: str | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Each live window's band counts beside the counts predicted by the history models.
 
@@ -218,19 +274,28 @@ def live_prediction(
     models are fitted on the history first.
     """
     models = CountModels.load(model_path) if model_path else fit(_history_windows(spark, root))
-    query = live.monitor(_records(spark, root), models=models)
+    query = live.monitor(_records(spark, root, topic=topic), models=models)
     return win.newest_first(_complete(spark, "live_prediction", query, run_dir))
 
 
-def live_vs_baseline(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def live_vs_baseline(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """Each live window's band counts against the historical mean counts."""
     means = _baseline(spark, root)["mean"]
-    query = live.monitor(_records(spark, root), means=means)
+    query = live.monitor(_records(spark, root, topic=topic), means=means)
     return win.newest_first(_complete(spark, "live_vs_baseline", query, run_dir))
 
 
 def live_comparison(
-    spark: SparkSession, root: str, run_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    model_path: str | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """The entry job: roll up and model history, then compare every live window with it.
 
@@ -243,18 +308,29 @@ def live_comparison(
         means = baseline_values(summarize(history))["mean"]
     finally:
         history.unpersist()
-    query = live.monitor(_records(spark, root), models=models, means=means)
+    query = live.monitor(_records(spark, root, topic=topic), models=models, means=means)
     return win.newest_first(_complete(spark, "live_comparison", query, run_dir))
 
 
-def live_anomaly_windows(spark: SparkSession, root: str, k: float = 3.0, run_dir: str | None = None) -> DataFrame:
+def live_anomaly_windows(
+    spark: SparkSession,
+    root: str,
+    k: float = 3.0,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """Live (window, band) pairs whose count departs from the mean by more than k stddevs."""
     stats = _baseline(spark, root)
-    query = anomalies(live.live_windows(_records(spark, root)), stats["mean"], stats["stddev"], k)
+    query = anomalies(live.live_windows(_records(spark, root, topic=topic)), stats["mean"], stats["stddev"], k)
     return _complete(spark, "live_anomaly_windows", query, run_dir)
 
 
-def live_vs_hour_of_day_baseline(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def live_vs_hour_of_day_baseline(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """Each live hour's band counts against the historical mean for that hour of day."""
     hours = _history_windows(spark, root, "1 hour")
     profile = hours.groupBy(utc_hour_of_day(F.col("start")).alias("h")).agg(
@@ -262,7 +338,7 @@ def live_vs_hour_of_day_baseline(spark: SparkSession, root: str, run_dir: str |
     )
     # At most 24 rows, one per hour of day.
     rows = {r["h"]: r for r in profile.collect()}
-    live_hours = live.live_windows(_records(spark, root), "1 hour")
+    live_hours = live.live_windows(_records(spark, root, topic=topic), "1 hour")
     hod = utc_hour_of_day(F.col("start"))
     out = live_hours.select("start", *[f"{b}_count" for b in BANDS])
     for b in BANDS:
@@ -283,28 +359,48 @@ def live_vs_hour_of_day_baseline(spark: SparkSession, root: str, run_dir: str |
 # -- topic maintenance --------------------------------------------------------
 
 
-def dedupe_messages(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def dedupe_messages(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """The live topic without producer retries, decoded; runs on the stream."""
     folder = _folder(spark, "dedupe_messages", run_dir)
 
     sink = RetryFilter(f"{folder}/out", f"{folder}/state", prepare=decode)
-    run_available(_records(spark, root), sink, f"{folder}/checkpoint", "append")
+    run_available(_records(spark, root, topic=topic), sink, f"{folder}/checkpoint", "append")
     return sink.out.union(spark)
 
 
-def archive_messages_to_history(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Append every decodable live post to a history folder, exactly once per record."""
+def archive_messages_to_history(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    history_path: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
+    """Append every decodable live post to a history folder, exactly once per record.
+
+    ``history_path`` may hold posts of other writers and of earlier runs; by
+    default it is a folder of this run.
+    """
     folder = _folder(spark, "archive_messages_to_history", run_dir)
-    posts = decode(_records(spark, root)).where(F.col("timestamp").isNotNull()).select(
+    posts = decode(_records(spark, root, topic=topic)).where(F.col("timestamp").isNotNull()).select(
         "partition", "offset", "timestamp", "text", "sentiment"
     )
-    sink = HistoryArchive(f"{folder}/history/posts", f"{folder}/manifest")
+    sink = HistoryArchive(history_path or f"{folder}/history/posts", f"{folder}/manifest")
     run_available(posts, sink, f"{folder}/checkpoint", "append")
-    return sink.manifest.union(spark)
+    schema = "partition int, offset bigint, timestamp timestamp, text string, sentiment double"
+    return sink.manifest.union(spark, schema)
 
 
 def live_late_drops(
-    spark: SparkSession, root: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Live records dropped because their window had closed under the 10-second watermark.
 
@@ -314,7 +410,7 @@ def live_late_drops(
     """
     folder = _folder(spark, "live_late_drops", run_dir)
     sink = LateDrops(f"{folder}/out", f"{folder}/state")
-    run_available(decode(_records(spark, root, max_files_per_trigger)), sink, f"{folder}/checkpoint", "append")
+    run_available(decode(_records(spark, root, max_files_per_trigger, topic)), sink, f"{folder}/checkpoint", "append")
     return sink.out.union(spark)
 
 
@@ -324,33 +420,29 @@ def enrich_status_stream(
     run_dir: str | None = None,
     servers: str | None = None,
     topic: str = "posts",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Enrich statuses arriving as a stream and publish each post as a keyless JSON message.
 
-    With ``servers``, each post is published to Kafka ``topic``, and the posts
-    are also landed in a topic folder (one folder per trigger, with the status
-    id beside each message). Returns the landed messages decoded.
+    Posts land in a topic folder with their status ids, each exactly once however
+    late it comes. With ``servers``, they are also sent to Kafka ``topic``. Returns
+    the landed messages decoded.
     """
     folder = _folder(spark, "enrich_status_stream", run_dir)
-    posts = enrich_stream(
-        stream_table(start(spark), root, "statuses"), matcher(spark, root).compiled(), scorer(spark, root)
-    )
-    landing = FolderPublisher(f"{folder}/topic")
-    sink = landing
-    if servers:
-        kafka = KafkaPublisher(servers, topic)
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            landing(batch, batch_id)
-            kafka(batch, batch_id)
-
-    run_available(posts, sink, f"{folder}/checkpoint", "append")
-    landed = landing.folders.union(spark)
-    return decoded(landed.select("id", utf8_text(F.col("value")).alias("_text")), F.col("_text"), "id")
+    raw = stream_table(start(spark), root, "statuses", max_files_per_trigger)
+    phrases, scores = matcher(spark, root), scorer(spark, root)
+    send = (lambda posts: publish_kafka(posts, servers, topic)) if servers else None
+    sink = PostPublisher(lambda batch: enrich(batch, phrases, scores), f"{folder}/topic", send)
+    run_available(raw, sink, f"{folder}/checkpoint", "append")
+    return decoded(sink.landed(spark).select("id", utf8_text(F.col("value")).alias("_text")), F.col("_text"), "id")
 
 
 def refit_models_on_schedule(
-    spark: SparkSession, root: str, trailing_days: int = 7, run_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    trailing_days: int = 7,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Live comparison whose models and baseline are refitted for every day.
 
@@ -362,7 +454,7 @@ def refit_models_on_schedule(
     history = history_posts(spark, root).unionByName(decoded_posts(messages(spark, root)))
     windows = win.rollup(history).persist(StorageLevel.MEMORY_AND_DISK)
     registry = DailyModels(windows, f"{folder}/models", trailing_days)
-    query = live.live_windows(_records(spark, root)).select(*win.ROLLUP_COLUMNS)
+    query = live.live_windows(_records(spark, root, topic=topic)).select(*win.ROLLUP_COLUMNS)
     sink = RefittingComparison(registry, f"{folder}/out")
     try:
         run_available(query, sink, f"{folder}/checkpoint", "complete")

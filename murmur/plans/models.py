@@ -14,8 +14,10 @@ from murmur.session import run_folder
 HOLDOUT_SPLIT = "2025-03-17 00:00:00"
 
 
-def history_windows(spark: SparkSession, root: str, duration: str = win.WINDOW) -> DataFrame:
-    return win.rollup(history_posts(spark, root), duration)
+def history_windows(
+    spark: SparkSession, root: str, duration: str = win.WINDOW, history_path: str | None = None
+) -> DataFrame:
+    return win.rollup(history_posts(spark, root, history_path), duration)
 
 
 def fit_and_save(windows: DataFrame, path: str, **params) -> M.CountModels:
@@ -24,10 +26,12 @@ def fit_and_save(windows: DataFrame, path: str, **params) -> M.CountModels:
     return models
 
 
-def train_count_models(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def train_count_models(
+    spark: SparkSession, root: str, model_path: str | None = None, history_path: str | None = None
+) -> DataFrame:
     """Fit the three count regressions on the 30-second history windows and save them."""
     path = model_path or f"{run_folder(spark, 'train_count_models')}/models"
-    models = fit_and_save(history_windows(spark, root), path)
+    models = fit_and_save(history_windows(spark, root, history_path=history_path), path)
     return models.to_frame(spark)
 
 

@@ -6,6 +6,8 @@ files decode the same way (see ``murmur.sources.json_lines``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def posts(lines: DataFrame) -> DataFrame:
     """The posts of a line table: ``timestamp, text, sentiment``."""
-    return parse_lines(lines).select("timestamp", "text", "sentiment")
+    return decoded(lines.where(~is_blank(F.col("line"))), F.col("line"))
 
 
 def reason(is_object: Column, timestamp: Column, sentiment: Column) -> Column:
@@ -66,14 +68,34 @@ def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
 
 
-def write_history(posts_df: DataFrame, path: str, mode: str = "append") -> None:
-    """Append posts as JSON lines, partitioned by UTC event date (``dt=YYYY-MM-DD``).
+def append_lines(lines: DataFrame, path: str, write: str | None = None) -> None:
+    """Append JSON lines (columns ``timestamp`` and ``line``) to the history folder ``path``.
+
+    Every writer uses the same layout, ``dt=<UTC day>/write=<name>``, so batch
+    jobs and streams can share a folder. A write replaces only what was written
+    under its own ``write`` name: a replayed stream trigger passes the name it had
+    before, and any other write gets a new one. Rows are gathered by day first, so
+    a day gets few files however many tasks there are, and a large day is split.
+    """
+    days = lines.select(
+        F.coalesce(utc_day(F.col("timestamp")).cast("string"), F.lit("undated")).alias("dt"),
+        F.lit(write or uuid.uuid4().hex).alias("write"),
+        F.col("line").alias("value"),
+    )
+    (
+        days.hint("rebalance", "dt")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt", "write")
+        .text(path)
+    )
+
+
+def write_history(posts_df: DataFrame, path: str, write: str | None = None) -> None:
+    """Append the dated posts to the history folder ``path`` (see ``append_lines``).
 
     Each line is one object with ``timestamp`` (UTC, ``YYYY-MM-DD HH:MM:SS``
     plus a fraction only when there is one), ``text`` and ``sentiment``.
     """
-    out = posts_df.where(F.col("timestamp").isNotNull()).select(
-        utc_day(F.col("timestamp")).cast("string").alias("dt"),
-        encode_post(F.col("timestamp"), F.col("text"), F.col("sentiment")).alias("value"),
-    )
-    out.write.mode(mode).partitionBy("dt").text(path)
+    line = encode_post(F.col("timestamp"), F.col("text"), F.col("sentiment"))
+    append_lines(posts_df.where(F.col("timestamp").isNotNull()).select("timestamp", line.alias("line")), path, write)

@@ -7,12 +7,24 @@ Kafka's record columns, batch or streaming, so a landed copy of the topic
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.sources.json_lines import decoded, encode_post, utf8_text
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A topic to subscribe to: broker addresses, its name, where to start and further reader options."""
+
+    servers: str
+    name: str
+    starting_offsets: str = "latest"
+    options: dict[str, str] = field(default_factory=dict)
+
+
 def kafka_stream(
     spark: SparkSession,
     servers: str,
@@ -55,8 +67,14 @@ def to_messages(posts_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def publish_kafka(messages_df: DataFrame, servers: str, topic: str) -> None:
-    """Write keyless messages to a topic in one batch."""
+def publish_kafka(posts_df: DataFrame, servers: str, topic: str) -> None:
+    """Write scored posts to a topic in one batch, as keyless messages.
+
+    The write is at-least-once, so each message carries its status id in the
+    header ``id``, by which consumers can drop a message sent again.
+    """
+    header = F.struct(F.lit("id").alias("key"), F.col("id").cast("string").cast("binary").alias("value"))
+    messages_df = to_messages(posts_df.withColumn("headers", F.array(header)), keep=("headers",))
     (
         messages_df.write.format("kafka")
         .option("kafka.bootstrap.servers", servers)

@@ -2,23 +2,26 @@
 
 A record is a retry when its value is non-null and an earlier record (in
 arrival order: record timestamp, then partition, then offset), retry or not,
-carried identical bytes and arrived at most ``horizon`` before it.
+carried identical bytes and arrived at most ``horizon`` before it. Records of
+earlier triggers are earlier whatever their arrival time, since what was
+emitted is never taken back: a copy among them that arrived at most
+``horizon`` before or after a record makes it a retry.
 
 Cut arrival time into buckets as wide as the horizon. Two records in the same
 bucket are less than a horizon apart, so every record but the first of its
-(value, bucket) group is a retry. The first is a retry only when the latest
-earlier copy -- the last arrival of the previous bucket, or of an earlier
-trigger -- is within the horizon; copies two buckets back are always too old.
-The rule therefore needs only ``min`` and ``max`` per (value, bucket), which
-Spark combines map-side, so a payload repeated in a third of all records costs
-no more than any other; the surviving first copies are joined back to their
-records by (partition, offset).
+(value, bucket) group is a retry. The first is a retry when an earlier trigger
+had a copy in the same bucket, or when the nearest copy of a neighbouring
+bucket is within the horizon; copies two buckets away never are. The rule
+needs only the first and last arrival per (value, bucket), which Spark combines
+map-side, so a payload repeated in a third of all records costs no more than
+any other; the surviving first copies are joined back to their records by
+(partition, offset).
 
 ``RetryFilter`` is a ``foreachBatch`` sink. The state it carries between
-triggers is the last arrival per value, kept only while a later record could
-still fall within its horizon (the newest arrival seen, minus the horizon and
-the tolerated disorder). Outputs and state are written per batch id, so a
-replayed trigger recomputes exactly the same files.
+triggers is the first and last arrival per (value, bucket), kept only while a
+later record could still fall within the horizon (the newest arrival seen,
+minus the horizon and the tolerated disorder). Outputs and state are written
+per batch id, so a replayed trigger recomputes exactly the same files.
 """
 
 from __future__ import annotations
@@ -26,41 +29,52 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.streaming.sinks import BatchFolders, list_batches
+from murmur.streaming.sinks import BatchFolders
 
 HORIZON_SECONDS = 600
 DISORDER_SECONDS = 600
 
 
+STATE = "value binary, bucket bigint, first_arrival timestamp, last_arrival timestamp"
+
+
+def _bucket(horizon_seconds: int) -> Column:
+    return F.floor(F.unix_micros("timestamp") / (horizon_seconds * 1_000_000)).alias("bucket")
+
+
+def arrivals(records: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
+    """First and last arrival per (value, bucket) of the valued records."""
+    return records.where(F.col("value").isNotNull()).groupBy("value", _bucket(horizon_seconds)).agg(
+        F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival")
+    )
+
+
 def first_copies(records: DataFrame, state: DataFrame | None, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
     """``(partition, offset)`` of the valued records that are not retries.
 
-    ``state`` rows ``(value, last_arrival)`` stand for copies seen before.
+    ``state`` holds the ``arrivals`` of earlier triggers.
     """
-    width = horizon_seconds * 1_000_000
-    valued = records.where(F.col("value").isNotNull()).select(
-        "value",
-        F.floor(F.unix_micros("timestamp") / width).alias("bucket"),
-        F.struct("timestamp", "partition", "offset").alias("rec"),
-    )
-    groups = valued.groupBy("value", "bucket").agg(
-        F.min("rec").alias("first"), F.max(F.col("rec.timestamp")).alias("last")
+    groups = records.where(F.col("value").isNotNull()).groupBy("value", _bucket(horizon_seconds)).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"), F.max("timestamp").alias("last")
     )
-    previous = groups.select("value", (F.col("bucket") + 1).alias("bucket"), F.col("last").alias("prev_last"))
-    firsts = groups.join(previous, ["value", "bucket"], "left")
+    # The copies that could make a group's first record a retry, filed under that group's bucket.
+    near = groups.select("value", (F.col("bucket") + 1).alias("bucket"), F.col("last").alias("copy"))
     if state is not None:
-        firsts = firsts.join(state.withColumnRenamed("last_arrival", "seen_last"), "value", "left")
-    else:
-        firsts = firsts.withColumn("seen_last", F.lit(None).cast("timestamp"))
-    arrival = F.col("first.timestamp")
-    earlier_seen = F.when(F.col("seen_last") <= arrival, F.col("seen_last"))
-    before = F.greatest(F.col("prev_last"), earlier_seen)
-    gap = F.unix_micros(arrival) - F.unix_micros(before)
-    fresh = before.isNull() | (gap > width)
-    return firsts.where(fresh).select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"))
+        for step, arrival in ((0, "first_arrival"), (1, "last_arrival"), (-1, "first_arrival")):
+            near = near.unionByName(
+                state.select("value", (F.col("bucket") + step).alias("bucket"), F.col(arrival).alias("copy"))
+            )
+    near = near.groupBy("value", "bucket").agg(F.collect_set("copy").alias("copies"))
+    arrived = F.unix_micros("first.timestamp")
+    retry = F.exists("copies", lambda c: F.abs(arrived - F.unix_micros(c)) <= horizon_seconds * 1_000_000)
+    return (
+        groups.join(near, ["value", "bucket"], "left")
+        .where(~F.coalesce(retry, F.lit(False)))
+        .select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"))
+    )
 
 
 class RetryFilter:
@@ -81,11 +95,9 @@ class RetryFilter:
         self.disorder_seconds = disorder_seconds
 
     def _previous_state(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        spark = batch.sparkSession
-        earlier = [b for b in list_batches(spark, self.state.path) if b < batch_id]
-        if not earlier:
+        if batch_id == 0:
             return None
-        return spark.read.parquet(f"{self.state.path}/batch_id={earlier[-1]}")
+        return batch.sparkSession.read.schema(STATE).parquet(f"{self.state.path}/batch_id={batch_id - 1}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The trigger's records are read three times; a lost block is recomputed
@@ -103,17 +115,13 @@ class RetryFilter:
             records.where(F.col("value").isNull())
         )
         self.out(self.prepare(kept), batch_id)
-        latest = records.agg(F.max("timestamp")).first()[0]
-        if latest is None:
-            new_state = previous if previous is not None else records.sparkSession.createDataFrame(
-                [], "value binary, last_arrival timestamp"
-            )
-        else:
-            seen = records.where(F.col("value").isNotNull()).groupBy("value").agg(
-                F.max("timestamp").alias("last_arrival")
+        seen = arrivals(records, self.horizon_seconds)
+        if previous is not None:
+            seen = seen.unionByName(previous).groupBy("value", "bucket").agg(
+                F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")
             )
-            if previous is not None:
-                seen = seen.unionByName(previous).groupBy("value").agg(F.max("last_arrival").alias("last_arrival"))
-            horizon = self.horizon_seconds + self.disorder_seconds
-            new_state = seen.where(F.col("last_arrival") >= F.lit(latest) - F.expr(f"INTERVAL {horizon} SECONDS"))
-        self.state(new_state, batch_id)
+        latest = seen.agg(F.max("last_arrival")).first()[0]
+        if latest is not None:
+            reach = self.horizon_seconds + self.disorder_seconds
+            seen = seen.where(F.col("last_arrival") >= F.lit(latest) - F.expr(f"INTERVAL {reach} SECONDS"))
+        self.state(seen, batch_id)

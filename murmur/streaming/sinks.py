@@ -107,5 +107,8 @@ class UpsertTable:
         finally:
             changed.unpersist()
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """The table's rows; with ``schema``, no rows if no trigger has written any yet."""
+        if schema is not None and not self._exists(spark):
+            return spark.createDataFrame([], schema)
         return spark.read.parquet(self.path).drop("day")

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from murmur.operators import windows as win
-from murmur.schemas import MESSAGE
+from murmur.schemas import LEXICON, MESSAGE, STATUS, TRACKED_PHRASES
 from murmur.streaming import live
 from murmur.streaming.retries import RetryFilter
 from murmur.streaming.runner import run_available
@@ -26,12 +26,12 @@ def message(offset, event_seconds, score=0.5, partition=0, arrival=None):
     return ("posts", partition, offset, arrival or at(event_seconds), 0, None, bytearray(value))
 
 
-def land(spark, folder, files):
+def land(spark, folder, files, schema=MESSAGE):
     """Write one Parquet file per group of records, oldest first, with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
     for i, records in enumerate(files):
         part = f"{folder}/part-{i:03d}"
-        spark.createDataFrame(records, MESSAGE).coalesce(1).write.parquet(part)
+        spark.createDataFrame(records, schema).coalesce(1).write.parquet(part)
         for name in os.listdir(part):
             if name.endswith(".parquet"):
                 os.rename(f"{part}/{name}", f"{folder}/file-{i:03d}.parquet")
@@ -121,22 +121,27 @@ def test_upsert_replay_is_idempotent(spark, scratch_dir):
     assert _counts(table.read(spark).collect()) == {at(0): 1, at(30): 5, at(86400): 1}
 
 
-def brute_force_retries(records, horizon=600):
-    ordered = sorted(records, key=lambda r: (r[3], r[1], r[2]))
-    kept, last = [], {}
-    for r in ordered:
-        value, arrival = r[6], r[3]
-        if value is None:
-            kept.append((r[1], r[2]))
-            continue
-        key = bytes(value)
-        previous = last.get(key)
-        if previous is None or (arrival - previous).total_seconds() > horizon:
-            kept.append((r[1], r[2]))
-        last[key] = arrival
+def brute_force_retries(triggers, horizon=600):
+    """Records that are not retries, comparing each with every earlier one."""
+    kept, before = [], {}
+    for records in triggers:
+        here = {}
+        for r in sorted(records, key=lambda r: (r[3], r[1], r[2])):
+            value, arrival = r[6], r[3]
+            key = None if value is None else bytes(value)
+            copies = here.get(key, []) + before.get(key, [])
+            if key is None or all(abs((arrival - c).total_seconds()) > horizon for c in copies):
+                kept.append((r[1], r[2]))
+            here.setdefault(key, []).append(arrival)
+        for key, times in here.items():
+            before.setdefault(key, []).extend(times)
     return sorted(kept)
 
 
+def kept_records(sink, spark):
+    return sorted((r["partition"], r["offset"]) for r in sink.out.union(spark).collect())
+
+
 def test_retry_filter_matches_brute_force(spark, scratch_dir):
     rng = random.Random(3)
     records = []
@@ -151,15 +156,35 @@ def test_retry_filter_matches_brute_force(spark, scratch_dir):
     by_hour = {}
     for r in records:
         by_hour.setdefault(r[3].hour, []).append(r)
-    land(spark, f"{scratch_dir}/in", [by_hour[h] for h in sorted(by_hour)])
+    triggers = [by_hour[h] for h in sorted(by_hour)]
+    land(spark, f"{scratch_dir}/in", triggers)
     sink = RetryFilter(f"{scratch_dir}/out", f"{scratch_dir}/state")
     run_available(stream(spark, f"{scratch_dir}/in"), sink, f"{scratch_dir}/ck", "append")
-    got = sorted((r["partition"], r["offset"]) for r in sink.out.union(spark).collect())
-    assert got == brute_force_retries(records)
+    got = kept_records(sink, spark)
+    assert got == brute_force_retries(triggers)
     # Replaying the first trigger rewrites its own output and leaves the result unchanged.
     sink(spark.read.parquet(f"{scratch_dir}/in/file-000.parquet"), 0)
-    again = sorted((r["partition"], r["offset"]) for r in sink.out.union(spark).collect())
-    assert again == got
+    assert kept_records(sink, spark) == got
+
+
+def test_retries_out_of_order_across_triggers(spark, scratch_dir):
+    def copy(offset, minute, value=b"v"):
+        return ("posts", 0, offset, at(60 * minute), 0, None, bytearray(value))
+
+    rng = random.Random(5)
+    scattered = [copy(100 + i, rng.randint(0, 40), b"w%d" % rng.randint(0, 12)) for i in range(90)]
+    triggers = [
+        [copy(0, 0), copy(1, 8), *scattered[:30]],
+        [copy(2, 4), copy(3, 19), *scattered[30:60]],
+        [copy(4, 30), *scattered[60:]],
+    ]
+    # Disorder here spans the whole test, so no state may expire.
+    sink = RetryFilter(f"{scratch_dir}/out", f"{scratch_dir}/state", disorder_seconds=3600)
+    for batch_id, records in enumerate(triggers):
+        sink(spark.createDataFrame(records, MESSAGE), batch_id)
+    got = kept_records(sink, spark)
+    assert got == brute_force_retries(triggers)
+    assert [o for _, o in got if o < 100] == [0, 3, 4]
 
 
 def test_live_job_resumes_in_its_run_folder(spark, scratch_dir, sf001):
@@ -191,3 +216,65 @@ def test_late_drop_job_over_several_files(spark, scratch_dir):
     assert [r["offset"] for r in dropped] == [6]
     closed = live_jobs.live_rollup_append(spark, root, max_files_per_trigger=1).collect()
     assert _counts(closed) == {at(0): 3, at(30): 1, at(60): 2}
+
+
+def test_upsert_of_a_topic_without_dated_posts_is_empty(spark, scratch_dir):
+    from murmur.plans import live as live_jobs
+
+    undated = ("posts", 0, 0, at(0), 0, None, bytearray(b"not a post"))
+    land(spark, f"{scratch_dir}/messages.parquet", [[undated]])
+    assert live_jobs.live_window_upsert(spark, scratch_dir).collect() == []
+
+
+def test_jobs_subscribe_to_the_given_topic(monkeypatch, spark):
+    from murmur.plans import live as live_jobs
+    from murmur.sources.messages import Topic
+
+    asked = []
+    monkeypatch.setattr(live_jobs, "kafka_stream", lambda _, *args, **options: asked.append((args, options)))
+    live_jobs._records(spark, "unused", topic=Topic("broker:9092", "posts", "earliest", {"maxOffsetsPerTrigger": "9"}))
+    assert asked == [(("broker:9092", "posts", "earliest"), {"maxOffsetsPerTrigger": "9"})]
+
+
+def test_history_folder_shared_by_batch_and_streams(spark, scratch_dir):
+    from murmur.plans import history
+    from murmur.plans import live as live_jobs
+    from murmur.sources.history import write_history
+
+    root, folder = f"{scratch_dir}/tables", f"{scratch_dir}/history"
+    land(spark, f"{root}/messages.parquet", LATE_FILES)
+    enriched = spark.createDataFrame([(at(5), "t", 0.5)], "timestamp timestamp, text string, sentiment double")
+    write_history(enriched, folder)
+    write_history(enriched, folder)
+    live_jobs.archive_messages_to_history(spark, root, f"{scratch_dir}/first", folder)
+    live_jobs.archive_messages_to_history(spark, root, f"{scratch_dir}/second", folder)
+    live_jobs.archive_messages_to_history(spark, root, f"{scratch_dir}/second", folder)
+    rolled = _counts(history.historical_rollup(spark, root, folder).collect())
+    assert rolled == {at(0): 10, at(30): 2, at(60): 4, at(90): 2}
+
+
+def status(id, day, text):
+    values = {"id": id, "created_at": at(86400 * day), "text": text, "lang": "en", "retweeted": False}
+    return tuple(values.get(name) for name in STATUS.names)
+
+
+def test_status_stream_keeps_late_statuses_and_drops_copies(spark, scratch_dir, sf001):
+    """Statuses days late, redelivered copies, a restart, and lookup tables too large to embed."""
+    from murmur.plans import live as live_jobs
+    from murmur.plans import statuses
+
+    root = f"{scratch_dir}/tables"
+    phrases = [(1, "rain", "weather")] + [(i, f"filler{i}", "other") for i in range(2, 2_100)]
+    land(spark, f"{root}/tracked_phrases.parquet", [phrases], TRACKED_PHRASES)
+    lexicon = [("good", 1.9)] + [(f"filler{i}", 1.0) for i in range(50_001)]
+    land(spark, f"{root}/lexicon.parquet", [lexicon], LEXICON)
+    os.symlink(f"{sf001}/modifiers.parquet", f"{root}/modifiers.parquet")
+    first, late = status(1, 9, "good rain"), status(2, 2, "rain again")
+    land(spark, f"{root}/statuses.parquet", [[first], [late, first], [status(3, 0, "rain"), status(4, 9, "sun")]], STATUS)
+    live_jobs.enrich_status_stream(spark, root, f"{scratch_dir}/run", max_files_per_trigger=1)
+    land(spark, f"{scratch_dir}/more", [[late, status(5, 1, "good good rain")]], STATUS)
+    os.rename(f"{scratch_dir}/more/file-000.parquet", f"{root}/statuses.parquet/later.parquet")
+    got = live_jobs.enrich_status_stream(spark, root, f"{scratch_dir}/run", max_files_per_trigger=1)
+    rows = sorted(map(tuple, got.collect()))
+    assert [r[0] for r in rows] == [1, 2, 3, 5]
+    assert rows == sorted(map(tuple, statuses.enriched_posts(spark, root).collect()))
