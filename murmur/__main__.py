@@ -13,9 +13,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from murmur.plans import history, live, models, statuses
+from murmur.plans import collect, history, live, models, statuses
 
-MODULES = (history, statuses, models, live)
+MODULES = (history, statuses, models, live, collect)
 
 
 def find_job(name: str):

@@ -59,7 +59,7 @@ HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
 
 def hashtags(text: Column) -> Column:
     """Distinct lower-cased hashtags of a text (the word after each '#')."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(HASHTAG_PATTERN), 1))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(HASHTAG_PATTERN), 1), F.lower))
 
 
 def white_space_tokens(text: Column) -> Column:

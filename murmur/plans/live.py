@@ -10,11 +10,13 @@ processing-time trigger.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from murmur.functions.arrays import exploded
 from murmur.functions.bands import BANDS, band_counts
+from murmur.functions.text import hashtags
 from murmur.functions.timecols import utc_day, utc_hour, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import anomalies, baseline_values, summarize
@@ -32,7 +34,7 @@ from murmur.streaming.refit import DailyModels, RefittingComparison
 from murmur.streaming.retries import RetryFilter
 from murmur.streaming.watermarks import LateDrops
 from murmur.streaming.runner import run_available
-from murmur.streaming.sinks import BatchFolders, UpsertTable
+from murmur.streaming.sinks import BatchFolders, UpsertTable, is_complete
 
 ROLLUP_SCHEMA = T.StructType(
     [T.StructField("start", T.TimestampType())]
@@ -356,6 +358,52 @@ def live_vs_hour_of_day_baseline(
     return _complete(spark, "live_vs_hour_of_day_baseline", query, run_dir)
 
 
+def live_hashtag_surge(
+    spark: SparkSession,
+    root: str,
+    factor: int = 3,
+    run_dir: str | None = None,
+    topic: Topic | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per live hour, the hashtags posted more than ``factor`` times as often as in a mean hour of the history.
+
+    The history's counts are written before the stream starts and stay fixed in
+    its run folder. Every trigger reports all surges so far, those of hours still
+    filling too.
+    """
+    folder = _folder(spark, "live_hashtag_surge", run_dir)
+    past = f"{folder}/history"
+    if not is_complete(spark, past):
+        # Each post also counts once under the empty tag, which tells the hours that have posts.
+        per_hour = _tagged(history_posts(spark, root), F.concat(F.array(F.lit("")), _tags())).groupBy("hour", "hashtag")
+        per_hour.agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(past)
+    history = spark.read.schema("hour timestamp, hashtag string, n bigint").parquet(past)
+    hours = max(1, history.where(F.col("hashtag") == "").count())
+    usual = history.where(F.col("hashtag") != "").groupBy("hashtag").agg(F.sum("n").alias("past_posts"))
+    out = BatchFolders(f"{folder}/out")
+
+    def surges(counts: DataFrame, batch_id: int) -> None:
+        before = F.coalesce(F.col("past_posts"), F.lit(0))
+        found = counts.join(usual, "hashtag", "left").where(F.col("posts") * hours > factor * before)
+        out(found.select("hour", "hashtag", "posts", (before / hours).alias("mean_hourly")), batch_id)
+
+    posts = decoded_posts(_records(spark, root, max_files_per_trigger, topic))
+    counts = _tagged(posts, _tags()).groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+    run_available(counts, surges, f"{folder}/checkpoint", "complete")
+    return out.latest(spark, "hour timestamp, hashtag string, posts bigint, mean_hourly double")
+
+
+def _tags() -> Column:
+    return F.coalesce(hashtags(F.col("text")), F.array().cast("array<string>"))
+
+
+def _tagged(posts: DataFrame, tags: Column) -> DataFrame:
+    """``hour, hashtag`` of the dated posts, one row per post and tag."""
+    dated = posts.where(F.col("timestamp").isNotNull())
+    return exploded(dated, tags, "hashtag", utc_hour(F.col("timestamp")).alias("hour"))
+
+
 # -- topic maintenance --------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from murmur.functions.bands import BANDS
 from murmur.operators import models as M
 from murmur.operators import windows as win
 from murmur.plans.common import history_posts
-from murmur.session import run_folder
+from murmur.session import checkpoint_root, run_folder
 
 HOLDOUT_SPLIT = "2025-03-17 00:00:00"
 
@@ -20,6 +20,12 @@ def history_windows(
     return win.rollup(history_posts(spark, root, history_path), duration)
 
 
+def fixed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The history windows, written once, so that fitting and applying models scans the history once."""
+    checkpoint_root(spark)
+    return history_windows(spark, root).checkpoint()
+
+
 def fit_and_save(windows: DataFrame, path: str, **params) -> M.CountModels:
     models = M.fit(windows, **params)
     models.save(path)
@@ -44,7 +50,7 @@ def fit_hourly_count_models(spark: SparkSession, root: str, model_path: str | No
 
 def predict_history_counts(spark: SparkSession, root: str) -> DataFrame:
     """The fitted models applied to every history window, beside its observed counts."""
-    windows = history_windows(spark, root)
+    windows = fixed_windows(spark, root)
     models = M.fit(windows)
     return models.predict(windows).select(
         "start", *[f"{b}_count" for b in BANDS], *[f"{b}_pred" for b in BANDS]
@@ -53,13 +59,13 @@ def predict_history_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def count_model_fit_metrics(spark: SparkSession, root: str) -> DataFrame:
     """In-sample error and explained variance of each band's model."""
-    windows = history_windows(spark, root)
+    windows = fixed_windows(spark, root)
     return M.fit_metrics(windows, M.fit(windows))
 
 
 def count_model_holdout(spark: SparkSession, root: str, split: str = HOLDOUT_SPLIT) -> DataFrame:
     """Fit on windows before ``split``, evaluate on the rest against a training-mean baseline."""
-    rolled = history_windows(spark, root)
+    rolled = fixed_windows(spark, root)
     usable = rolled.where(
         F.col("min_sentiment").isNotNull() & F.col("avg_sentiment").isNotNull() & F.col("max_sentiment").isNotNull()
     ).withColumn("train", F.col("start") < F.to_timestamp(F.lit(split)))

@@ -15,7 +15,7 @@ from murmur.functions.timecols import utc_day, utc_hour
 from murmur.operators import enrich as E
 from murmur.operators import windows as win
 from murmur.plans.common import matcher, scorer, statuses
-from murmur.session import run_folder
+from murmur.session import checkpoint_root, run_folder
 from murmur.sources.history import write_history
 from murmur.sources.tables import read_table
 
@@ -71,6 +71,7 @@ def enrich_statuses(spark: SparkSession, root: str, history_path: str | None = N
     event date to ``history_path`` (by default a new folder under the run
     folder) and returned.
     """
+    checkpoint_root(spark)
     posts = enriched_posts(spark, root).checkpoint(eager=True)
     target = history_path or f"{run_folder(spark, 'enrich_statuses')}/history/posts"
     write_history(posts.select("timestamp", "text", "sentiment"), target)
@@ -155,12 +156,15 @@ def top_authors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     top = s.groupBy("user_id").agg(F.count(F.lit(1)).alias("statuses")).orderBy(
         F.col("statuses").desc(), F.col("user_id").asc()
     ).limit(n)
+    # At most n rows, so the statuses of other authors are dropped before any text work.
+    checkpoint_root(spark)
+    top = top.checkpoint()
+    theirs = statuses(spark, root).join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
     kept = (
-        enriched_posts(spark, root, keep=("user_id",))
+        E.enrich(theirs, matcher(spark, root), scorer(spark, root), keep=("user_id",))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("kept"), F.avg("sentiment").alias("avg_sentiment"))
     )
-    # ``top`` has at most n rows by construction.
     joined = top.join(kept, "user_id", "left")
     order = Window.orderBy(F.col("statuses").desc(), F.col("user_id").asc())
     return joined.select(
@@ -215,6 +219,78 @@ def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def promotion_bias_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and day, the mean score with and without authors' repeats of the same text.
+
+    ``bias`` is how far the repeats move the topic's mean.
+    """
+    posts = enriched_posts(spark, root, keep=("user_id", "full_text"))
+    per_topic = matcher(spark, root).topic_rows(posts, "id", "full_text", "timestamp", "user_id", "text", "sentiment")
+    # Repeats have equal scores, so each group is one text with its number of posts.
+    texts = per_topic.groupBy("topic", utc_day(F.col("timestamp")).alias("day"), "user_id", "text").agg(
+        F.count(F.lit(1)).alias("n"), F.max("sentiment").alias("score")
+    )
+    means = texts.groupBy("topic", "day").agg(
+        F.sum("n").alias("posts"),
+        F.count(F.lit(1)).alias("distinct_posts"),
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("avg_sentiment"),
+        F.avg("score").alias("distinct_avg_sentiment"),
+    )
+    return means.withColumn("bias", F.col("avg_sentiment") - F.col("distinct_avg_sentiment"))
+
+
+def topic_word_shift_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and day, how much each lexicon word moved the tone against the topic's previous day.
+
+    A word's ``rate`` is its occurrences per post of the topic; ``shift`` is the
+    change of that rate times the word's valence.
+    """
+    phrases = matcher(spark, root)
+    posts = E.enrich(statuses(spark, root), phrases, scorer(spark, root), keep=("full_text",), hits="hits")
+    per_topic = phrases.topic_rows(posts, "id", "full_text", "timestamp", "hits")
+    # Each post also counts once under a blank, which no token can be: that gives the day's posts.
+    blank = " "
+    tokens = exploded(per_topic, F.concat(F.array(F.lit(blank)), F.col("hits")), "token", "topic", "timestamp")
+    counts = tokens.groupBy("topic", utc_day(F.col("timestamp")).alias("day"), "token").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # From here on there is at most one row per topic, day and lexicon word.
+    of_day = Window.partitionBy("topic", "day")
+    day_number = F.unix_date("day")
+    before = Window.partitionBy("topic").orderBy(day_number).rangeBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("topic").orderBy(-day_number).rangeBetween(Window.unboundedPreceding, -1)
+    rates = (
+        counts.withColumn("rate", F.col("n") / F.max(F.when(F.col("token") == blank, F.col("n"))).over(of_day))
+        .withColumn("prev_day", F.max("day").over(before))
+        .withColumn("next_day", F.min("day").over(after))
+        .where(F.col("token") != blank)
+    )
+    none = F.lit(0.0)
+    today = rates.select("topic", "day", "token", "prev_day", "rate", none.alias("prev_rate"))
+    yesterday = rates.select(
+        "topic",
+        F.col("next_day").alias("day"),
+        "token",
+        F.col("day").alias("prev_day"),
+        none.alias("rate"),
+        F.col("rate").alias("prev_rate"),
+    )
+    both = today.unionByName(yesterday).where(F.col("day").isNotNull() & F.col("prev_day").isNotNull())
+    pairs = both.groupBy("topic", "day", "token", "prev_day").agg(
+        F.sum("rate").alias("rate"), F.sum("prev_rate").alias("prev_rate")
+    )
+    valences = read_table(spark, root, "lexicon").select("token", "valence")
+    return pairs.join(valences, "token").select(
+        "topic",
+        "day",
+        "token",
+        "prev_day",
+        "rate",
+        "prev_rate",
+        (F.col("valence") * (F.col("rate") - F.col("prev_rate"))).alias("shift"),
+    )
+
+
 LIVE_DAYS = 7
 
 

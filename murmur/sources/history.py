@@ -65,7 +65,7 @@ def read_history_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of JSON-lines files as raw lines ``(path, line)``."""
-    return spark.read.text(path).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(path).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
 
 
 def append_lines(lines: DataFrame, path: str, write: str | None = None) -> None:
@@ -91,6 +91,11 @@ def append_lines(lines: DataFrame, path: str, write: str | None = None) -> None:
     )
 
 
+def import_lines(lines: DataFrame, path: str) -> None:
+    """Copy the non-blank lines of a line table, malformed ones too, into the history folder ``path``."""
+    append_lines(decoded(lines.where(~is_blank(F.col("line"))), F.col("line"), "line"), path)
+
+
 def write_history(posts_df: DataFrame, path: str, write: str | None = None) -> None:
     """Append the dated posts to the history folder ``path`` (see ``append_lines``).
 

@@ -24,6 +24,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has finished."""
+    fs, hpath = hadoop_path(spark, f"{path}/_SUCCESS")
+    return fs.exists(hpath)
+
+
 def list_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch ids with a completed folder under ``path``."""
     fs, hpath = hadoop_path(spark, path)
