@@ -46,13 +46,21 @@ def quarantine_history_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+BLOCK_LINES = 100_000
+
+
 def history_file_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per history file: lines by defect class, and lines repeating their predecessor."""
-    lines = history_lines(spark, root)
-    previous = lines.select(
-        "path", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("previous_line")
-    )
-    paired = lines.join(previous, ["path", "line_no"], "left")
+    # Files are cut into blocks of lines, so a huge file is not one task; the last
+    # line of a block also goes to the next one, as the predecessor of its first line.
+    block = F.floor(F.col("line_no") / BLOCK_LINES)
+    ends_block = F.pmod(F.col("line_no") + 1, F.lit(BLOCK_LINES)) == 0
+    blocks = F.when(ends_block, F.array(block, block + 1)).otherwise(F.array(block))
+    lines = history_lines(spark, root).select("path", "line_no", "line", F.explode(blocks).alias("block"))
+    before = F.lag(F.struct("line_no", "line")).over(Window.partitionBy("path", "block").orderBy("line_no"))
+    paired = lines.withColumn("before", before).where(F.coalesce(F.col("block") == block, F.lit(True)))
+    follows = F.col("before.line_no") == F.col("line_no") - 1
+    paired = paired.withColumn("previous_line", F.when(follows, F.col("before.line")))
     parsed = decoded(paired, F.col("line"), "path", "line", "previous_line", object_flag="is_object")
     blank = is_blank(F.col("line"))
     flagged = parsed.select(
@@ -187,19 +195,15 @@ def extreme_windows_daily(spark: SparkSession, root: str, min_scored: int = 5) -
 def window_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Per day from the first to the last active day: active and empty 30-second windows."""
     starts = win.post_counts(history_posts(spark, root)).select(utc_day(F.col("start")).alias("day"))
-    per_day = starts.groupBy("day").agg(F.count(F.lit(1)).alias("active_windows"))
-    span = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")
-    )
-    per_window_day = 86_400 // 30
-    return days.join(per_day, "day", "left").select(
-        "day",
-        F.coalesce(F.col("active_windows"), F.lit(0)).cast("bigint").alias("active_windows"),
-        (F.lit(per_window_day) - F.coalesce(F.col("active_windows"), F.lit(0))).cast("bigint").alias(
-            "empty_windows"
-        ),
+    per_day = starts.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("active_windows"))
+    # One row per active day; each also stands for the empty days up to the next.
+    next_day = F.lead("day").over(Window.orderBy("day"))
+    last = F.coalesce(F.date_sub(next_day, 1), F.col("day"))
+    days = per_day.withColumn("last", last).select(
+        F.col("day").alias("active_day"), "active_windows", F.explode(F.sequence("day", "last")).alias("day")
     )
+    active = F.when(F.col("day") == F.col("active_day"), F.col("active_windows")).otherwise(0).cast("bigint")
+    return days.select("day", active.alias("active_windows"), (F.lit(86_400 // 30) - active).alias("empty_windows"))
 
 
 def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:

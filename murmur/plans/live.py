@@ -9,6 +9,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from murmur.operators.enrich import enrich
 from murmur.operators.models import CountModels, fit
 from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
+from murmur.sources.history import posts, read_history_lines
 from murmur.sources.json_lines import decoded, is_json_object, utf8_text
 from murmur.sources.messages import Topic, decode, decoded_posts, kafka_stream, publish_kafka
 from murmur.sources.tables import stream_table
@@ -34,7 +37,7 @@ from murmur.streaming.refit import DailyModels, RefittingComparison
 from murmur.streaming.retries import RetryFilter
 from murmur.streaming.watermarks import LateDrops
 from murmur.streaming.runner import run_available
-from murmur.streaming.sinks import BatchFolders, UpsertTable, is_complete
+from murmur.streaming.sinks import RECENT, BatchFolders, UpsertTable, is_complete
 
 ROLLUP_SCHEMA = T.StructType(
     [T.StructField("start", T.TimestampType())]
@@ -62,7 +65,7 @@ def _folder(spark: SparkSession, job: str, run_dir: str | None) -> str:
 
 def _complete(spark: SparkSession, job: str, query: DataFrame, run_dir: str | None = None) -> DataFrame:
     folder = _folder(spark, job, run_dir)
-    sink = BatchFolders(f"{folder}/out")
+    sink = BatchFolders(f"{folder}/out", keep=RECENT)
     run_available(query, sink, f"{folder}/checkpoint", "complete")
     return sink.latest(spark)
 
@@ -490,22 +493,28 @@ def refit_models_on_schedule(
     root: str,
     trailing_days: int = 7,
     run_dir: str | None = None,
+    history_path: str | None = None,
     topic: Topic | None = None,
 ) -> DataFrame:
     """Live comparison whose models and baseline are refitted for every day.
 
-    The models used for a live window of day ``d`` were fitted on the history
-    windows of the ``trailing_days`` before ``d``. History here is the history
-    folder together with the live posts, as the archiving job appends them.
+    The models used for a live window of day ``d`` are fitted on the history
+    windows of the ``trailing_days`` before ``d``, read when that day begins.
+    ``history_path`` is a history folder that an archiving job keeps filling;
+    without one, the history is the landed history lines and live messages.
     """
     folder = _folder(spark, "refit_models_on_schedule", run_dir)
-    history = history_posts(spark, root).unionByName(decoded_posts(messages(spark, root)))
-    windows = win.rollup(history).persist(StorageLevel.MEMORY_AND_DISK)
-    registry = DailyModels(windows, f"{folder}/models", trailing_days)
+
+    def history_between(first: dt.datetime, end: dt.datetime) -> DataFrame:
+        if history_path:
+            past = posts(read_history_lines(start(spark), history_path, (first.date(), end.date())))
+        else:
+            past = history_posts(spark, root).unionByName(decoded_posts(messages(spark, root)))
+        inside = (F.col("timestamp") >= F.lit(first)) & (F.col("timestamp") < F.lit(end))
+        return win.rollup(past.where(inside))
+
+    registry = DailyModels(history_between, f"{folder}/models", trailing_days)
     query = live.live_windows(_records(spark, root, topic=topic)).select(*win.ROLLUP_COLUMNS)
     sink = RefittingComparison(registry, f"{folder}/out")
-    try:
-        run_available(query, sink, f"{folder}/checkpoint", "complete")
-    finally:
-        windows.unpersist()
+    run_available(query, sink, f"{folder}/checkpoint", "complete")
     return win.newest_first(sink.out.latest(spark))

@@ -202,8 +202,12 @@ def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per lexicon token: enriched posts using it, its occurrences and the posts' bands."""
     sc = scorer(spark, root)
     posts = E.enrich(statuses(spark, root), matcher(spark, root), sc, hits="hits")
-    hits = exploded(posts, F.col("hits"), "token", "id", "sentiment")
-    per_post = hits.groupBy("token", "id", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    # A post's occurrences of each token are counted within its array, before any shuffle.
+    counted = F.transform(
+        F.array_distinct("hits"),
+        lambda t: F.struct(t.alias("token"), F.size(F.filter("hits", lambda h: h == t)).alias("n")),
+    )
+    per_post = exploded(posts, counted, "hit", "sentiment").select("hit.token", "hit.n", "sentiment")
     per_token = per_post.groupBy("token").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("n").alias("hits"),

@@ -6,6 +6,7 @@ files decode the same way (see ``murmur.sources.json_lines``).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,9 +64,17 @@ def read_history_json(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("sentiment", clean_score(F.col("sentiment")))
 
 
-def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of JSON-lines files as raw lines ``(path, line)``."""
-    return spark.read.option("lineSep", "\n").text(path).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+def read_history_lines(spark: SparkSession, path: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Read a folder of JSON-lines files as raw lines ``(path, line)``.
+
+    ``days`` limits a folder written by ``append_lines`` to the UTC days from the
+    first to the last given; the files of other days are not read.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    if days:
+        first, last = (day.isoformat() for day in days)
+        lines = lines.where(F.col("dt").cast("string").between(first, last))
+    return lines.select(F.input_file_name().alias("path"), F.col("value").alias("line"))
 
 
 def append_lines(lines: DataFrame, path: str, write: str | None = None) -> None:

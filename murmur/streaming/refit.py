@@ -2,9 +2,10 @@
 
 ``DailyModels`` is a registry of models by UTC day: the models for day ``d``
 are fitted on the history windows that start in the trailing ``days`` before
-``d`` (never on ``d`` itself), saved under ``<path>/day=<d>``, and loaded
-from there on a restart. The trailing mean band counts of the same windows
-are the day's baseline.
+``d`` (never on ``d`` itself), which are read when the first window of that day
+appears, so a stream that keeps running follows a growing history. Models and
+the trailing mean band counts, the day's baseline, are saved under
+``<path>/day=<d>`` and loaded from there on a restart.
 
 ``RefittingComparison`` is a ``foreachBatch`` sink for the live window series
 in complete mode. On each trigger it makes sure a model exists for every day
@@ -17,68 +18,84 @@ change at day boundaries while the stream keeps running.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.bands import BANDS
 from murmur.functions.timecols import utc_day
 from murmur.operators import models as M
 from murmur.operators.windows import STATS
-from murmur.streaming.sinks import BatchFolders, hadoop_path
+from murmur.streaming.sinks import RECENT, BatchFolders, is_complete
 
 TRAILING_DAYS = 7
 
 
 class DailyModels:
-    def __init__(self, history_windows: DataFrame, path: str, days: int = TRAILING_DAYS):
-        self.windows = history_windows
+    """``read(first, end)`` returns the history windows that start in ``[first, end)``, as they are now."""
+
+    def __init__(self, read: Callable[[dt.datetime, dt.datetime], DataFrame], path: str, days: int = TRAILING_DAYS):
+        self.read = read
         self.path = path.rstrip("/")
         self.days = days
         self._cache: dict[dt.date, tuple[M.CountModels, dict] | None] = {}
 
-    def _fit(self, day: dt.date) -> tuple[M.CountModels, dict] | None:
-        lo = dt.datetime.combine(day - dt.timedelta(days=self.days), dt.time())
-        hi = dt.datetime.combine(day, dt.time())
-        rows = self.windows.where((F.col("start") >= F.lit(lo)) & (F.col("start") < F.lit(hi)))
+    def _span(self, first: dt.date, last: dt.date) -> tuple[dt.datetime, dt.datetime]:
+        """The trailing days of all days from ``first`` to ``last``."""
+        start = first - dt.timedelta(days=self.days)
+        return dt.datetime.combine(start, dt.time()), dt.datetime.combine(last, dt.time())
+
+    def _saved(self, spark: SparkSession, day: dt.date) -> tuple[M.CountModels, dict] | None:
+        folder = f"{self.path}/day={day.isoformat()}"
+        # The means are written last, so a folder with them is whole.
+        if not is_complete(spark, f"{folder}/means"):
+            return None
+        return M.CountModels.load(f"{folder}/models"), spark.read.parquet(f"{folder}/means").first().asDict()
+
+    def _fit(self, windows: DataFrame, day: dt.date) -> tuple[M.CountModels, dict] | None:
+        lo, hi = self._span(day, day)
+        rows = windows.where((F.col("start") >= F.lit(lo)) & (F.col("start") < F.lit(hi)))
         usable = F.col("min_sentiment").isNotNull() & F.col("avg_sentiment").isNotNull() & F.col(
             "max_sentiment"
         ).isNotNull()
         summary = rows.agg(
             F.count_if(usable).alias("usable"), *[F.avg(f"{b}_count").alias(b) for b in BANDS]
-        ).first()
-        if not summary["usable"]:
+        )
+        means = summary.first().asDict()
+        if not means["usable"]:
             return None
-        spark = rows.sparkSession
+        models = M.fit(rows)
         folder = f"{self.path}/day={day.isoformat()}"
-        fs, hpath = hadoop_path(spark, folder)
-        if fs.exists(hpath):
-            models = M.CountModels.load(f"{folder}/models")
-        else:
-            models = M.fit(rows)
-            models.save(f"{folder}/models")
-        return models, {b: summary[b] for b in BANDS}
-
-    def for_day(self, day: dt.date):
-        if day not in self._cache:
-            self._cache[day] = self._fit(day)
-        return self._cache[day]
-
-    def prepare(self, days: list[dt.date], parallelism: int = 4) -> None:
-        """Fit the missing days' models, several at a time (each fit is a small Spark job)."""
-        missing = [d for d in days if d not in self._cache]
+        models.save(f"{folder}/models")
+        rows.sparkSession.createDataFrame([means], summary.schema).write.mode("overwrite").parquet(f"{folder}/means")
+        return models, means
+
+    def prepare(self, spark: SparkSession, days: list[dt.date], parallelism: int = 4) -> None:
+        """Load or fit the models of the days not seen yet, several fits at a time (each is a small Spark job)."""
+        missing = []
+        for day in days:
+            if day not in self._cache:
+                self._cache[day] = self._saved(spark, day)
+                if self._cache[day] is None:
+                    missing.append(day)
         if not missing:
             return
-        with ThreadPoolExecutor(max_workers=min(parallelism, len(missing))) as pool:
-            for day, fitted in zip(missing, pool.map(self._fit, missing)):
-                self._cache[day] = fitted
-
-    def parameters(self, days: list[dt.date]) -> list[tuple]:
-        self.prepare(days)
+        windows = self.read(*self._span(min(missing), max(missing))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            with ThreadPoolExecutor(max_workers=min(parallelism, len(missing))) as pool:
+                for day, fitted in zip(missing, pool.map(lambda d: self._fit(windows, d), missing)):
+                    self._cache[day] = fitted
+        finally:
+            windows.unpersist()
+
+    def parameters(self, spark: SparkSession, days: list[dt.date]) -> list[tuple]:
+        self.prepare(spark, days)
         out = []
         for day in days:
-            fitted = self.for_day(day)
+            fitted = self._cache[day]
             if fitted is None:
                 continue
             models, means = fitted
@@ -97,14 +114,14 @@ PARAMETER_SCHEMA = "day date, " + ", ".join(
 class RefittingComparison:
     def __init__(self, registry: DailyModels, out: str):
         self.registry = registry
-        self.out = BatchFolders(out)
+        self.out = BatchFolders(out, keep=RECENT)
 
     def __call__(self, windows: DataFrame, batch_id: int) -> None:
         spark = windows.sparkSession
         with_day = windows.withColumn("day", utc_day(F.col("start")))
         # One row per UTC day in the report.
         days = [r["day"] for r in with_day.select("day").distinct().collect()]
-        params = spark.createDataFrame(self.registry.parameters(sorted(days)), PARAMETER_SCHEMA)
+        params = spark.createDataFrame(self.registry.parameters(spark, sorted(days)), PARAMETER_SCHEMA)
         joined = with_day.join(F.broadcast(params), "day", "left")
         cols = ["start", *STATS]
         for b in BANDS:

@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.streaming.sinks import BatchFolders
+from murmur.streaming.sinks import RECENT, BatchFolders
 
 HORIZON_SECONDS = 600
 DISORDER_SECONDS = 600
@@ -89,7 +89,7 @@ class RetryFilter:
         disorder_seconds: int = DISORDER_SECONDS,
     ):
         self.out = BatchFolders(out)
-        self.state = BatchFolders(state)
+        self.state = BatchFolders(state, keep=RECENT)
         self.prepare = prepare
         self.horizon_seconds = horizon_seconds
         self.disorder_seconds = disorder_seconds

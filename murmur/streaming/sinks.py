@@ -45,14 +45,31 @@ def list_batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+# Folders kept of a result that every trigger replaces: the newest, and those a replay may need.
+RECENT = 3
+
+
 class BatchFolders:
-    """One Parquet folder per trigger, replaced when the trigger is replayed."""
+    """One Parquet folder per trigger, replaced when the trigger is replayed.
+
+    With ``keep``, only the newest ``keep`` folders that this object created stay;
+    folders that were there before are left alone.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keep: int | None = None):
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._created: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        folder = f"{self.path}/batch_id={batch_id}"
+        fs, hpath = hadoop_path(batch.sparkSession, folder)
+        created = not fs.exists(hpath)
+        batch.write.mode("overwrite").parquet(folder)
+        if self.keep and created:
+            self._created.append(folder)
+            while len(self._created) > self.keep:
+                fs.delete(hadoop_path(batch.sparkSession, self._created.pop(0))[1], True)
 
     def latest(self, spark: SparkSession, schema=None) -> DataFrame:
         """The rows of the newest trigger (the whole result in complete mode)."""

@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.streaming.sinks import BatchFolders, list_batches
+from murmur.streaming.sinks import RECENT, BatchFolders, list_batches
 
 
 class LateDrops:
     def __init__(self, out: str, state: str, window_seconds: int = 30, delay_seconds: int = 10):
         self.out = BatchFolders(out)
-        self.state = BatchFolders(state)
+        self.state = BatchFolders(state, keep=RECENT)
         self.window_seconds = window_seconds
         self.delay_seconds = delay_seconds
 

@@ -278,3 +278,34 @@ def test_status_stream_keeps_late_statuses_and_drops_copies(spark, scratch_dir,
     rows = sorted(map(tuple, got.collect()))
     assert [r[0] for r in rows] == [1, 2, 3, 5]
     assert rows == sorted(map(tuple, statuses.enriched_posts(spark, root).collect()))
+
+
+def test_daily_models_follow_history_that_grows(spark, scratch_dir):
+    from murmur.streaming.refit import DailyModels
+
+    def windows(day, count):
+        return [(at(86400 * day + 30 * i), -0.1 * i, 0.1, 0.2 * i, count + i, 1, 2) for i in range(9)]
+
+    schema = "start timestamp, min_sentiment double, avg_sentiment double, max_sentiment double, " + ", ".join(
+        f"{b}_count bigint" for b in ("pos", "neutral", "neg")
+    )
+    history = windows(0, 1)
+    first, second = at(86400).date(), at(2 * 86400).date()
+
+    def registry():
+        return DailyModels(lambda lo, hi: spark.createDataFrame(history, schema), f"{scratch_dir}/models", days=1)
+
+    running = registry()
+    (before,) = running.parameters(spark, [first])
+    history += windows(1, 50)
+    again, after = running.parameters(spark, [first, second])
+    assert again == before and after[5] == before[5] + 49
+    assert registry().parameters(spark, [first, second]) == [before, after]
+
+
+def test_only_recent_results_are_kept(spark, scratch_dir):
+    BatchFolders(f"{scratch_dir}/out")(spark.range(1), 0)
+    sink = BatchFolders(f"{scratch_dir}/out", keep=2)
+    for batch_id in range(5):
+        sink(spark.range(batch_id), batch_id)
+    assert sorted(os.listdir(f"{scratch_dir}/out")) == ["batch_id=0", "batch_id=3", "batch_id=4"]
