@@ -384,7 +384,7 @@ def live_hashtag_surge(
     history = spark.read.schema("hour timestamp, hashtag string, n bigint").parquet(past)
     hours = max(1, history.where(F.col("hashtag") == "").count())
     usual = history.where(F.col("hashtag") != "").groupBy("hashtag").agg(F.sum("n").alias("past_posts"))
-    out = BatchFolders(f"{folder}/out")
+    out = BatchFolders(f"{folder}/out", keep=RECENT)
 
     def surges(counts: DataFrame, batch_id: int) -> None:
         before = F.coalesce(F.col("past_posts"), F.lit(0))

@@ -51,7 +51,7 @@ def test_enrich_statuses_matches_rules_and_round_trips(spark, sf01, expected, sc
     got = statuses.enrich_statuses(spark, sf01, history_path=target)
     rows = {r["id"]: (r["timestamp"], r["text"], r["sentiment"]) for r in got.collect()}
     assert rows == expected
-    assert glob.glob(f"{target}/dt=*/*.txt"), "history is partitioned by event date"
+    assert glob.glob(f"{target}/dt=*/write=*/*.txt"), "history is partitioned by event date"
     written = history.parse_lines(
         spark.read.text(target).select(F.lit("p").alias("path"), F.lit(0).cast("long").alias("line_no"), F.col("value").alias("line"))
     ).select("timestamp", "text", "sentiment")
