@@ -17,8 +17,8 @@ The adjusted valences are summed; a non-zero sum moves away from zero for each
 ``S / sqrt(S * S + alpha)`` and rounded half away from zero. A text with no hit
 scores 0.0 and a null text scores null.
 
-The lexicon and the modifier words are small lookup tables. They are read
-once on the driver behind a size check and embedded in the plan as literals,
+The lexicon and the modifier words are usually small lookup tables. Up to
+``MAX_TABLE_ROWS`` rows they are read once and embedded in the plan as literals,
 so scoring is a per-row projection: no join, no shuffle and no Python worker.
 Every executor gets the literals with the task, like a broadcast. A map
 literal is searched linearly, so each table is split into hash buckets of a
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.text import white_space_tokens
 
-# Largest lookup table embedded in a plan; a bigger lexicon is joined with the
+# Largest lookup table embedded in a plan; a bigger one is joined with the
 # tokens instead of being shipped with every task.
 MAX_TABLE_ROWS = 50_000
 
@@ -70,11 +70,10 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def _bounded_rows(df: DataFrame, what: str, limit: int) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is too large to embed in a plan")
-    return rows
+def _embeddable(table: DataFrame, max_rows: int) -> tuple[dict, DataFrame | None]:
+    """The rows ``token, value`` of ``table`` as a dictionary, or the table itself if it has more than ``max_rows``."""
+    rows = table.limit(max_rows + 1).collect()
+    return (dict(rows), None) if len(rows) <= max_rows else ({}, table)
 
 
 # Keys per hash bucket of a lookup table.
@@ -121,13 +120,16 @@ class Scorer:
         modifiers: dict[str, str],
         rules: Rules = DEFAULT_RULES,
         lexicon_table: DataFrame | None = None,
+        modifier_table: DataFrame | None = None,
     ):
-        """``lexicon_table``, when given, replaces the embedded lexicon: hits are then
-        found by joining each post's tokens with that table (see ``score_column``)."""
+        """``lexicon_table`` and ``modifier_table`` (token, value), when given, replace the
+        embedded entries: hits are then found by joining each post's tokens with them
+        (see ``score_column``)."""
         self.lexicon = dict(lexicon)
         self.modifiers = dict(modifiers)
         self.rules = rules
         self.lexicon_table = lexicon_table
+        self.modifier_table = modifier_table
         self._lexicon = LookupTable({k: float(v) for k, v in self.lexicon.items()}, "double")
         self._modifier = LookupTable(self.modifiers, "string")
 
@@ -141,26 +143,14 @@ class Scorer:
     ) -> "Scorer":
         """Build a scorer from ``(token, valence)`` and ``(token, kind)`` tables.
 
-        A lexicon of up to ``max_rows`` rows is embedded in the plan; a larger one
-        is joined with the tokens instead. The modifier words are always embedded
-        (up to ``MAX_TABLE_ROWS``).
+        A table of up to ``max_rows`` rows is embedded in the plan; a larger one is
+        joined with the tokens instead.
         """
-        entries = lexicon.select("token", "valence").where("token IS NOT NULL AND valence IS NOT NULL")
-        lex_rows = entries.limit(max_rows + 1).collect()
-        table = None
-        if len(lex_rows) > max_rows:
-            lex_rows, table = [], entries
-        mod_rows = _bounded_rows(
-            modifiers.select("token", "kind").where("token IS NOT NULL AND kind IS NOT NULL"),
-            "modifiers",
-            MAX_TABLE_ROWS,
-        )
-        return cls(
-            {r["token"]: float(r["valence"]) for r in lex_rows},
-            {r["token"]: r["kind"] for r in mod_rows},
-            rules,
-            lexicon_table=table,
+        words, lexicon_table = _embeddable(
+            lexicon.select("token", F.col("valence").cast("double").alias("value")).dropna(), max_rows
         )
+        kinds, modifier_table = _embeddable(modifiers.select("token", F.col("kind").alias("value")).dropna(), max_rows)
+        return cls(words, kinds, rules, lexicon_table=lexicon_table, modifier_table=modifier_table)
 
     # -- per-token arrays -------------------------------------------------
     def _lookup(self, table: LookupTable, lowered: Column, bare: Column) -> Column:
@@ -177,7 +167,9 @@ class Scorer:
             bare, F.transform(F.col(low), lambda t: F.regexp_replace(t, EDGE_PATTERN, ""))
         )
         if self.lexicon_table is not None:
-            df = self._joined_hits(df, prefix, key)
+            hit = prefix + "hit"
+            df = self._joined(df, self.lexicon_table, hit, prefix, key)
+            df = df.withColumns({prefix + "key": F.col(hit)["k"], prefix + "val": F.col(hit)["v"]})
         else:
             lex = self._lexicon
             df = df.withColumn(
@@ -191,42 +183,36 @@ class Scorer:
                 ),
             )
             df = df.withColumn(prefix + "val", F.transform(F.col(prefix + "key"), lambda k: lex.find(k)))
-        df = df.withColumn(prefix + "kind", self._lookup(self._modifier, F.col(low), F.col(bare)))
-        return df
-
-    def _joined_hits(self, df: DataFrame, prefix: str, key: list[str] | None) -> DataFrame:
-        """Lexicon hits found by an equi-join of the tokens with the lexicon table.
-
-        Tokens are exploded with their positions and joined on the whole and on
-        the stripped token (hot tokens are split by adaptive skew handling);
-        the hits are regrouped per row ``key`` into a position map and joined
-        back, so the arrays line up with the tokens as in the embedded mode.
+        if self.modifier_table is not None:
+            modifier = prefix + "modifier"
+            df = self._joined(df, self.modifier_table, modifier, prefix, key)
+            return df.withColumn(prefix + "kind", F.col(modifier)["v"])
+        return df.withColumn(prefix + "kind", self._lookup(self._modifier, F.col(low), F.col(bare)))
+
+    def _joined(self, df: DataFrame, table: DataFrame, output: str, prefix: str, key: list[str] | None) -> DataFrame:
+        """Add ``output``: for each token the entry ``k, v`` of ``table`` (token, value) that it hits, or null.
+
+        A token is sought whole and, where that differs, without its edge
+        punctuation. One equi-join finds both and keeps hits only (hot tokens are
+        split by adaptive skew handling); the hits of a row are then grouped by
+        ``key`` and put back at their positions. Copies of a row share their hits.
         """
         if not key:
-            raise ValueError("scoring with a joined lexicon needs key columns that identify each row")
-        low, bare = prefix + "low", prefix + "bare"
-        positions = df.select(
-            *key, F.posexplode(F.arrays_zip(F.col(low).alias("w"), F.col(bare).alias("b"))).alias("pos", "t")
-        ).select(*key, "pos", F.col("t.w").alias("w"), F.col("t.b").alias("b"))
-        lexicon = self.lexicon_table
-        whole = lexicon.select(F.col("token").alias("w"), F.col("valence").alias("vw"))
-        stripped = lexicon.select(F.col("token").alias("b"), F.col("valence").alias("vb"))
-        found = positions.join(whole, "w", "left").join(stripped, "b", "left").where(
-            F.col("vw").isNotNull() | F.col("vb").isNotNull()
-        )
-        hit = F.struct(
-            F.when(F.col("vw").isNotNull(), F.col("w")).otherwise(F.col("b")).alias("k"),
-            F.coalesce(F.col("vw"), F.col("vb")).alias("v"),
-        )
+            raise ValueError("scoring with a joined table needs key columns that identify each row")
+        low, bare = F.col(prefix + "low"), F.col(prefix + "bare")
+        tokens = df.select(*key, F.posexplode(F.arrays_zip(low.alias("w"), bare.alias("b"))).alias("pos", "t"))
+        whole = F.struct(F.lit(True).alias("whole"), F.col("t.w").alias("token"))
+        stripped = F.struct(F.lit(False).alias("whole"), F.col("t.b").alias("token"))
+        forms = F.when(F.col("t.w") == F.col("t.b"), F.array(whole)).otherwise(F.array(whole, stripped))
+        found = tokens.select(*key, "pos", F.explode(forms).alias("f")).select(*key, "pos", "f.*").join(table, "token")
+        entry = F.struct("pos", F.struct(F.col("token").alias("k"), F.col("value").alias("v")).alias("hit"))
         per_row = found.groupBy(*key).agg(
-            F.map_from_entries(F.collect_list(F.struct(F.col("pos"), hit))).alias(prefix + "hits")
+            F.map_from_entries(F.collect_set(F.when(F.col("whole"), entry))).alias(prefix + "of_whole"),
+            F.map_from_entries(F.collect_set(F.when(~F.col("whole"), entry))).alias(prefix + "of_bare"),
         )
-        hits = F.col(prefix + "hits")
-        out = df.join(per_row, key, "left")
-        out = out.withColumn(
-            prefix + "key", F.transform(F.col(low), lambda t, i: F.try_element_at(hits, i).getField("k"))
-        ).withColumn(prefix + "val", F.transform(F.col(low), lambda t, i: F.try_element_at(hits, i).getField("v")))
-        return out.drop(prefix + "hits")
+        maps = [F.col(prefix + name) for name in ("of_whole", "of_bare")]
+        placed = F.transform(low, lambda t, i: F.coalesce(*[F.try_element_at(m, i) for m in maps]))
+        return df.join(per_row, key, "left").withColumn(output, placed).drop(prefix + "of_whole", prefix + "of_bare")
 
     def _adjusted(self, text: Column, prefix: str) -> Column:
         r = self.rules
@@ -270,7 +256,7 @@ class Scorer:
 
         With ``hits_output``, also add the lexicon keys hit by the text (one per
         occurrence, in order), taken from the same pass over the tokens. ``key``
-        names columns that identify each row; it is needed only when the lexicon
+        names columns that identify each row; it is needed only when a table
         is joined rather than embedded.
         """
         r = self.rules

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,22 +27,23 @@ def parse_history_lines(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_history_lines(spark: SparkSession, root: str) -> DataFrame:
     """Unusable history lines with their first defect.
 
-    Writes two tables under the run folder: ``quarantine`` (path, line_no,
-    line, reason) and ``posts`` (the usable lines, decoded). Returns the
-    quarantine table.
+    One write sorts the lines into two tables under the run folder:
+    ``table=quarantine`` (path, line_no, line, reason) and ``table=posts`` (path,
+    line_no and the decoded timestamp, text, sentiment). Returns the quarantine table.
     """
     out = run_folder(spark, "quarantine_history_lines")
-    classified = history.classify_lines(history_lines(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason").write.parquet(
-            f"{out}/quarantine"
-        )
-        classified.where(F.col("reason").isNull()).select(
-            "path", "line_no", "timestamp", "text", "sentiment"
-        ).write.parquet(f"{out}/posts")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out}/quarantine")
+    unusable = F.col("reason").isNotNull()
+    sorted_lines = history.classify_lines(history_lines(spark, root)).select(
+        "path",
+        "line_no",
+        F.when(unusable, F.col("line")).alias("line"),
+        "reason",
+        *[F.when(~unusable, F.col(name)).alias(name) for name in ("timestamp", "text", "sentiment")],
+        F.when(unusable, "quarantine").otherwise("posts").alias("table"),
+    )
+    sorted_lines.write.partitionBy("table").parquet(out)
+    written = spark.read.schema(sorted_lines.schema).parquet(out)
+    return written.where(F.col("table") == "quarantine").select("path", "line_no", "line", "reason")
 
 
 BLOCK_LINES = 100_000

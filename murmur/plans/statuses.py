@@ -56,8 +56,12 @@ def strip_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     """Compound score of each status's cleaned full text."""
-    texts = strip_urls(spark, root)
-    return scorer(spark, root).score_column(texts, "clean_text", "sentiment", key=["id"]).select("id", "sentiment")
+    texts = statuses(spark, root).select(
+        "id", T.strip_urls(full_text(F.col("text"), F.col("extended_tweet"))).alias("clean_text")
+    )
+    scored = scorer(spark, root).score_column(texts, "clean_text", "sentiment", key=["id"])
+    # Copies have equal scores, so they are dropped without shuffling any text.
+    return scored.select("id", "sentiment").distinct()
 
 
 def enriched_posts(spark: SparkSession, root: str, keep: Sequence[str] = (), hits: str | None = None) -> DataFrame:
@@ -85,18 +89,11 @@ def statuses_window_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per day, statuses surviving each enrichment filter in turn."""
-    m = matcher(spark, root)
-    # Copies of an id are identical rows, so grouping by every column keeps one
-    # row per id and counts its copies with a hash aggregate.
-    per_status = statuses(spark, root).groupBy(
-        "id", "created_at", "user_id", "text", "retweeted", "extended_tweet", "lang"
-    ).agg(F.count(F.lit(1)).alias("copies"))
     ft = F.col("full_text")
-    per_status = per_status.withColumn("full_text", full_text(F.col("text"), F.col("extended_tweet")))
-    per_status = m.flag(per_status, "id", "full_text", "k")
-    flags = per_status.select(
+    flagged = matcher(spark, root).flag(E.with_full_text(statuses(spark, root)), "id", "full_text", "k")
+    flags = flagged.select(
+        "id",
         utc_day(F.col("created_at")).alias("day"),
-        "copies",
         (~is_retweet(F.col("retweeted"), F.col("text"))).alias("r"),
         "k",
         F.coalesce(F.col("lang") == "en", F.lit(False)).alias("l"),
@@ -104,9 +101,11 @@ def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(has_url(ft), F.lit(False)).alias("url"),
         (T.strip_urls(ft) == "").alias("empty"),
     )
+    # Copies of an id are identical rows with equal flags: one group per id counts them, and no text is shuffled.
+    per_status = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("copies"))
     r, k, l = F.col("r"), F.col("k"), F.col("l")
     kept = r & k & l
-    return flags.groupBy("day").agg(
+    return per_status.groupBy("day").agg(
         F.sum("copies").alias("raw_rows"),
         F.count(F.lit(1)).alias("statuses"),
         F.count_if(r).alias("after_retweets"),
@@ -133,10 +132,13 @@ def approx_distinct_authors_daily(spark: SparkSession, root: str, rsd: float = 0
 
 def retweet_share_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC hour, the share of distinct statuses that the retweet rule drops."""
-    s = E.unique_statuses(statuses(spark, root).select("id", "created_at", "retweeted", "text"))
-    per_hour = s.groupBy(utc_hour(F.col("created_at")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("statuses"),
-        F.count_if(is_retweet(F.col("retweeted"), F.col("text"))).alias("retweets"),
+    flagged = statuses(spark, root).select(
+        "id",
+        utc_hour(F.col("created_at")).alias("hour"),
+        is_retweet(F.col("retweeted"), F.col("text")).alias("retweet"),
+    )
+    per_hour = E.unique_statuses(flagged).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("statuses"), F.count_if("retweet").alias("retweets")
     )
     return per_hour.withColumn("share", F.col("retweets") / F.col("statuses"))
 

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from murmur.operators import models as M
 from murmur.operators import windows as win
+from murmur.plans import live
+from murmur.plans import models as jobs
 from murmur.sources.history import posts
 
 
@@ -85,3 +87,26 @@ def test_save_and_load(spark, hourly, scratch_dir):
 def test_empty_training_set_fails(spark, hourly):
     with pytest.raises(Exception):
         M.fit(hourly.where(F.lit(False)))
+
+
+def test_holdout_errors_match_independent_solve(spark, sf001):
+    windows = jobs.history_windows(spark, sf001).toPandas().dropna(subset=list(M.FEATURES))
+    train = (windows["start"] < jobs.HOLDOUT_SPLIT).to_numpy()
+    X = windows[list(M.FEATURES)].to_numpy(float)
+    rows = jobs.count_model_holdout(spark, sf001).collect()
+    assert {row.band for row in rows} == {"pos", "neutral", "neg"}
+    for row in rows:
+        y = windows[f"{row.band}_count"].to_numpy(float)
+        intercept, w = elastic_net(X[train], y[train])
+        miss = y[~train] - X[~train] @ w - intercept
+        assert (row.train_windows, row.test_windows) == (train.sum(), (~train).sum())
+        assert row.rmse == pytest.approx(np.sqrt((miss**2).mean()), abs=1e-4)
+        assert row.mae == pytest.approx(np.abs(miss).mean(), abs=1e-4)
+        assert row.baseline_rmse == pytest.approx(np.sqrt(((y[~train] - y[train].mean()) ** 2).mean()), abs=1e-9)
+
+
+def test_comparison_shows_the_same_differences_as_the_baseline_report(spark, sf001):
+    columns = ["start", "pos_diff", "neutral_diff", "neg_diff"]
+    report = live.live_vs_baseline(spark, sf001).select(columns)
+    full = live.live_comparison(spark, sf001).select(columns)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, report.collect()))

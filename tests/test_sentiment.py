@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from murmur.functions.sentiment import Scorer
+from murmur.plans import history
 from tests.scoring_reference import score as reference_score
 
 LEXICON = {"good": 2.0, "great": 3.0, "bad": -2.0, "awful": -3.0, ":)": 1.5}
@@ -92,7 +93,8 @@ def test_joined_lexicon_scores_like_the_embedded_one(spark, sf01):
     modifiers = spark.read.parquet(f"{sf01}/modifiers.parquet")
     embedded = Scorer.from_tables(lexicon, modifiers)
     joined = Scorer.from_tables(lexicon, modifiers, max_rows=10)
-    assert embedded.lexicon_table is None and joined.lexicon_table is not None
+    assert embedded.lexicon_table is None and embedded.modifier_table is None
+    assert joined.lexicon_table is not None and joined.modifier_table is not None
     texts = spark.read.parquet(f"{sf01}/statuses.parquet").select(
         "id", F.coalesce("extended_tweet.full_text", "text").alias("t")
     ).distinct()
@@ -101,3 +103,24 @@ def test_joined_lexicon_scores_like_the_embedded_one(spark, sf01):
     a = embedded.score_column(texts, "t", "s", hits_output="h", key=["id"])
     b = joined.score_column(texts, "t", "s", hits_output="h", key=["id"])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_joined_tables_score_copies_of_a_row_alike(spark):
+    entries = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
+    kinds = spark.createDataFrame(list(MODIFIERS.items()), "token string, kind string")
+    scorer = Scorer.from_tables(entries, kinds, max_rows=1)
+    texts = spark.createDataFrame([(1, "not good, :) !"), (1, "not good, :) !"), (2, "x")], "id long, t string")
+    want = reference_score("not good, :) !", LEXICON, MODIFIERS)
+    got = scorer.score_column(texts, "t", "s", key=["id"]).orderBy("id").collect()
+    assert [(r.id, r.s) for r in got] == [(1, want), (1, want), (2, 0.0)]
+
+
+def test_rescored_history_agrees_with_plain_python(spark, sf001):
+    scorer = Scorer.from_tables(*(spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("lexicon", "modifiers")))
+    posts = {(r.path, r.line_no): r for r in history.parse_history_lines(spark, sf001).where("text IS NOT NULL").collect()}
+    rows = history.rescore_history(spark, sf001).collect()
+    assert len(rows) == len(posts) > 0
+    for row in rows:
+        post = posts[row.path, row.line_no]
+        assert row.stored == post.sentiment
+        assert row.rescored == reference_score(post.text, scorer.lexicon, scorer.modifiers)
