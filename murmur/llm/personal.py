@@ -5,8 +5,8 @@ pattern and check. The same person's number or address often appears again in
 another form that no pattern accepts. So every number of seven digits or more,
 and every word with an ``@``, becomes a node of a random field over the
 document: pattern matches have a fixed label, the others a preference learned
-from the corpus for their shape. Neighbours and, however far apart, tokens with
-the same digits or letters prefer the same label. Loopy belief propagation
+from the corpus for their shape. Neighbours and, however far apart, forms of
+the same number or address prefer the same label. Loopy belief propagation
 settles the labels; tokens labelled as personal data are added as ``like_``
 spans, for example ``like_phone``.
 """
@@ -113,11 +113,47 @@ def other_tokens(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     return free
 
 
-def similar_keys(token: str) -> list[str]:
-    """What a token shares with its other forms: the last ten digits of a number, the name before an ``@``."""
-    digits = NOT_DIGIT.sub("", token)
+def similar_keys(token: str) -> set[str]:
+    """What a token shares with its other forms: the last ten digits of a number, the name before an ``@``.
+
+    Leading zeros do not count. Numbers are taken with and without a ``(0)``,
+    which is dialled only within a country.
+    """
+    keys = set()
+    if len(NOT_DIGIT.sub("", token)) >= 7:
+        keys = {"n" + NOT_DIGIT.sub("", form)[-10:].lstrip("0") for form in (token, token.replace("(0)", ""))}
     name = re.sub(r"[\W_]+", "", token.partition("@")[0]).lower() if "@" in token else ""
-    return [key for key in ("n" + digits[-10:] if len(digits) >= 7 else "", "a" + name if len(name) >= 5 else "") if key]
+    return keys | {"a" + name} if name else keys
+
+
+def endings(key: str) -> list[str]:
+    """The key itself and, for a number, those of the local numbers of seven digits or more that it ends with."""
+    return [key, *("n" + key[-size:] for size in range(7, len(key) - 1) if key[0] == "n")]
+
+
+def similar_pairs(tokens: list[str], labels: list[int]) -> list[tuple[int, int]]:
+    """Places of tokens that are probably forms of the same number or address.
+
+    Two numbers are if one ends with the other, as an international number ends
+    with the local one. Tokens with the same key form a chain. Those without a
+    label are also paired with a labelled one directly, or many repeats of a
+    local form would outvote the one full number.
+    """
+    keys = [similar_keys(token) for token in tokens]
+    last: dict[str, int] = {}
+    labelled: dict[str, dict[int, int]] = {}
+    pairs = set()
+    for at, own in enumerate(keys):
+        for key in own:
+            pairs.add((last.get(key, at), at, key[0]))
+            last[key] = at
+            for ending in endings(key) if labels[at] else ():
+                labelled.setdefault(ending, {})[labels[at]] = at
+    pairs.update((*sorted((last[end], at)), key[0]) for key, at in last.items() for end in endings(key) if end in last)
+    for at, own in enumerate(keys):
+        if not labels[at]:
+            pairs.update((*sorted((other, at)), key[0]) for key in own for other in labelled.get(key, {}).values())
+    return [(first, second) for first, second, _ in sorted(pairs) if first != second]
 
 
 def linked_spans(text: str, spans: list[Span], model: Field) -> list[Span]:
@@ -127,21 +163,16 @@ def linked_spans(text: str, spans: list[Span], model: Field) -> list[Span]:
         return []
     nodes = sorted([(start, end, KINDS.index(kind) + 1) for start, end, kind in spans] + [(*token, 0) for token in free])
     scores = np.zeros((len(nodes), len(KINDS) + 1))
-    last: dict[str, int] = {}
-    edges: list[tuple[int, int, float]] = []
-    for at, (start, end, label) in enumerate(nodes):
-        token = text[start:end]
+    tokens = [text[start:end] for start, end, _ in nodes]
+    edges = [(*pair, model.skip) for pair in similar_pairs(tokens, [label for *_, label in nodes])]
+    for at, (start, _, label) in enumerate(nodes):
         if label:
             scores[at] = -50.0
             scores[at, label] = 0.0
         else:
-            scores[at, 1:] = np.array(model.shapes.get(shape_of(token), [-2.0] * len(KINDS))) - model.caution
+            scores[at, 1:] = np.array(model.shapes.get(shape_of(tokens[at]), [-2.0] * len(KINDS))) - model.caution
         if at and start - nodes[at - 1][1] <= model.reach:
             edges.append((at - 1, at, model.chain))
-        for key in similar_keys(token):
-            if key in last:
-                edges.append((last[key], at, model.skip))
-            last[key] = at
     labels = propagate(scores, edges, model.rounds)
     return [
         (start, end, "like_" + KINDS[label - 1])

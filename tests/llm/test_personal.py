@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from murmur.llm import personal
 
 # The addresses and numbers below are made up for these tests.
@@ -33,6 +35,30 @@ def test_other_forms_of_the_same_number_are_linked():
     assert [(text[a:b], kind) for a, b, kind in added] == [("017 555 7713", "like_phone")]
 
 
+@pytest.mark.parametrize(
+    ("full", "local", "kind"),
+    [
+        ("+33 1 23 45 67 89", "01 23 45 67 89", "phone"),
+        ("+33 (0)1 23 45 67 89", "0033 1 23 45 67 89", "phone"),
+        ("+34 612 345 678", "612 345 678", "phone"),
+        ("+49 30 1234567", "030 1234567", "phone"),
+        ("+49 (0)4321 1234", "0049 4321 1234", "phone"),
+        ("+49 1512 3456789", "01512 3456789", "phone"),
+        ("+1 212 555 0123", "212-555-0123", "phone"),
+        ("bob@corp.example", "bob@corp", "email"),
+    ],
+)
+def test_local_and_short_forms_are_linked(full, local, kind):
+    for text in (f"{full} is the same as {local} here", f"{local}, {local} and {local} are short for {full}"):
+        added = personal.linked_spans(text, personal.pattern_spans(text), personal.Field())
+        assert [(text[a:b].rstrip(","), name) for a, b, name in added] == [(local, "like_" + kind)] * text.replace(full, "").count(local)
+
+
+def test_numbers_with_other_endings_are_not_linked():
+    text = "+34 612 345 678 is not 612 345 679, 5 612 345 or 0000000000"
+    assert personal.linked_spans(text, personal.pattern_spans(text), personal.Field()) == []
+
+
 def test_query_columns_and_odd_rows(spark, scratch_dir):
     rows = [(1, TEXT), (2, None), (3, ""), (1, TEXT), (None, "a@b.cd"), (4, "7" * 100_000), (5, "é a@b.cd")]
     docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, spans string")
