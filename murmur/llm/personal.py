@@ -34,7 +34,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,3}[0-9]){6,}")
-ADDRESS = re.compile(r"[^\s@]*@[^\s@]*")
+ADDRESS = re.compile(r"(?:(?<![^\s@])[^\s@]++)?@[^\s@]*")  # tries each word once, from its start
 NOT_DIGIT = re.compile("[^0-9]+")
 SAMPLE_ROWS = 20_000
 
@@ -158,7 +158,7 @@ def similar_pairs(tokens: list[str], labels: list[int]) -> list[tuple[int, int]]
 
 def linked_spans(text: str, spans: list[Span], model: Field) -> list[Span]:
     """What the random field adds to the spans of a text."""
-    free = other_tokens(text, spans) if spans else []
+    free = other_tokens(text, spans)
     if not free:
         return []
     nodes = sorted([(start, end, KINDS.index(kind) + 1) for start, end, kind in spans] + [(*token, 0) for token in free])

@@ -59,6 +59,20 @@ def test_numbers_with_other_endings_are_not_linked():
     assert personal.linked_spans(text, personal.pattern_spans(text), personal.Field()) == []
 
 
+def test_tokens_are_labelled_without_any_match_in_the_text():
+    token = "300.12.33.144"
+    model = personal.Field({personal.shape_of(token): [-5.0, 4.0, -5.0, -5.0]})
+    for text in (f"Ask {token} first", f"Ask {token} first, then write to ann.lee@mail.example.com"):
+        assert personal.linked_spans(text, personal.pattern_spans(text), model) == [(4, 17, "like_ip")]
+
+
+def test_words_with_an_at_sign_match_the_plain_pattern():
+    rng = random.Random(2)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab@@. \n", k=20))
+        assert [m.span() for m in personal.ADDRESS.finditer(text)] == [m.span() for m in re.finditer(r"[^\s@]*@[^\s@]*", text)]
+
+
 def test_query_columns_and_odd_rows(spark, scratch_dir):
     rows = [(1, TEXT), (2, None), (3, ""), (1, TEXT), (None, "a@b.cd"), (4, "7" * 100_000), (5, "é a@b.cd")]
     docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, spans string")
