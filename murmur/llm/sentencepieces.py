@@ -2,8 +2,8 @@
 
 The model file is a protocol buffer. Its pieces, scores, types and normaliser
 settings are read here and rebuilt as a tokenizer of the tokenizers library,
-which encodes batches on several threads. The sentencepiece library encodes the
-same strings for comparison.
+which encodes batches on several threads and gives the ids. The sentencepiece
+library encodes the same strings as a check.
 """
 
 from __future__ import annotations
@@ -146,10 +146,10 @@ class Codec:
         ]
 
     def flagged(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, 1 if both libraries agree on it, else 0, and then its ids."""
+        """For each text, 1 if both libraries agree on it, else 0, and then its ids from the tokenizers library."""
         made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         checked = self.official.encode(texts, num_threads=1)
-        runs = [[int(ours.ids == theirs), *theirs] for ours, theirs in zip(made, checked, strict=True)]
+        runs = [[int(ours.ids == theirs), *ours.ids] for ours, theirs in zip(made, checked, strict=True)]
         if self.by_word and "" in texts:  # what is left of a single space at the end of a text
             runs[texts.index("")] = [1, self.model.pieces.index(SPACE)]
         return joined_runs(runs)
@@ -190,9 +190,9 @@ def encoded(docs: DataFrame, data: bytes) -> DataFrame:
     """``doc_id, n_tokens, ids, round_trip, parity`` for every row of ``docs``.
 
     ``round_trip`` says whether decoding the ids gives the text again, and
-    ``parity`` whether the tokenizers and the sentencepiece library agree on
-    every part of it; where they don't, the ids are sentencepiece's. Null and
-    empty texts have no ids. Repeated rows are encoded each.
+    ``parity`` whether the sentencepiece library gives the same ids for every
+    part of it. The ids are those of the tokenizers library. Null and empty
+    texts have no ids. Repeated rows are encoded each.
     """
 
     def convert(batch: pa.RecordBatch) -> dict[str, object]:

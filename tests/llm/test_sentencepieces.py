@@ -23,6 +23,18 @@ def test_ids_and_texts_match_the_official_library(spark, data):
         assert sentencepieces.codec(data).decode(row.ids) == official.decode(row.ids) == text
 
 
+def test_ids_come_from_the_rebuilt_tokenizer(data):
+    class Other:
+        def encode(self, texts, **options):
+            return [[0] for _ in texts]
+
+    codec = sentencepieces.Codec(data)
+    expected = codec.official.encode("Hello world")
+    codec.official = Other()
+    ids, sizes, agreed = codec.encode(["Hello world"])
+    assert ids.tolist() == expected and sizes.tolist() == [len(expected)] and not agreed.any()
+
+
 def test_bytes_that_form_no_character(data):
     codec = sentencepieces.codec(data)
     ids = [codec.model.pieces.index("<0xE6>")]
