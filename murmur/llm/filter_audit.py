@@ -60,7 +60,8 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def later_copies(rows: DataFrame) -> DataFrame:
     """The rows whose text a smaller ``doc_id`` has too, anywhere in the table."""
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return rows.join(first.where("last > first").select("digest", "first"), "digest").where("doc_id > first")
+    repeated = staged(first.where("last > first").select("digest", "first"), "repeated-texts")  # written, so a join can split a common text
+    return rows.join(repeated, "digest").where("doc_id > first")
 
 
 def failing_rows(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Values computed once per distinct string and looked up for whole batches of texts.
 
 Texts repeat their words, so work that depends on one word alone is done once
-per distinct word and worker. A memo holds a bounded number of words; beyond it
-the memo starts anew, which costs time but changes no result.
+per distinct word and worker. A memo holds a bounded number of words. Beyond it
+the memo starts anew, which costs time but changes no result; a ``RunMemo`` then
+keeps the words that came up most often.
 """
 
 from __future__ import annotations
@@ -55,13 +56,31 @@ class RunMemo:
 
     def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = RUN_WORDS) -> None:
         self.compute, self.limit = compute, limit
-        self.forget()
+        self.places, self.uses = Places(), np.zeros(0, np.int64)
+        self.values, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def forget(self) -> None:
-        self.places = Places()
-        self.values, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        """Drop the words used only once, and of the others the less used ones until half of the memo is free."""
+        uses = np.sort(self.uses)[::-1]
+        least = max(2, int(uses[self.limit // 2]) + 1)
+        keep = np.flatnonzero(self.uses >= least)
+        words, places = list(self.places), Places()
+        for word in map(words.__getitem__, keep.tolist()):
+            places[word] = len(places)
+        self.values, lengths = self.runs(keep)
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
+        # Halved, so that words which stopped coming up go at last.
+        self.places, self.uses = places, self.uses[keep] // 2
+
+    def runs(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs at the places ``found`` end to end, and the length of each."""
+        lengths = self.starts[found + 1] - self.starts[found]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.values[np.repeat(self.starts[found] - ends + lengths, lengths) + np.arange(total)], lengths
 
-    def __call__(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: Sequence[str], order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of ``words``, or of the words at the places ``order``, if given."""
         if len(self.places) > self.limit:
             self.forget()
         found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
@@ -70,10 +89,11 @@ class RunMemo:
             joined, sizes = self.compute(new)
             self.values = np.concatenate([self.values, joined])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        lengths = self.starts[found + 1] - self.starts[found]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.values[np.repeat(self.starts[found] - ends + lengths, lengths) + np.arange(total)], lengths
+        found = found if order is None else found[order]
+        uses = np.bincount(found, minlength=len(self.places))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        return self.runs(found)
 
 
 def joined_runs(runs: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

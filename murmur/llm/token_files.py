@@ -18,27 +18,29 @@ in use.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.common import prepare_python, read_table, staged, texts_of, to_arrow
+from murmur.llm.common import prepare_python, read_table, staged, to_arrow
 from murmur.llm.memo import RunMemo, joined_runs
 from murmur.session import run_folder
 
 END_ID = 1
 NO_DOC_ID = np.iinfo(np.int64).min
 FILE_SCHEMA = "part int, name string, width int, docs long, tokens long"
-SEPARATORS = re.compile("[\x1c-\x1f]")
 READ_DOCS = 4096
+# Schemes that Spark and Arrow write differently.
+ADDRESSES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
 MARK, TOGETHER = "\x01", 256
 
 
@@ -57,6 +59,8 @@ class Encoder:
         first, second, both = (self.ids([text])[0] for text in ("ab", "cd", " ab \n\t cd "))
         self.by_word = both == first + second
         self.mark = self.ids([MARK])[0]
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
         self.memo = RunMemo(self.word_ids)
 
     def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,16 +79,17 @@ class Encoder:
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str], end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str] | pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
         end = [] if end_id is None else [end_id]
+        texts = pa.array(texts, pa.large_string())
         if not self.by_word:
-            runs = [ids + end for ids in self.ids(texts)]
+            runs = [ids + end for ids in self.ids(texts.to_pylist())]
             return np.array([i for run in runs for i in run], np.int32), np.array([len(run) for run in runs], np.int64)
-        # str.split() also splits at these four characters, which are no white space to the tokenizer
-        words = [re.split(r"[ \t\n\r\v\f]+", t) if SEPARATORS.search(t) else t.split() for t in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        values, lengths = self.memo([word for text in words for word in text])
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.lowers else texts)
+        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        known = words.flatten().dictionary_encode()
+        values, lengths = self.memo(known.dictionary.to_pylist(), known.indices.to_numpy())
         sizes = np.add.reduceat(np.append(lengths, 0), np.cumsum(counts) - counts) * (counts > 0)
         if end_id is not None:
             values = np.insert(values, np.cumsum(sizes), end_id)
@@ -97,6 +102,14 @@ def encoder(description: str) -> Encoder:
     return Encoder(description)
 
 
+def store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of an address written as Spark writes it."""
+    for scheme, same in ADDRESSES.items():
+        if address.startswith(scheme):
+            address = same + address.removeprefix(scheme)
+    return fs.FileSystem.from_uri(address)
+
+
 def write_tokens(docs: DataFrame, folder: str, description: str, end_id: int | None = END_ID) -> DataFrame:
     """Encode ``doc_id, text`` into token files in ``folder``; returns the manifest.
 
@@ -114,7 +127,7 @@ def write_tokens(docs: DataFrame, folder: str, description: str, end_id: int | N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         part, name = task.partitionId(), f"part-{task.partitionId():06d}-{task.taskAttemptId()}"
-        files, path = fs.FileSystem.from_uri(folder)
+        files, path = store(folder)
         files.create_dir(path, recursive=True)
         coder, sizes, ids = encoder(description), [], []
         out = None
@@ -123,7 +136,7 @@ def write_tokens(docs: DataFrame, folder: str, description: str, end_id: int | N
                 continue
             if out is None:
                 out = files.open_output_stream(f"{path}/{name}.tokens")
-            values, lengths = coder.encode(texts_of(batch), end_id)
+            values, lengths = coder.encode(batch.column("text").fill_null(""), end_id)
             out.write(values.astype(f"<u{width}").tobytes())
             sizes.append(lengths)
             ids.append(batch.column("doc_id").cast(pa.int64()).fill_null(int(NO_DOC_ID)).to_numpy(zero_copy_only=False))
@@ -145,7 +158,7 @@ def write_tokens(docs: DataFrame, folder: str, description: str, end_id: int | N
 
 def mapped(folder: str, name: str, dtype: str) -> np.ndarray:
     """A file of the folder as an array: memory-mapped if it is local, else read."""
-    files, path = fs.FileSystem.from_uri(f"{folder}/{name}")
+    files, path = store(f"{folder}/{name}")
     if isinstance(files, fs.LocalFileSystem):
         return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
     with files.open_input_file(path) as source:

@@ -40,3 +40,8 @@ def test_tokenizer_that_keeps_white_space(description):
     assert not whole.by_word
     ids, sizes = whole.encode(["a  b", ""], None)
     assert whole.tokenizer.decode(ids.tolist()) == "a  b" and sizes.tolist() == [len(ids), 0]
+
+
+def test_addresses_of_object_stores():
+    files, path = token_files.store("dbfs:/tokens/part")
+    assert path == "/dbfs/tokens/part" and files.type_name == "local"
