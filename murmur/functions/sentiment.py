@@ -17,34 +17,31 @@ The adjusted valences are summed; a non-zero sum moves away from zero for each
 ``S / sqrt(S * S + alpha)`` and rounded half away from zero. A text with no hit
 scores 0.0 and a null text scores null.
 
-The lexicon and the modifier words are usually small lookup tables. Up to
-``MAX_TABLE_ROWS`` rows they are read once and embedded in the plan as literals,
-so scoring is a per-row projection: no join, no shuffle and no Python worker.
-Every executor gets the literals with the task, like a broadcast. A map
-literal is searched linearly, so each table is split into hash buckets of a
-few keys (an array of small maps indexed by ``xxhash64`` of the token) and a
-lookup scans one bucket whatever the lexicon's size.
+Lexicon, modifiers and 'but' match whatever the case. Of lexicon tokens that
+differ in case alone, the first by code point counts.
+
+The lexicon and the modifiers form one dictionary, which the tokens of all posts
+are joined with once. Only the tokens found travel on: they are gathered per
+post and scored there. A dictionary of a checked size is broadcast, so its join
+moves no token.
 """
 
 from __future__ import annotations
 
-import math
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import xxhash
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.functions.arrays import exploded
+from murmur.functions.lookup import bounded
 from murmur.functions.text import white_space_tokens
+from murmur.session import checkpoint_root
 
-# Largest lookup table embedded in a plan; a bigger one is joined with the
-# tokens instead of being shipped with every task.
-MAX_TABLE_ROWS = 50_000
-
-# Punctuation stripped from token edges: the ASCII punctuation characters.
-EDGE_PUNCTUATION = "[" + "".join("\\" + c for c in string.punctuation) + "]+"
+# Punctuation stripped from token edges: that of ASCII, symbols included, and of Unicode.
+EDGE_PUNCTUATION = r"[\p{P}" + "".join("\\" + c for c in string.punctuation) + "]+"
 EDGE_PATTERN = f"^{EDGE_PUNCTUATION}|{EDGE_PUNCTUATION}$"
 
 
@@ -70,179 +67,26 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def _embeddable(table: DataFrame, max_rows: int) -> tuple[dict, DataFrame | None]:
-    """The rows ``token, value`` of ``table`` as a dictionary, or the table itself if it has more than ``max_rows``."""
-    rows = table.limit(max_rows + 1).collect()
-    return (dict(rows), None) if len(rows) <= max_rows else ({}, table)
-
-
-# Keys per hash bucket of a lookup table.
-BUCKET_KEYS = 8
-# Seed of Spark's xxhash64.
-XXHASH_SEED = 42
-
-
-def spark_xxhash64(token: str) -> int:
-    """Spark's ``xxhash64`` of a string, as a signed 64-bit integer."""
-    value = xxhash.xxh64_intdigest(token.encode("utf-8"), seed=XXHASH_SEED)
-    return value - (1 << 64) if value >= 1 << 63 else value
-
-
-class LookupTable:
-    """A string-keyed literal table split into hash buckets of a few keys each."""
-
-    def __init__(self, table: dict, value_type: str):
-        self.size = max(1, math.ceil(len(table) / BUCKET_KEYS))
-        groups: list[list] = [[] for _ in range(self.size)]
-        for key in sorted(table):
-            groups[spark_xxhash64(key) % self.size].append(key)
-        self.buckets = F.array(
-            *[
-                F.map_from_arrays(
-                    F.lit(keys).cast("array<string>"), F.lit([table[k] for k in keys]).cast(f"array<{value_type}>")
-                )
-                for keys in groups
-            ]
-        )
+def dictionary(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """``form, token, valence, kind``: one row per lower-cased token of either table.
 
-    def find(self, key: Column) -> Column:
-        """The value of ``key``, or null."""
-        bucket = F.get(self.buckets, F.pmod(F.xxhash64(key), F.lit(self.size)).cast("int"))
-        return F.try_element_at(bucket, key)
+    ``token`` is the lexicon's own spelling; a token of one table alone has nulls for the other.
+    """
+    form = F.lower("token").alias("form")
+    words = lexicon.dropna(subset=["token", "valence"]).groupBy(form).agg(
+        F.min("token").alias("token"), F.min_by(F.col("valence").cast("double"), "token").alias("valence")
+    )
+    kinds = modifiers.dropna(subset=["token", "kind"]).groupBy(form).agg(F.min_by("kind", "token").alias("kind"))
+    return words.join(kinds, "form", "full")
 
 
 class Scorer:
-    """Scores texts with a lexicon and modifier words under ``Rules``."""
+    """Scores texts with the tables ``lexicon`` (token, valence) and ``modifiers`` (token, kind) under ``Rules``."""
 
-    def __init__(
-        self,
-        lexicon: dict[str, float],
-        modifiers: dict[str, str],
-        rules: Rules = DEFAULT_RULES,
-        lexicon_table: DataFrame | None = None,
-        modifier_table: DataFrame | None = None,
-    ):
-        """``lexicon_table`` and ``modifier_table`` (token, value), when given, replace the
-        embedded entries: hits are then found by joining each post's tokens with them
-        (see ``score_column``)."""
-        self.lexicon = dict(lexicon)
-        self.modifiers = dict(modifiers)
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame, rules: Rules = DEFAULT_RULES):
+        checkpoint_root(lexicon.sparkSession)
+        self.entries = bounded(dictionary(lexicon, modifiers).checkpoint())
         self.rules = rules
-        self.lexicon_table = lexicon_table
-        self.modifier_table = modifier_table
-        self._lexicon = LookupTable({k: float(v) for k, v in self.lexicon.items()}, "double")
-        self._modifier = LookupTable(self.modifiers, "string")
-
-    @classmethod
-    def from_tables(
-        cls,
-        lexicon: DataFrame,
-        modifiers: DataFrame,
-        rules: Rules = DEFAULT_RULES,
-        max_rows: int = MAX_TABLE_ROWS,
-    ) -> "Scorer":
-        """Build a scorer from ``(token, valence)`` and ``(token, kind)`` tables.
-
-        A table of up to ``max_rows`` rows is embedded in the plan; a larger one is
-        joined with the tokens instead.
-        """
-        words, lexicon_table = _embeddable(
-            lexicon.select("token", F.col("valence").cast("double").alias("value")).dropna(), max_rows
-        )
-        kinds, modifier_table = _embeddable(modifiers.select("token", F.col("kind").alias("value")).dropna(), max_rows)
-        return cls(words, kinds, rules, lexicon_table=lexicon_table, modifier_table=modifier_table)
-
-    # -- per-token arrays -------------------------------------------------
-    def _lookup(self, table: LookupTable, lowered: Column, bare: Column) -> Column:
-        return F.zip_with(
-            lowered, bare, lambda whole, stripped: F.coalesce(table.find(whole), table.find(stripped))
-        )
-
-    def annotate(self, df: DataFrame, text: str, prefix: str = "_s_", key: list[str] | None = None) -> DataFrame:
-        """Add per-token arrays: tokens, lexicon key hit, valence and modifier kind."""
-        toks, low, bare = prefix + "toks", prefix + "low", prefix + "bare"
-        df = df.withColumn(toks, white_space_tokens(F.col(text)))
-        df = df.withColumn(low, F.transform(F.col(toks), F.lower))
-        df = df.withColumn(
-            bare, F.transform(F.col(low), lambda t: F.regexp_replace(t, EDGE_PATTERN, ""))
-        )
-        if self.lexicon_table is not None:
-            hit = prefix + "hit"
-            df = self._joined(df, self.lexicon_table, hit, prefix, key)
-            df = df.withColumns({prefix + "key": F.col(hit)["k"], prefix + "val": F.col(hit)["v"]})
-        else:
-            lex = self._lexicon
-            df = df.withColumn(
-                prefix + "key",
-                F.zip_with(
-                    F.col(low),
-                    F.col(bare),
-                    lambda whole, stripped: F.when(lex.find(whole).isNotNull(), whole).when(
-                        lex.find(stripped).isNotNull(), stripped
-                    ),
-                ),
-            )
-            df = df.withColumn(prefix + "val", F.transform(F.col(prefix + "key"), lambda k: lex.find(k)))
-        if self.modifier_table is not None:
-            modifier = prefix + "modifier"
-            df = self._joined(df, self.modifier_table, modifier, prefix, key)
-            return df.withColumn(prefix + "kind", F.col(modifier)["v"])
-        return df.withColumn(prefix + "kind", self._lookup(self._modifier, F.col(low), F.col(bare)))
-
-    def _joined(self, df: DataFrame, table: DataFrame, output: str, prefix: str, key: list[str] | None) -> DataFrame:
-        """Add ``output``: for each token the entry ``k, v`` of ``table`` (token, value) that it hits, or null.
-
-        A token is sought whole and, where that differs, without its edge
-        punctuation. One equi-join finds both and keeps hits only (hot tokens are
-        split by adaptive skew handling); the hits of a row are then grouped by
-        ``key`` and put back at their positions. Copies of a row share their hits.
-        """
-        if not key:
-            raise ValueError("scoring with a joined table needs key columns that identify each row")
-        low, bare = F.col(prefix + "low"), F.col(prefix + "bare")
-        tokens = df.select(*key, F.posexplode(F.arrays_zip(low.alias("w"), bare.alias("b"))).alias("pos", "t"))
-        whole = F.struct(F.lit(True).alias("whole"), F.col("t.w").alias("token"))
-        stripped = F.struct(F.lit(False).alias("whole"), F.col("t.b").alias("token"))
-        forms = F.when(F.col("t.w") == F.col("t.b"), F.array(whole)).otherwise(F.array(whole, stripped))
-        found = tokens.select(*key, "pos", F.explode(forms).alias("f")).select(*key, "pos", "f.*").join(table, "token")
-        entry = F.struct("pos", F.struct(F.col("token").alias("k"), F.col("value").alias("v")).alias("hit"))
-        per_row = found.groupBy(*key).agg(
-            F.map_from_entries(F.collect_set(F.when(F.col("whole"), entry))).alias(prefix + "of_whole"),
-            F.map_from_entries(F.collect_set(F.when(~F.col("whole"), entry))).alias(prefix + "of_bare"),
-        )
-        maps = [F.col(prefix + name) for name in ("of_whole", "of_bare")]
-        placed = F.transform(low, lambda t, i: F.coalesce(*[F.try_element_at(m, i) for m in maps]))
-        return df.join(per_row, key, "left").withColumn(output, placed).drop(prefix + "of_whole", prefix + "of_bare")
-
-    def _adjusted(self, text: Column, prefix: str) -> Column:
-        r = self.rules
-        toks, val, kind, bare = (F.col(prefix + n) for n in ("toks", "val", "kind", "bare"))
-        has_lower = F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False))
-        contrast_at = F.array_position(bare, r.contrast_word)
-
-        def adjust(v: Column, i: Column) -> Column:
-            sign = F.signum(v)
-            tok = F.get(toks, i)
-            is_caps = tok.rlike(r"\p{L}") & ~tok.rlike(r"\p{Ll}")
-            v1 = v + F.when(is_caps & has_lower, sign * r.caps).otherwise(F.lit(0.0))
-            previous = [F.get(kind, i - j) for j in range(1, r.reach + 1)]
-            steps = sum(
-                (F.when(k == "booster", 1).when(k == "dampener", -1).otherwise(0) for k in previous),
-                F.lit(0),
-            )
-            v2 = v1 + sign * r.degree * steps
-            negated = F.coalesce(F.greatest(*[k == "negator" for k in previous]), F.lit(False))
-            v3 = F.when(negated, v2 * r.negation).otherwise(v2)
-            pos = i + 1
-            v4 = (
-                F.when(contrast_at == 0, v3)
-                .when(pos < contrast_at, v3 * r.before_but)
-                .when(pos > contrast_at, v3 * r.after_but)
-                .otherwise(v3)
-            )
-            return F.when(v.isNotNull(), v4)
-
-        return F.transform(val, adjust)
 
     def score_column(
         self,
@@ -250,44 +94,104 @@ class Scorer:
         text: str,
         output: str = "sentiment",
         hits_output: str | None = None,
-        key: list[str] | None = None,
+        key: Sequence[str] = ("id",),
     ) -> DataFrame:
         """Add ``output``, the compound score of column ``text``.
 
-        With ``hits_output``, also add the lexicon keys hit by the text (one per
-        occurrence, in order), taken from the same pass over the tokens. ``key``
-        names columns that identify each row; it is needed only when a table
-        is joined rather than embedded.
+        With ``hits_output``, also add the lexicon tokens that the text hits, one
+        per occurrence, in order. ``key`` names columns that identify each row;
+        copies of a row get the same score.
         """
-        r = self.rules
-        prefix = "_s_"
-        df = self.annotate(df, text, prefix, key)
-        t = F.col(text)
-        df = df.withColumn(prefix + "adj", self._adjusted(t, prefix))
-        total = F.aggregate(
-            F.col(prefix + "adj"), F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0))
+        names = {name: f"_key_{place}" for place, name in enumerate(key)}
+        scored = self._scores(df.select(*[F.col(k).alias(n) for k, n in names.items()], F.col(text).alias("_text")), list(names.values()))
+        same = F.lit(True)
+        for name, other in names.items():
+            same = same & F.col(name).eqNullSafe(F.col(other))
+        joined = df.withColumn("_scorable", F.col(text).isNotNull()).join(scored, same, "left")
+        added = {output: F.when(F.col("_scorable"), F.coalesce("_score", F.lit(0.0)))}
+        if hits_output:
+            added[hits_output] = F.when(F.col("_scorable"), F.coalesce("_hits", F.array().cast("array<string>")))
+        return joined.withColumns(added).drop("_scorable", "_score", "_hits", *names.values())
+
+    def _scores(self, texts: DataFrame, key: list[str]) -> DataFrame:
+        """``key, _score, _hits`` of the texts with a token of the dictionary."""
+        r, text = self.rules, F.col("_text")
+        split = texts.select(
+            *key,
+            white_space_tokens(text).alias("tokens"),
+            text.rlike(r"\p{Ll}").alias("has_lower"),
+            F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(r.max_exclamations)).alias("bangs"),
         )
-        df = df.withColumn(prefix + "sum", total)
-        s = F.col(prefix + "sum")
-        bangs = F.least(
-            F.length(t) - F.length(F.regexp_replace(t, "!", "")), F.lit(r.max_exclamations)
+        bare = F.transform("tokens", lambda t: F.regexp_replace(F.lower(t), EDGE_PATTERN, ""))
+        split = split.withColumn("bare", bare)
+        each = F.transform(
+            "tokens",
+            lambda t, i: F.struct(
+                i.alias("pos"),
+                F.lower(t).alias("whole"),
+                F.get("bare", i).alias("bare"),
+                (t.rlike(r"\p{L}") & ~t.rlike(r"\p{Ll}")).alias("caps"),
+            ),
         )
-        df = df.withColumn(prefix + "emph", F.when(s != 0, s + F.signum(s) * r.exclamation * bangs).otherwise(s))
-        e = F.col(prefix + "emph")
-        hit = F.exists(F.col(prefix + "val"), lambda v: v.isNotNull())
-        df = df.withColumn(
-            output,
-            F.when(t.isNull(), F.lit(None).cast("double"))
-            .when(~hit, F.lit(0.0))
-            .otherwise(F.round(e / F.sqrt(e * e + r.alpha), r.digits)),
+        about = F.struct("has_lower", "bangs", F.array_position("bare", r.contrast_word).alias("contrast"))
+        tokens = exploded(split.select(*key, about.alias("about"), each.alias("each")), F.col("each"), "t", *key, "about")
+        whole, stripped = (
+            F.struct(F.lit(step).alias("step"), F.col(f"t.{name}").alias("form")) for step, name in enumerate(("whole", "bare"))
         )
-        if hits_output:
-            df = df.withColumn(hits_output, F.filter(F.col(prefix + "key"), lambda k: k.isNotNull()))
-        return df.drop(*[c for c in df.columns if c.startswith(prefix)])
+        forms = F.when(F.col("t.whole") == F.col("t.bare"), F.array(whole)).otherwise(F.array(whole, stripped))
+        found = exploded(tokens, forms, "f", *key, "about", "t").select(
+            *key, "about", "t.pos", "t.caps", "f.step", "f.form"
+        ).join(self.entries, "form")
+        entry = F.struct("pos", "step", "caps", "token", "valence", "kind")
+        posts = found.groupBy(*key).agg(F.first("about").alias("about"), F.array_sort(F.collect_set(entry)).alias("found"))
+        posts = posts.withColumn("found", self._per_token(F.col("found")))
+        posts = posts.withColumn("sum", F.aggregate(self._adjusted(), F.lit(0.0), lambda total, v: total + v))
+        total = F.col("sum")
+        total = F.when(total != 0, total + F.signum(total) * r.exclamation * F.col("about.bangs")).otherwise(total)
+        hits = F.filter(F.transform("found", lambda h: h["token"]), lambda t: t.isNotNull())
+        return posts.withColumn("sum", total).select(
+            *key, F.round(F.col("sum") / F.sqrt(F.col("sum") * F.col("sum") + r.alpha), r.digits).alias("_score"), hits.alias("_hits")
+        )
+
+    @staticmethod
+    def _per_token(found: Column) -> Column:
+        """One entry per token: what it hits whole goes before what it hits without its edges."""
+
+        def merged(h: Column, i: Column) -> Column:
+            after, before = F.get(found, i + 1), F.get(found, i - 1)
+            other = F.when(after["pos"] == h["pos"], after)
+            own = h["token"].isNotNull()
+            return F.when(
+                ~F.coalesce(before["pos"] == h["pos"], F.lit(False)),
+                F.struct(
+                    h["pos"].alias("pos"),
+                    h["caps"].alias("caps"),
+                    F.when(own, h["token"]).otherwise(other["token"]).alias("token"),
+                    F.when(own, h["valence"]).otherwise(other["valence"]).alias("valence"),
+                    F.coalesce(h["kind"], other["kind"]).alias("kind"),
+                ),
+            )
+
+        return F.filter(F.transform(found, merged), lambda h: h.isNotNull())
+
+    def _adjusted(self) -> Column:
+        """The adjusted valence of every entry of ``found``; 0 for a modifier."""
+        r, contrast = self.rules, F.col("about.contrast")
+
+        def adjust(h: Column, i: Column) -> Column:
+            v, sign = h["valence"], F.signum(h["valence"])
+            v = v + F.when(h["caps"] & F.col("about.has_lower"), sign * r.caps).otherwise(0.0)
+            # No more than ``reach`` entries can stand that close before this one.
+            before = [F.get("found", i - step) for step in range(1, r.reach + 1)]
+            kinds = [F.when(b["pos"] >= h["pos"] - r.reach, b["kind"]) for b in before]
+            steps = sum((F.when(k == "booster", 1).when(k == "dampener", -1).otherwise(0) for k in kinds), F.lit(0))
+            v = v + sign * r.degree * steps
+            negated = F.coalesce(F.greatest(*[k == "negator" for k in kinds]), F.lit(False))
+            v = F.when(negated, v * r.negation).otherwise(v)
+            place = h["pos"] + 1
+            weight = (
+                F.when((contrast == 0) | (place == contrast), 1.0).when(place < contrast, r.before_but).otherwise(r.after_but)
+            )
+            return F.coalesce(v * weight, F.lit(0.0))
 
-    def hit_tokens(self, df: DataFrame, text: str, output: str = "hits", key: list[str] | None = None) -> DataFrame:
-        """Add ``output``: the lexicon keys hit by the text, one per occurrence, in order."""
-        prefix = "_h_"
-        df = self.annotate(df, text, prefix, key)
-        df = df.withColumn(output, F.filter(F.col(prefix + "key"), lambda k: k.isNotNull()))
-        return df.drop(*[c for c in df.columns if c.startswith(prefix)])
+        return F.transform("found", adjust)

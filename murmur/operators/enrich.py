@@ -2,7 +2,7 @@
 
 Filters run before any text work: the retweet rule on the short text, the
 language tag, then the tracked phrases on the full text. Copies of a status
-(same id, identical rows) are dropped after the filters, so the shuffle by id
+(same id, identical rows) are dropped with the phrase matching, so that shuffle
 carries only the survivors. URL stripping and scoring are projections.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.sentiment import Scorer
 from murmur.functions.text import full_text, is_retweet, strip_urls
-from murmur.operators.phrases import PhraseMatcher, TrackedPhrases
+from murmur.operators.phrases import TrackedPhrases
 
 LANGUAGES = ("en",)
 
@@ -43,23 +43,12 @@ def with_full_text(statuses: DataFrame, name: str = "full_text") -> DataFrame:
     return statuses.withColumn(name, full_text(F.col("text"), F.col("extended_tweet")))
 
 
-def tracked(
-    statuses: DataFrame, phrases: PhraseMatcher | TrackedPhrases, text_col: str = "full_text"
-) -> DataFrame:
-    """Statuses whose ``text_col`` matches at least one tracked phrase."""
-    if isinstance(phrases, TrackedPhrases):
-        return phrases.keep_matching(statuses, "id", text_col)
-    tokens = phrases.with_tokens(statuses, text_col, "_tokens")
-    return tokens.where(phrases.any_match(F.col("_tokens"))).drop("_tokens")
-
-
 def enrich(
     statuses: DataFrame,
-    matcher: PhraseMatcher | TrackedPhrases,
+    phrases: TrackedPhrases,
     scorer: Scorer,
     languages: Sequence[str] = LANGUAGES,
     keep: Sequence[str] = (),
-    dedupe: bool = True,
     hits: str | None = None,
 ) -> DataFrame:
     """Scored posts ``id, timestamp, text, sentiment`` (plus ``keep`` columns).
@@ -68,11 +57,9 @@ def enrich(
     tracked phrase; the text is the full text with URLs stripped. ``hits``
     names an optional column of the lexicon keys each text hit.
     """
-    kept = tracked(with_full_text(in_languages(drop_retweets(statuses), languages)), matcher)
+    candidates = with_full_text(in_languages(drop_retweets(statuses), languages))
     extra = [c for c in keep if c not in ("id", "created_at", "full_text", "timestamp", "text", "sentiment")]
-    kept = kept.select("id", "created_at", "full_text", *extra)
-    if dedupe:
-        kept = kept.distinct()
+    kept = phrases.matching(candidates.select("id", "created_at", "full_text", *extra), "full_text")
     carried = extra + (["full_text"] if "full_text" in keep else [])
     cleaned = kept.select(
         "id",

@@ -1,198 +1,68 @@
 """Matching texts against tracked phrases.
 
 A phrase matches a text when every one of its words is among the text's word
-tokens, in any order (see ``murmur.functions.text.words``). The phrase table is
-small: up to ``MAX_PHRASES`` phrases are read once and compiled into one
-expression per row (``array_contains`` tests), which needs no join or shuffle.
-A larger phrase table is matched with ``match_by_join``, an equi-join of word
-tokens that scales with both sides.
+tokens, in any order (see ``murmur.functions.text.words``). Each phrase is filed
+under its rarest word, the one that the fewest phrases hold. A text looks up its
+distinct words in that index, and only for the phrases found there are the other
+words sought among its tokens, so the work per text doesn't grow with the number
+of phrases. The index is broadcast in blocks of a bounded size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.arrays import exploded
 from murmur.functions.text import words
+from murmur.session import checkpoint_root
 
-MAX_PHRASES = 2_000
+BLOCK_PHRASES = 500_000
 
 
-@dataclass(frozen=True)
-class Phrase:
-    phrase_id: int
-    words: tuple[str, ...]
-    topic: str
+def phrase_index(phrases: DataFrame) -> DataFrame:
+    """``word, phrase_id, topic, others``: each phrase under its rarest word, with its other words.
 
-
-class PhraseMatcher:
-    """Compiled tracked phrases.
-
-    Each expression takes a token array and evaluates it exactly once: the
-    tokens are the argument of one ``aggregate`` that collects the phrase
-    words present, and its finish function tests every phrase on that small
-    set. Filters that Catalyst pushes down and inlines therefore never
-    re-tokenise a text per phrase.
+    Of equally rare words the longest is taken. Phrases without a word are left out.
     """
-
-    def __init__(self, phrases: list[Phrase]):
-        self.phrases = [p for p in phrases if p.words]
-        self._words = sorted({w for p in self.phrases for w in p.words})
-
-    @staticmethod
-    def with_tokens(df: DataFrame, text_col: str, tokens_col: str = "_tokens") -> DataFrame:
-        """Add the word tokens of ``text_col`` as ``tokens_col``."""
-        return df.withColumn(tokens_col, words(F.col(text_col)))
-
-    @classmethod
-    def from_table(cls, tracked_phrases: DataFrame, max_rows: int = MAX_PHRASES) -> "PhraseMatcher":
-        rows = (
-            tracked_phrases.select(
-                "phrase_id", F.array_distinct(words(F.col("phrase"))).alias("w"), "topic"
-            )
-            .limit(max_rows + 1)
-            .collect()
-        )
-        if len(rows) > max_rows:
-            raise ValueError(f"more than {max_rows} tracked phrases; use match_by_join")
-        return cls([Phrase(int(r["phrase_id"]), tuple(r["w"]), r["topic"]) for r in rows])
-
-    def _over_found(self, tokens: Column, finish) -> Column:
-        """``finish(found)`` where ``found`` is the set of phrase words among ``tokens``."""
-        vocabulary = F.lit(self._words).cast("array<string>")
-        return F.aggregate(
-            tokens,
-            F.array().cast("array<string>"),
-            lambda found, t: F.when(
-                F.array_contains(vocabulary, t) & ~F.array_contains(found, t), F.concat(found, F.array(t))
-            ).otherwise(found),
-            finish,
-        )
-
-    def _phrase_table(self) -> Column:
-        return F.array(
-            *[
-                F.struct(
-                    F.lit(p.phrase_id).cast("bigint").alias("phrase_id"),
-                    F.lit(p.topic).alias("topic"),
-                    F.lit(list(p.words)).cast("array<string>").alias("words"),
-                )
-                for p in self.phrases
-            ]
-        )
-
-    def matches(self, tokens: Column) -> Column:
-        """``array<struct<phrase_id, topic>>`` of the phrases matched by ``tokens``."""
-        if not self.phrases:
-            return F.array().cast("array<struct<phrase_id:bigint,topic:string>>")
-        table = self._phrase_table()
-        return self._over_found(
-            tokens,
-            lambda found: F.transform(
-                F.filter(table, lambda p: F.size(F.array_except(p.getField("words"), found)) == 0),
-                lambda p: F.struct(p.getField("phrase_id").alias("phrase_id"), p.getField("topic").alias("topic")),
-            ),
-        )
-
-    def any_match(self, tokens: Column) -> Column:
-        """True when ``tokens`` match at least one phrase."""
-        if not self.phrases:
-            return F.lit(False)
-        table = self._phrase_table()
-        return self._over_found(
-            tokens,
-            lambda found: F.exists(table, lambda p: F.size(F.array_except(p.getField("words"), found)) == 0),
-        )
-
-    def topics(self, tokens: Column) -> Column:
-        """Distinct topics with at least one matched phrase."""
-        return F.array_distinct(F.transform(self.matches(tokens), lambda m: m.getField("topic")))
-
-
-def match_by_join(docs: DataFrame, tracked_phrases: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, phrase_id, topic)`` matches via a join on word tokens; for any phrase-table size."""
-    # Copies of a document must not count a word twice.
-    doc_words = exploded(docs, F.array_distinct(words(F.col(text_col))), "word", F.col(id_col).alias("id")).distinct()
-    phrase_words = tracked_phrases.select(
-        "phrase_id", "topic", F.array_distinct(words(F.col("phrase"))).alias("w")
-    ).where(F.size("w") > 0)
-    phrase_words = phrase_words.select(
-        "phrase_id", "topic", F.size("w").alias("n_words"), F.explode("w").alias("word")
-    )
-    return (
-        doc_words.join(phrase_words, "word")
-        .groupBy("id", "phrase_id", "topic", "n_words")
-        .count()
-        .where(F.col("count") == F.col("n_words"))
-        .select("id", "phrase_id", "topic")
-    )
+    split = phrases.select("phrase_id", "topic", F.array_distinct(words(F.col("phrase"))).alias("words")).distinct()
+    each = split.select("*", F.explode("words").alias("word"))
+    uses = each.groupBy("word").agg(F.count("*").alias("uses"))
+    rarity = F.struct("uses", -F.length("word"), "word")
+    rarest = each.join(uses, "word").groupBy("phrase_id", "topic", "words").agg(F.min_by("word", rarity).alias("word"))
+    return rarest.select("word", "phrase_id", "topic", F.array_remove("words", F.col("word")).alias("others"))
 
 
 class TrackedPhrases:
-    """Tracked phrases, matched by compiled expressions when the table is small and by a join otherwise.
+    """The phrases ``phrase_id, phrase, topic``, ready to be sought in texts."""
 
-    Up to ``max_literal`` phrases are compiled into per-row expressions (no
-    join, no shuffle). A larger table is matched exactly with
-    ``match_by_join``: word tokens equi-joined with phrase words, then counted
-    per (text, phrase).
-    """
-
-    def __init__(self, table: DataFrame, max_literal: int = MAX_PHRASES):
+    def __init__(self, table: DataFrame):
         self.table = table
-        many = table.limit(max_literal + 1).count() > max_literal
-        self.matcher = None if many else PhraseMatcher.from_table(table, max_literal)
-
-    def pairs(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """``(id, phrase_id, topic)`` for every phrase each document matches."""
-        if self.matcher is None:
-            return match_by_join(docs, self.table, id_col, text_col)
-        tokens = self.matcher.with_tokens(docs.select(F.col(id_col).alias("id"), text_col), text_col)
-        return exploded(tokens, self.matcher.matches(F.col("_tokens")), "m", "id").select(
-            "id", "m.phrase_id", "m.topic"
-        )
+        checkpoint_root(table.sparkSession)
+        self.index = phrase_index(table).checkpoint()
+        self.blocks = max(1, -(-self.index.count() // BLOCK_PHRASES))
 
-    def keep_matching(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """The documents that match at least one phrase."""
-        if self.matcher is None:
-            ids = match_by_join(docs, self.table, id_col, text_col).select(F.col("id").alias(id_col)).distinct()
-            return docs.join(ids, id_col, "left_semi")
-        tokens = self.matcher.with_tokens(docs, text_col, "_tokens")
-        return tokens.where(self.matcher.any_match(F.col("_tokens"))).drop("_tokens")
-
-    def flag(self, docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
-        """``docs`` with a boolean column ``name``: whether the document matches a phrase."""
-        if self.matcher is None:
-            ids = match_by_join(docs, self.table, id_col, text_col).select(F.col("id").alias(id_col)).distinct()
-            hits = ids.withColumn(name, F.lit(True))
-            return docs.join(hits, id_col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-        tokens = self.matcher.with_tokens(docs, text_col)
-        return tokens.withColumn(name, self.matcher.any_match(F.col("_tokens"))).drop("_tokens")
-
-    def matched_rows(self, docs: DataFrame, id_col: str, text_col: str, *keep: str) -> DataFrame:
+    def matched_rows(self, docs: DataFrame, text_col: str, *keep: str) -> DataFrame:
         """``keep`` columns with ``phrase_id, topic``, one row per (document, matched phrase)."""
-        if self.matcher is None:
-            pairs = self.pairs(docs, id_col, text_col).withColumnRenamed("id", id_col)
-            return docs.select(id_col, *[k for k in keep if k != id_col]).join(pairs, id_col).select(
-                *keep, "phrase_id", "topic"
-            )
-        tokens = self.matcher.with_tokens(docs, text_col)
-        return exploded(tokens, self.matcher.matches(F.col("_tokens")), "m", *keep).select(
-            *keep, "m.phrase_id", "m.topic"
-        )
-
-    def topic_rows(self, docs: DataFrame, id_col: str, text_col: str, *keep: str) -> DataFrame:
-        """``keep`` columns with ``topic``, one row per (document, matched topic)."""
-        if self.matcher is None:
-            topics = self.pairs(docs, id_col, text_col).select(F.col("id").alias(id_col), "topic").distinct()
-            return docs.select(id_col, *[k for k in keep if k != id_col]).join(topics, id_col).select(*keep, "topic")
-        tokens = self.matcher.with_tokens(docs, text_col)
-        return exploded(tokens, self.matcher.topics(F.col("_tokens")), "topic", *keep)
-
-    def compiled(self) -> PhraseMatcher:
-        """The compiled matcher, for streams (where the join path would need a second aggregation)."""
-        if self.matcher is None:
-            raise ValueError("too many tracked phrases to match on a stream; raise max_literal")
-        return self.matcher
+        tokens = docs.select(*keep, F.array_distinct(words(F.col(text_col))).alias("_tokens"))
+        each = exploded(tokens, F.col("_tokens"), "_word", *keep, "_tokens")
+        block = F.pmod(F.xxhash64("word"), F.lit(self.blocks))
+        has_others = F.forall("others", lambda word: F.array_contains("_tokens", word))
+        parts = [
+            each.join(F.broadcast(self.index.where(block == number)), F.col("_word") == F.col("word"))
+            .where(has_others)
+            .select(*keep, "phrase_id", "topic")
+            for number in range(self.blocks)
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def matching(self, docs: DataFrame, text_col: str) -> DataFrame:
+        """The distinct documents that match at least one phrase."""
+        return self.matched_rows(docs, text_col, *docs.columns).select(docs.columns).distinct()
+
+    def topic_rows(self, docs: DataFrame, text_col: str, key: str, *keep: str) -> DataFrame:
+        """``keep`` columns with ``topic``, one row per (document, matched topic); ``key`` identifies documents."""
+        matched = self.matched_rows(docs, text_col, *dict.fromkeys([key, *keep])).drop("phrase_id")
+        return matched.distinct().select(*keep, "topic")

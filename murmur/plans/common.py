@@ -39,9 +39,9 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scorer(spark: SparkSession, root: str) -> Scorer:
-    return Scorer.from_tables(read_table(spark, root, "lexicon"), read_table(spark, root, "modifiers"))
+    return Scorer(read_table(spark, root, "lexicon"), read_table(spark, root, "modifiers"))
 
 
 def matcher(spark: SparkSession, root: str) -> TrackedPhrases:
-    """The tracked phrases, compiled when few and joined when many."""
+    """The tracked phrases, indexed."""
     return TrackedPhrases(read_table(spark, root, "tracked_phrases"))

@@ -238,7 +238,7 @@ def live_topic_hourly(
 
     def sums(batch: DataFrame, batch_id: int) -> None:
         posts = decode(batch).where(F.col("timestamp").isNotNull()).withColumn("id", F.struct("partition", "offset"))
-        per_topic = phrases.topic_rows(posts, "id", "text", "timestamp", "sentiment")
+        per_topic = phrases.topic_rows(posts, "text", "id", "timestamp", "sentiment")
         totals = [F.count(F.lit(1)).alias("posts"), F.sum(score).alias("total"), F.count(score).alias("scored")]
         per_hour = per_topic.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour"))
         out(per_hour.agg(*totals, *band_counts(score)), batch_id)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from murmur.functions.arrays import exploded
 from murmur.functions.bands import band_counts
 from murmur.functions import text as T
+from murmur.functions.lookup import bounded
 from murmur.functions.text import full_text, has_url, is_retweet
 from murmur.functions.timecols import utc_day, utc_hour
 from murmur.operators import enrich as E
@@ -43,7 +44,7 @@ def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     texts = statuses(spark, root).select(
         "id", full_text(F.col("text"), F.col("extended_tweet")).alias("full_text")
     )
-    return matcher(spark, root).pairs(texts, "id", "full_text").distinct()
+    return matcher(spark, root).matched_rows(texts, "full_text", "id").distinct()
 
 
 def strip_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -90,12 +91,12 @@ def statuses_window_rollup(spark: SparkSession, root: str) -> DataFrame:
 def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per day, statuses surviving each enrichment filter in turn."""
     ft = F.col("full_text")
-    flagged = matcher(spark, root).flag(E.with_full_text(statuses(spark, root)), "id", "full_text", "k")
-    flags = flagged.select(
+    full = E.with_full_text(statuses(spark, root))
+    tracked = matcher(spark, root).matched_rows(full, "full_text", "id").select(F.col("id").alias("_id")).distinct()
+    flags = full.select(
         "id",
         utc_day(F.col("created_at")).alias("day"),
         (~is_retweet(F.col("retweeted"), F.col("text"))).alias("r"),
-        "k",
         F.coalesce(F.col("lang") == "en", F.lit(False)).alias("l"),
         F.col("extended_tweet.full_text").isNotNull().alias("ext"),
         F.coalesce(has_url(ft), F.lit(False)).alias("url"),
@@ -103,6 +104,7 @@ def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
     )
     # Copies of an id are identical rows with equal flags: one group per id counts them, and no text is shuffled.
     per_status = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_status = per_status.join(tracked, F.col("id") == F.col("_id"), "left").withColumn("k", F.col("_id").isNotNull())
     r, k, l = F.col("r"), F.col("k"), F.col("l")
     kept = r & k & l
     return per_status.groupBy("day").agg(
@@ -181,7 +183,7 @@ def top_authors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 def phrase_daily_matches(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked phrase and day, the enriched posts matching it: count, mean score, bands."""
     posts = enriched_posts(spark, root, keep=("full_text",))
-    joined = matcher(spark, root).matched_rows(posts, "id", "full_text", "id", "timestamp", "sentiment")
+    joined = matcher(spark, root).matched_rows(posts, "full_text", "id", "timestamp", "sentiment")
     return joined.groupBy("phrase_id", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.avg("sentiment").alias("avg_sentiment"),
@@ -192,7 +194,7 @@ def phrase_daily_matches(spark: SparkSession, root: str) -> DataFrame:
 def topic_hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and UTC hour: enriched posts, score statistics and band counts."""
     posts = enriched_posts(spark, root, keep=("full_text",))
-    per_topic = matcher(spark, root).topic_rows(posts, "id", "full_text", "id", "timestamp", "sentiment")
+    per_topic = matcher(spark, root).topic_rows(posts, "full_text", "id", "timestamp", "sentiment")
     return per_topic.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"),
         *win.sentiment_stats(F.col("sentiment")),
@@ -202,8 +204,7 @@ def topic_hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per lexicon token: enriched posts using it, its occurrences and the posts' bands."""
-    sc = scorer(spark, root)
-    posts = E.enrich(statuses(spark, root), matcher(spark, root), sc, hits="hits")
+    posts = enriched_posts(spark, root, hits="hits")
     # A post's occurrences of each token are counted within its array, before any shuffle.
     counted = F.transform(
         F.array_distinct("hits"),
@@ -216,10 +217,7 @@ def lexicon_hit_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("sentiment") > 0.1).alias("pos_posts"),
         F.count_if(F.col("sentiment") < -0.1).alias("neg_posts"),
     )
-    lexicon = read_table(spark, root, "lexicon").select("token", "valence")
-    # An embedded lexicon passed the scorer's size check, so it can be broadcast.
-    if sc.lexicon_table is None:
-        lexicon = F.broadcast(lexicon)
+    lexicon = bounded(read_table(spark, root, "lexicon").select("token", "valence"))
     return per_token.join(lexicon, "token").select(
         "token", "valence", "posts", "hits", "pos_posts", "neg_posts"
     )
@@ -231,7 +229,7 @@ def promotion_bias_daily(spark: SparkSession, root: str) -> DataFrame:
     ``bias`` is how far the repeats move the topic's mean.
     """
     posts = enriched_posts(spark, root, keep=("user_id", "full_text"))
-    per_topic = matcher(spark, root).topic_rows(posts, "id", "full_text", "timestamp", "user_id", "text", "sentiment")
+    per_topic = matcher(spark, root).topic_rows(posts, "full_text", "id", "timestamp", "user_id", "text", "sentiment")
     # Repeats have equal scores, so each group is one text with its number of posts.
     texts = per_topic.groupBy("topic", utc_day(F.col("timestamp")).alias("day"), "user_id", "text").agg(
         F.count(F.lit(1)).alias("n"), F.max("sentiment").alias("score")
@@ -253,7 +251,7 @@ def topic_word_shift_daily(spark: SparkSession, root: str) -> DataFrame:
     """
     phrases = matcher(spark, root)
     posts = E.enrich(statuses(spark, root), phrases, scorer(spark, root), keep=("full_text",), hits="hits")
-    per_topic = phrases.topic_rows(posts, "id", "full_text", "timestamp", "hits")
+    per_topic = phrases.topic_rows(posts, "full_text", "id", "timestamp", "hits")
     # Each post also counts once under a blank, which no token can be: that gives the day's posts.
     blank = " "
     tokens = exploded(per_topic, F.concat(F.array(F.lit(blank)), F.col("hits")), "token", "topic", "timestamp")

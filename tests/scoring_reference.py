@@ -1,36 +1,43 @@
 """A plain-Python statement of the scoring rules, used to check the Spark scorer."""
 
 import math
-import string
 from decimal import ROUND_HALF_UP, Decimal
 
+import regex
+
+EDGES = regex.compile(r"^[\p{P}$+<=>^`|~]+|[\p{P}$+<=>^`|~]+$")
+
 
 def _bare(token: str) -> str:
-    return token.strip(string.punctuation)
+    return EDGES.sub("", token)
+
+
+def lowered(table: dict) -> dict:
+    """The entries by lower-cased token; of equal ones the first by code point."""
+    out = {}
+    for token in sorted(table):
+        out.setdefault(token.lower(), (token, table[token]))
+    return out
 
 
-def _lookup(table: dict, token: str):
+def lookup(table: dict, token: str):
     low = token.lower()
-    if low in table:
-        return low, table[low]
-    bare = _bare(low)
-    if bare in table:
-        return bare, table[bare]
-    return None, None
+    return table.get(low) or table.get(_bare(low)) or (None, None)
 
 
 def score(text, lexicon, modifiers, caps=0.733, degree=0.293, negation=-0.74, before=0.5, after=1.5,
           bang=0.292, max_bangs=4, alpha=15.0):
     if text is None:
         return None
+    lexicon, modifiers = lowered(lexicon), lowered(modifiers)
     tokens = text.split()
-    kinds = [_lookup(modifiers, t)[1] for t in tokens]
+    kinds = [lookup(modifiers, t)[1] for t in tokens]
     has_lower = any(c.islower() for c in text)
     but_at = next((i for i, t in enumerate(tokens) if _bare(t.lower()) == "but"), None)
     total = 0.0
     hit = False
     for i, tok in enumerate(tokens):
-        _, v = _lookup(lexicon, tok)
+        _, v = lookup(lexicon, tok)
         if v is None:
             continue
         hit = True

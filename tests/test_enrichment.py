@@ -1,6 +1,7 @@
 """Enrichment jobs against a plain-Python statement of the same rules."""
 
 import glob
+import random
 import re
 from collections import Counter
 
@@ -9,10 +10,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from murmur.operators.phrases import PhraseMatcher, match_by_join
+from murmur.operators import phrases as P
 from murmur.plans import live, statuses
 from murmur.sources import history
-from tests.scoring_reference import score
+from tests.scoring_reference import lookup, lowered, score
 
 URL = re.compile(r"(?i)\b(?:https?://|www\.)\S+")
 WORD = regex.compile(r"[\p{L}\p{N}_]+")
@@ -71,16 +72,32 @@ def test_statuses_window_rollup_counts(spark, sf01, expected):
     assert bad.count() == 0
 
 
-def test_join_matching_equals_literal_matching(spark, sf01):
-    phrases = spark.read.parquet(f"{sf01}/tracked_phrases.parquet")
-    docs = spark.read.parquet(f"{sf01}/statuses.parquet").select(
-        "id", F.coalesce("extended_tweet.full_text", "text").alias("t")
-    ).distinct()
-    by_join = {tuple(r) for r in match_by_join(docs, phrases, "id", "t").collect()}
-    matcher = PhraseMatcher.from_table(phrases)
-    literal = matcher.with_tokens(docs, "t").select("id", F.explode(matcher.matches(F.col("_tokens"))).alias("m"))
-    by_literal = {(r["id"], r["m"]["phrase_id"], r["m"]["topic"]) for r in literal.collect()}
-    assert by_join == by_literal and by_join
+def matches(texts, phrases):
+    """``(text id, phrase id, topic)`` by testing every phrase on every text."""
+    sought = [(set(WORD.findall(phrase.lower())), phrase_id, topic) for phrase_id, phrase, topic in phrases]
+    found = set()
+    for doc_id, text in texts:
+        tokens = set(WORD.findall((text or "").lower()))
+        found |= {(doc_id, phrase_id, topic) for w, phrase_id, topic in sought if w and w <= tokens}
+    return found
+
+
+@pytest.mark.parametrize("count", [10, 2_001, 100_000])
+def test_phrases_match_alike_at_every_number(spark, count, monkeypatch):
+    monkeypatch.setattr(P, "BLOCK_PHRASES", 40_000)
+    vocabulary = [f"w{i}" for i in range(300)]
+    rng = random.Random(count)
+    phrases = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(2, 4))), f"t{i % 7}") for i in range(count)]
+    phrases += [(-1, "  W1 ", "one"), (-2, "...", "none"), (-3, "w1 w1", "one"), (-4, "the w2", "two")]
+    texts = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([5, 30])))) for i in range(25)] + [(30, None), (31, ""), (32, "The, W2!")]
+    tracked = P.TrackedPhrases(spark.createDataFrame(phrases, "phrase_id long, phrase string, topic string"))
+    docs = spark.createDataFrame(texts, "id long, t string")
+    want = matches(texts, phrases)
+    rows = [tuple(r) for r in tracked.matched_rows(docs, "t", "id").collect()]
+    assert len(rows) == len(want) and set(rows) == want
+    topics = [tuple(r) for r in tracked.topic_rows(docs, "t", "id", "id").collect()]
+    assert len(topics) == len(set(topics)) and set(topics) == {(doc_id, topic) for doc_id, _, topic in want}
+    assert sorted(r.id for r in tracked.matching(docs, "t").collect()) == sorted({doc_id for doc_id, _, _ in want})
 
 
 def test_strip_urls_matches_python(spark, sf01):
@@ -182,17 +199,10 @@ def test_top_authors_match_python(spark, sf01, expected):
 
 
 def test_lexicon_hit_counts_match_python(spark, sf01, expected):
-    import string
-
     lexicon = {r["token"]: r["valence"] for r in _table(sf01, "lexicon")}
     hits, posts, pos, neg = Counter(), Counter(), Counter(), Counter()
     for _, text, score_ in expected.values():
-        found = []
-        for tok in text.split():
-            low = tok.lower()
-            key = low if low in lexicon else low.strip(string.punctuation)
-            if key in lexicon:
-                found.append(key)
+        found = [key for key in (lookup(lowered(lexicon), token)[0] for token in text.split()) if key]
         hits.update(found)
         for key in set(found):
             posts[key] += 1
@@ -233,23 +243,3 @@ def test_author_sentiment_drift_matches_python(spark, sf01, expected):
     want = {u: sum(b) / len(b) - sum(a) / len(a) for u, (a, b) in per.items() if len(a) >= 3 and len(b) >= 3}
     got = {r["user_id"]: r["drift"] for r in statuses.author_sentiment_drift(spark, sf01).collect()}
     assert got.keys() == want.keys() and got == pytest.approx(want)
-
-
-def test_large_phrase_tables_use_the_join_path(spark, sf01, expected):
-    from murmur.operators import enrich as E
-    from murmur.operators.phrases import TrackedPhrases
-    from murmur.plans.common import scorer
-
-    table = spark.read.parquet(f"{sf01}/tracked_phrases.parquet")
-    small, large = TrackedPhrases(table), TrackedPhrases(table, max_literal=3)
-    assert small.matcher is not None and large.matcher is None
-    raw = spark.read.parquet(f"{sf01}/statuses.parquet")
-    posts = E.enrich(raw, large, scorer(spark, sf01))
-    assert {r["id"]: (r["timestamp"], r["text"], r["sentiment"]) for r in posts.collect()} == expected
-    docs = raw.select("id", F.coalesce("extended_tweet.full_text", "text").alias("t")).distinct()
-    a = small.matched_rows(docs, "id", "t", "id").distinct()
-    b = large.matched_rows(docs, "id", "t", "id").distinct()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    c = small.topic_rows(docs, "id", "t", "id").distinct()
-    d = large.topic_rows(docs, "id", "t", "id").distinct()
-    assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0

@@ -51,6 +51,9 @@ def test_per_day_top_n_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_enrichment_tokenises_once_per_row(spark, sf001):
-    plan = statuses.enriched_posts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+def test_enrichment_reads_and_tokenises_once(spark, sf001):
+    posts = statuses.enriched_posts(spark, sf001)
+    posts.collect()
+    plan = posts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("regexp_extract_all") == 1
+    assert "ReusedExchange" in plan

@@ -11,13 +11,24 @@ LEXICON = {"good": 2.0, "great": 3.0, "bad": -2.0, "awful": -3.0, ":)": 1.5}
 MODIFIERS = {"very": "booster", "slightly": "dampener", "not": "negator"}
 
 
+def _scorer(spark, lexicon=LEXICON, modifiers=MODIFIERS):
+    return Scorer(
+        spark.createDataFrame(list(lexicon.items()), "token string, valence double"),
+        spark.createDataFrame(list(modifiers.items()), "token string, kind string"),
+    )
+
+
+def _table(spark, root, name):
+    return dict(map(tuple, spark.read.parquet(f"{root}/{name}.parquet").collect()))
+
+
 def _scores(spark, scorer, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
-    return [r["sentiment"] for r in scorer.score_column(df, "text").orderBy("i").collect()]
+    return [r["sentiment"] for r in scorer.score_column(df, "text", key=["i"]).orderBy("i").collect()]
 
 
 def test_worked_examples(spark):
-    scorer = Scorer(LEXICON, MODIFIERS)
+    scorer = _scorer(spark)
     cases = {
         "is good": 0.4588,
         "is very good!": 0.5551,
@@ -37,7 +48,7 @@ def test_rules_agree_with_plain_python(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 12))) for _ in range(400)]
     texts += ["ALL CAPS GOOD", "good!!!!!!!", "not very slightly good", "but but good", ":) :)"]
-    scorer = Scorer(LEXICON, MODIFIERS)
+    scorer = _scorer(spark)
     got = _scores(spark, scorer, texts)
     want = [reference_score(t, LEXICON, MODIFIERS) for t in texts]
     assert got == want
@@ -47,34 +58,23 @@ def test_rules_agree_with_plain_python(spark):
 @given(st.lists(st.sampled_from(["good", "GREAT", "awful", "not", "very", "but", "x!", ":)"]), max_size=15))
 def test_scores_stay_in_range(spark, words):
     text = " ".join(words)
-    (value,) = _scores(spark, Scorer(LEXICON, MODIFIERS), [text])
+    (value,) = _scores(spark, _scorer(spark), [text])
     assert -1.0 <= value <= 1.0
     assert value == reference_score(text, LEXICON, MODIFIERS)
 
 
 def test_from_tables_matches_on_real_lexicon(spark, sf01):
-    lexicon = spark.read.parquet(f"{sf01}/lexicon.parquet")
-    modifiers = spark.read.parquet(f"{sf01}/modifiers.parquet")
-    scorer = Scorer.from_tables(lexicon, modifiers)
+    lexicon, modifiers = _table(spark, sf01, "lexicon"), _table(spark, sf01, "modifiers")
+    scorer = _scorer(spark, lexicon, modifiers)
     posts = spark.read.parquet(f"{sf01}/messages.parquet").selectExpr(
         "offset", "get_json_object(cast(value as string), '$.text') AS text"
     ).where("text IS NOT NULL").orderBy("offset").limit(500)
     texts = [r["text"] for r in posts.collect()]
     got = _scores(spark, scorer, texts)
-    want = [reference_score(t, scorer.lexicon, scorer.modifiers) for t in texts]
+    want = [reference_score(t, lexicon, modifiers) for t in texts]
     assert got == want
 
 
-def test_bucket_hash_matches_spark(spark):
-    from pyspark.sql import functions as F
-
-    from murmur.functions.sentiment import spark_xxhash64
-
-    tokens = ["good", ":)", "😀", "最高", "", "naïve", "a" * 300]
-    got = spark.createDataFrame([(t,) for t in tokens], "t string").select(F.xxhash64("t")).collect()
-    assert [r[0] for r in got] == [spark_xxhash64(t) for t in tokens]
-
-
 def test_large_lexicon_agrees_with_plain_python(spark):
     rng = random.Random(11)
     big = dict(LEXICON)
@@ -82,45 +82,53 @@ def test_large_lexicon_agrees_with_plain_python(spark):
         big["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 6)))] = round(rng.uniform(-3, 3), 1)
     vocab = list(big)[:200] + ["very", "not", "but", "slightly"]
     texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(1, 15))) for _ in range(300)]
-    got = _scores(spark, Scorer(big, MODIFIERS), texts)
+    got = _scores(spark, _scorer(spark, big), texts)
     assert got == [reference_score(t, big, MODIFIERS) for t in texts]
 
 
-def test_joined_lexicon_scores_like_the_embedded_one(spark, sf01):
+def test_a_dictionary_of_any_size_scores_alike(spark, sf01, monkeypatch):
     from pyspark.sql import functions as F
 
-    lexicon = spark.read.parquet(f"{sf01}/lexicon.parquet")
-    modifiers = spark.read.parquet(f"{sf01}/modifiers.parquet")
-    embedded = Scorer.from_tables(lexicon, modifiers)
-    joined = Scorer.from_tables(lexicon, modifiers, max_rows=10)
-    assert embedded.lexicon_table is None and embedded.modifier_table is None
-    assert joined.lexicon_table is not None and joined.modifier_table is not None
+    tables = [spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("lexicon", "modifiers")]
     texts = spark.read.parquet(f"{sf01}/statuses.parquet").select(
         "id", F.coalesce("extended_tweet.full_text", "text").alias("t")
     ).distinct()
     # Made up for the test: empty and punctuation-only texts.
     texts = texts.unionByName(spark.createDataFrame([(-1, ""), (-2, "!!! ..."), (-3, None)], "id long, t string"))
-    a = embedded.score_column(texts, "t", "s", hits_output="h", key=["id"])
-    b = joined.score_column(texts, "t", "s", hits_output="h", key=["id"])
+    a = Scorer(*tables).score_column(texts, "t", "s", hits_output="h")
+    monkeypatch.setattr("murmur.functions.lookup.BROADCAST_ROWS", 1)
+    b = Scorer(*tables).score_column(texts, "t", "s", hits_output="h")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_joined_tables_score_copies_of_a_row_alike(spark):
-    entries = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
-    kinds = spark.createDataFrame(list(MODIFIERS.items()), "token string, kind string")
-    scorer = Scorer.from_tables(entries, kinds, max_rows=1)
-    texts = spark.createDataFrame([(1, "not good, :) !"), (1, "not good, :) !"), (2, "x")], "id long, t string")
+def test_copies_and_rows_without_a_key(spark):
+    rows = [(1, "not good, :) !"), (1, "not good, :) !"), (2, "x"), (None, "great")]
+    got = _scorer(spark).score_column(spark.createDataFrame(rows, "id long, t string"), "t", "s").orderBy("id").collect()
     want = reference_score("not good, :) !", LEXICON, MODIFIERS)
-    got = scorer.score_column(texts, "t", "s", key=["id"]).orderBy("id").collect()
-    assert [(r.id, r.s) for r in got] == [(1, want), (1, want), (2, 0.0)]
+    assert [(r.id, r.s) for r in got] == [(None, 0.6124), (1, want), (1, want), (2, 0.0)]
+
+
+def test_case_and_unicode_punctuation(spark):
+    lexicon = LEXICON | {":D": 2.5, "Nice": 1.0, "nice": 3.0, "naïve": -1.0}
+    texts = ["ok :D", "ok :d", "good…", "«good»", "„NAÏVE“ or not", "nice", "NICE day", "“very” good", "good —but— bad"]
+    got = _scores(spark, _scorer(spark, lexicon), texts)
+    assert got == [reference_score(t, lexicon, MODIFIERS) for t in texts]
+    assert got[:2] == [0.6408, 0.5423] and got[2] == got[3] == 0.4588 and got[5] == 0.25
+    df = spark.createDataFrame([(1, "NICE :d, good")], "id long, t string")
+    assert _scorer(spark, lexicon).score_column(df, "t", hits_output="h").first().h == ["Nice", "good"]
+
+
+def test_very_long_text(spark):
+    text = "not very good, bad but great! " * 20_000
+    assert _scores(spark, _scorer(spark), [text]) == [reference_score(text, LEXICON, MODIFIERS)]
 
 
 def test_rescored_history_agrees_with_plain_python(spark, sf001):
-    scorer = Scorer.from_tables(*(spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("lexicon", "modifiers")))
+    lexicon, modifiers = _table(spark, sf001, "lexicon"), _table(spark, sf001, "modifiers")
     posts = {(r.path, r.line_no): r for r in history.parse_history_lines(spark, sf001).where("text IS NOT NULL").collect()}
     rows = history.rescore_history(spark, sf001).collect()
     assert len(rows) == len(posts) > 0
     for row in rows:
         post = posts[row.path, row.line_no]
         assert row.stored == post.sentiment
-        assert row.rescored == reference_score(post.text, scorer.lexicon, scorer.modifiers)
+        assert row.rescored == reference_score(post.text, lexicon, modifiers)
