@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.bands import BANDS
+from murmur.session import exists
 
 FEATURES = ("avg_sentiment", "max_sentiment", "min_sentiment")
 REG_PARAM = 0.3
@@ -40,10 +41,10 @@ class CountModels:
     pipeline: PipelineModel | None = field(default=None, repr=False, compare=False)
 
     def prediction(self, band: str) -> F.Column:
-        w = self.coefficients[band]
-        expr = F.lit(float(self.intercepts[band]))
-        for name, coef in zip(FEATURES, w):
-            expr = expr + F.lit(float(coef)) * F.col(name)
+        """The band's predicted count; null for a model without values, which no history gave."""
+        expr = F.lit(self.intercepts[band]).cast("double")
+        for name, coef in zip(FEATURES, self.coefficients[band]):
+            expr = expr + F.lit(coef).cast("double") * F.col(name)
         return expr
 
     def predict(self, windows: DataFrame) -> DataFrame:
@@ -61,15 +62,24 @@ class CountModels:
             rows, "band string, intercept double, coef_avg double, coef_max double, coef_min double"
         )
 
-    def save(self, path: str) -> None:
-        """Save as an MLlib ``PipelineModel`` (assembler and three regressions)."""
-        if self.pipeline is None:
-            raise ValueError("only fitted models can be saved")
-        self.pipeline.write().overwrite().save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save as an MLlib ``PipelineModel`` if MLlib fitted the models, else as a table of coefficients."""
+        if self.pipeline is not None:
+            self.pipeline.write().overwrite().save(path)
+        else:
+            self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
-    def load(cls, path: str) -> "CountModels":
-        return cls.from_pipeline(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "CountModels":
+        """Models saved in either form."""
+        if exists(spark, f"{path}/stages"):
+            return cls.from_pipeline(PipelineModel.load(path))
+        # One row per band.
+        rows = {row.band: row for row in spark.read.parquet(path).collect()}
+        return cls(
+            {b: row.intercept for b, row in rows.items()},
+            {b: (row.coef_avg, row.coef_max, row.coef_min) for b, row in rows.items()},
+        )
 
     @classmethod
     def from_pipeline(cls, model: PipelineModel) -> "CountModels":

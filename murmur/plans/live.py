@@ -23,12 +23,13 @@ from murmur.functions.timecols import utc_day, utc_hour, utc_hour_of_day
 from murmur.operators import windows as win
 from murmur.operators.baseline import anomalies, baseline_values, summarize
 from murmur.operators.enrich import enrich
+from murmur.operators.forecast import hourly_forecasts
 from murmur.operators.models import CountModels, fit
 from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
 from murmur.sources.history import posts, read_history_lines
 from murmur.sources.json_lines import decoded, is_json_object, utf8_text
-from murmur.sources.messages import Topic, decode, decoded_posts, kafka_stream, publish_kafka
+from murmur.sources.messages import Topic, decode, decoded_posts, kafka_stream, publish_kafka, published_ids
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
 from murmur.streaming.archive import HistoryArchive
@@ -39,6 +40,10 @@ from murmur.streaming.watermarks import LateDrops
 from murmur.streaming.runner import run_available
 from murmur.streaming.sinks import RECENT, BatchFolders, UpsertTable, is_complete
 
+# The live period of the landed topic, in UTC.
+LIVE_FROM = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)
+LIVE_TO = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)
+
 ROLLUP_SCHEMA = T.StructType(
     [T.StructField("start", T.TimestampType())]
     + [T.StructField(c, T.DoubleType()) for c in win.STATS]
@@ -278,7 +283,7 @@ def live_prediction(
     ``model_path`` loads models saved by ``train_count_models``; without it the
     models are fitted on the history first.
     """
-    models = CountModels.load(model_path) if model_path else fit(_history_windows(spark, root))
+    models = CountModels.load(spark, model_path) if model_path else fit(_history_windows(spark, root))
     query = live.monitor(_records(spark, root, topic=topic), models=models)
     return win.newest_first(_complete(spark, "live_prediction", query, run_dir))
 
@@ -309,7 +314,7 @@ def live_comparison(
     """
     history = _history_windows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = CountModels.load(model_path) if model_path else fit(history)
+        models = CountModels.load(spark, model_path) if model_path else fit(history)
         means = baseline_values(summarize(history))["mean"]
     finally:
         history.unpersist()
@@ -407,6 +412,13 @@ def _tagged(posts: DataFrame, tags: Column) -> DataFrame:
     return exploded(dated, tags, "hashtag", utc_hour(F.col("timestamp")).alias("hour"))
 
 
+def forecast_live_hours(
+    spark: SparkSession, root: str, first: dt.datetime = LIVE_FROM, end: dt.datetime = LIVE_TO
+) -> DataFrame:
+    """Each live hour's band counts beside a forecast made from what was known when the hour began."""
+    return hourly_forecasts(history_posts(spark, root), decode(messages(spark, root)), first, end)
+
+
 # -- topic maintenance --------------------------------------------------------
 
 
@@ -483,7 +495,8 @@ def enrich_status_stream(
     raw = stream_table(start(spark), root, "statuses", max_files_per_trigger)
     phrases, scores = matcher(spark, root), scorer(spark, root)
     send = (lambda posts: publish_kafka(posts, servers, topic)) if servers else None
-    sink = PostPublisher(lambda batch: enrich(batch, phrases, scores), f"{folder}/topic", send)
+    held = (lambda session: published_ids(session, servers, topic)) if servers else None
+    sink = PostPublisher(lambda batch: enrich(batch, phrases, scores), f"{folder}/topic", send, held)
     run_available(raw, sink, f"{folder}/checkpoint", "append")
     return decoded(sink.landed(spark).select("id", utf8_text(F.col("value")).alias("_text")), F.col("_text"), "id")
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.bands import BANDS
 from murmur.operators import models as M
 from murmur.operators import windows as win
+from murmur.operators.moments import Moments, models_of, summed
 from murmur.plans.common import history_posts
 from murmur.session import checkpoint_root, run_folder
 
 HOLDOUT_SPLIT = "2025-03-17 00:00:00"
+PENALTIES = (0.03, 0.1, 0.3, 1.0)
+MIXES = (0.0, 0.5, 0.8, 1.0)
 
 
 def history_windows(
@@ -28,7 +33,7 @@ def fixed_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_and_save(windows: DataFrame, path: str, **params) -> M.CountModels:
     models = M.fit(windows, **params)
-    models.save(path)
+    models.save(windows.sparkSession, path)
     return models
 
 
@@ -102,3 +107,38 @@ def count_model_holdout(spark: SparkSession, root: str, split: str = HOLDOUT_SPL
             )
         ).alias("m")
     ).select("m.*")
+
+
+def tune_count_models(
+    spark: SparkSession,
+    root: str,
+    penalties: Sequence[float] = PENALTIES,
+    mixes: Sequence[float] = MIXES,
+    split: str = HOLDOUT_SPLIT,
+    model_path: str | None = None,
+    history_path: str | None = None,
+) -> DataFrame:
+    """The error of every penalty of the count models on later history, and the best one per band.
+
+    Each setting is fitted on the windows before ``split`` and measured on the
+    rest. Both take only sums of the windows, so the history is read once for all
+    settings. The best settings are then fitted on all windows and saved for the
+    live jobs. Without windows on both sides of ``split`` there are no errors to
+    compare, and the usual setting is taken if it is listed, else the first.
+    """
+    early = F.col("start") < F.to_timestamp(F.lit(split))
+    # Two rows.
+    parts = {row.early: Moments.of(row) for row in summed(history_windows(spark, root, history_path=history_path), early.alias("early")).collect()}
+    train, later = parts.get(True, Moments()), parts.get(False, Moments())
+    settings = [(float(reg), float(mix)) for reg in penalties for mix in mixes]
+    usual = (M.REG_PARAM, M.ELASTIC_NET)
+    rows, best = [], {}
+    for band in BANDS:
+        errors = {s: later.squared_error(band, *train.fitted(band, *s)) ** 0.5 if train.n and later.n else None for s in settings}
+        fallback = usual if usual in errors else settings[0]
+        best[band] = min(settings, key=errors.get) if train.n and later.n else fallback
+        rows += [(band, *s, error, s == best[band]) for s, error in errors.items()]
+    if train.n + later.n:
+        path = model_path or f"{run_folder(spark, 'tune_count_models')}/models"
+        models_of(train + later, best).save(spark, path)
+    return spark.createDataFrame(rows, "band string, reg double, mix double, rmse double, chosen boolean")

@@ -57,6 +57,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, hpath = hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
 MIB = 1 << 20
 
 

@@ -11,7 +11,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from murmur.schemas import MESSAGE
+from murmur.session import exists
 from murmur.sources.json_lines import decoded, encode_post, utf8_text
 
 
@@ -70,8 +73,8 @@ def to_messages(posts_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def publish_kafka(posts_df: DataFrame, servers: str, topic: str) -> None:
     """Write scored posts to a topic in one batch, as keyless messages.
 
-    The write is at-least-once, so each message carries its status id in the
-    header ``id``, by which consumers can drop a message sent again.
+    Each message carries its status id in the header ``id``, by which
+    ``published_ids`` tells what the topic holds after a write that failed.
     """
     header = F.struct(F.lit("id").alias("key"), F.col("id").cast("string").cast("binary").alias("value"))
     messages_df = to_messages(posts_df.withColumn("headers", F.array(header)), keep=("headers",))
@@ -81,3 +84,56 @@ def publish_kafka(posts_df: DataFrame, servers: str, topic: str) -> None:
         .option("topic", topic)
         .save()
     )
+
+
+def published_ids(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """The status ids (``id``) of the messages that a topic holds from ``starting_offsets`` on."""
+    records = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", "true")
+        .load()
+    )
+    header = F.filter("headers", lambda h: h["key"] == "id")
+    return records.select(F.get(header, F.lit(0))["value"].cast("string").cast("bigint").alias("id")).dropna()
+
+
+class TopicFolder:
+    """A topic kept as a folder of Parquet files, each of which is read once by a stream.
+
+    It stands in for a broker: messages have the record columns of Kafka, and
+    their status id as a column instead of a header. Offsets count within a write.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self.schema = T.StructType([*MESSAGE.fields, T.StructField("id", T.LongType())])
+
+    def publish(self, posts_df: DataFrame) -> None:
+        """Append scored posts as keyless messages."""
+        now = F.current_timestamp()
+        records = to_messages(posts_df, keep=("id",)).select(
+            F.lit("posts").alias("topic"),
+            F.lit(0).alias("partition"),
+            F.monotonically_increasing_id().alias("offset"),
+            now.alias("timestamp"),
+            F.lit(0).alias("timestamp_type"),
+            "key",
+            "value",
+            "id",
+        )
+        records.write.mode("append").parquet(self.path)
+
+    def published_ids(self, spark: SparkSession) -> DataFrame:
+        """The status ids (``id``) of all messages."""
+        if not exists(spark, self.path):
+            return spark.createDataFrame([], "id long")
+        return spark.read.schema(self.schema).parquet(self.path).select("id")
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream, from the first on."""
+        if not exists(spark, self.path):
+            spark.createDataFrame([], self.schema).write.parquet(self.path)
+        return spark.readStream.schema(self.schema).parquet(self.path)

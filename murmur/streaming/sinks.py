@@ -15,13 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.timecols import utc_day
-
-
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system and path object for ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from murmur.session import hadoop_path
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

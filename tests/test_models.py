@@ -79,9 +79,10 @@ def test_null_statistics_predict_null(spark, hourly):
 
 def test_save_and_load(spark, hourly, scratch_dir):
     models = M.fit(hourly)
-    models.save(f"{scratch_dir}/m")
-    loaded = M.CountModels.load(f"{scratch_dir}/m")
-    assert loaded.intercepts == models.intercepts and loaded.coefficients == models.coefficients
+    for form in (models, M.CountModels(models.intercepts, models.coefficients)):
+        form.save(spark, f"{scratch_dir}/m")
+        loaded = M.CountModels.load(spark, f"{scratch_dir}/m")
+        assert loaded.intercepts == models.intercepts and loaded.coefficients == models.coefficients
 
 
 def test_empty_training_set_fails(spark, hourly):
@@ -110,3 +111,27 @@ def test_comparison_shows_the_same_differences_as_the_baseline_report(spark, sf0
     report = live.live_vs_baseline(spark, sf001).select(columns)
     full = live.live_comparison(spark, sf001).select(columns)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, report.collect()))
+
+
+def test_every_setting_matches_an_independent_solve(spark, sf001, scratch_dir):
+    windows = jobs.history_windows(spark, sf001).toPandas().dropna(subset=list(M.FEATURES))
+    train = (windows["start"] < jobs.HOLDOUT_SPLIT).to_numpy()
+    X = windows[list(M.FEATURES)].to_numpy(float)
+    rows = jobs.tune_count_models(spark, sf001, model_path=f"{scratch_dir}/tuned").collect()
+    assert len({(r.band, r.reg, r.mix) for r in rows}) == len(rows) == 48
+    saved = M.CountModels.load(spark, f"{scratch_dir}/tuned")
+    for band in ("pos", "neutral", "neg"):
+        y = windows[f"{band}_count"].to_numpy(float)
+        own = [r for r in rows if r.band == band]
+        for row in own:
+            intercept, w = elastic_net(X[train], y[train], row.reg, row.mix)
+            assert row.rmse == pytest.approx(np.sqrt(((y[~train] - X[~train] @ w - intercept) ** 2).mean()), rel=1e-7)
+        (chosen,) = [r for r in own if r.chosen]
+        assert chosen.rmse == min(r.rmse for r in own)
+        intercept, w = elastic_net(X, y, chosen.reg, chosen.mix)
+        assert (saved.intercepts[band], *saved.coefficients[band]) == pytest.approx((intercept, *w), abs=1e-7)
+
+
+def test_tuning_without_later_history(spark, sf001):
+    rows = jobs.tune_count_models(spark, sf001, split="2030-01-01 00:00:00").collect()
+    assert {(r.reg, r.mix) for r in rows if r.chosen} == {(0.3, 0.8)} and all(r.rmse is None for r in rows)

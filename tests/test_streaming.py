@@ -4,6 +4,7 @@ import os
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from murmur.operators import windows as win
@@ -303,6 +304,27 @@ def test_daily_models_follow_history_that_grows(spark, scratch_dir):
     assert registry().parameters(spark, [first, second]) == [before, after]
 
 
+def test_daily_models_read_new_days_only_and_equal_a_full_refit(spark, scratch_dir, sf001):
+    from murmur.operators import models as M
+    from murmur.plans.models import history_windows
+    from murmur.streaming.refit import DailyModels
+
+    windows, reads = history_windows(spark, sf001).cache(), []
+
+    def read(first, end):
+        reads.append((end - first).days)
+        return windows.where((F.col("start") >= F.lit(first)) & (F.col("start") < F.lit(end)))
+
+    days = [dt.date(2025, 3, day) for day in (12, 13, 14)]
+    for day in days:
+        (row,) = DailyModels(read, f"{scratch_dir}/models").parameters(spark, [day])
+        start = dt.datetime.combine(day, dt.time())
+        full = M.fit(windows.where(F.col("start").between(start - dt.timedelta(days=7), start - dt.timedelta(seconds=30))))
+        assert row[1:5] == pytest.approx((full.intercepts["pos"], *full.coefficients["pos"]), abs=1e-4)
+    # The day before is read again for posts that came late.
+    assert reads == [7, 2, 2]
+
+
 def test_only_recent_results_are_kept(spark, scratch_dir):
     BatchFolders(f"{scratch_dir}/out")(spark.range(1), 0)
     sink = BatchFolders(f"{scratch_dir}/out", keep=2)
