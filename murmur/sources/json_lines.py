@@ -50,10 +50,13 @@ def _is_object(text: Column, corrupt: Column) -> Column:
     # A clean parse of a braced text is an object. A flagged parse is either a
     # malformed text or an object with an unconvertible field; a strict parse
     # of the keys, run only for flagged rows, tells them apart. The parser stops
-    # after the first value, so the text must also count as one array element.
+    # after the first value, so the text must also count as one array element,
+    # which needs no second parse if its only closing brace is its end.
+    trimmed = F.btrim(text, F.lit(JSON_SPACE))
     numeric = F.regexp_replace(text, NON_NUMERIC_VALUE, ": null$1")
     strict = F.json_object_keys(numeric).isNotNull() & ~F.btrim(text, F.lit(JSON_SPACE)).rlike(r"^\{\s*'")
-    single = F.json_array_length(F.concat(F.lit("["), numeric, F.lit("]"))) == 1
+    counted = F.json_array_length(F.concat(F.lit("["), numeric, F.lit("]"))) == 1
+    single = F.when(F.instr(trimmed, "}") == F.length(trimmed), F.lit(True)).otherwise(counted)
     return F.coalesce(
         _object_shape(text) & F.when(corrupt.isNull(), F.lit(True)).otherwise(strict) & single, F.lit(False)
     )
