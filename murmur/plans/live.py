@@ -29,16 +29,27 @@ from murmur.plans.common import history_posts, matcher, messages, scorer, start
 from murmur.session import run_folder
 from murmur.sources.history import posts, read_history_lines
 from murmur.sources.json_lines import decoded, is_json_object, utf8_text
-from murmur.sources.messages import Topic, decode, decoded_posts, kafka_stream, publish_kafka, published_ids
+from murmur.sources.messages import (
+    Topic,
+    decode,
+    decoded_posts,
+    kafka_between,
+    kafka_ranges,
+    kafka_stream,
+    publish_kafka,
+    published_ids,
+)
 from murmur.sources.tables import stream_table
 from murmur.streaming import live
 from murmur.streaming.archive import HistoryArchive
 from murmur.streaming.enrichment import PostPublisher
+from murmur.streaming.recovery import Recovery, offsets_between
 from murmur.streaming.refit import DailyModels, RefittingComparison
 from murmur.streaming.retries import RetryFilter
 from murmur.streaming.watermarks import LateDrops
 from murmur.streaming.runner import run_available
 from murmur.streaming.sinks import RECENT, BatchFolders, UpsertTable, is_complete
+from murmur.streaming.sums import WindowSums
 
 # The live period of the landed topic, in UTC.
 LIVE_FROM = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)
@@ -206,6 +217,50 @@ def live_window_upsert(
     return table.read(spark, ROLLUP_SCHEMA).select(*win.ROLLUP_COLUMNS)
 
 
+def live_window_sums(
+    spark: SparkSession,
+    root: str,
+    run_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    topic: Topic | None = None,
+    feed: str = "first",
+) -> DataFrame:
+    """The live window series kept as sums on disk: late posts revise any window, and no window stays in memory.
+
+    A job that has to start without its checkpoint goes on in the same
+    ``run_dir`` under a new name of ``feed``.
+    """
+    folder = _folder(spark, "live_window_sums", run_dir)
+    records = _records(spark, root, max_files_per_trigger, topic)
+    run_available(records, WindowSums(f"{folder}/live/{feed}"), f"{folder}/checkpoint-{feed}", "append")
+    return win.newest_first(_recovery(spark, root, folder, topic).windows(spark))
+
+
+def _recovery(spark: SparkSession, root: str, folder: str, topic: Topic | None) -> Recovery:
+    return Recovery(folder, lambda ranges: kafka_ranges(spark, topic, ranges) if topic else messages(spark, root))
+
+
+def recover_missed_messages(
+    spark: SparkSession, root: str, since: dt.datetime, until: dt.datetime, run_dir: str, topic: Topic | None = None
+) -> DataFrame:
+    """Count what ``live_window_sums`` missed in an outage and report the corrected windows.
+
+    ``run_dir`` is the folder of that job. The missed records are those published
+    from ``since`` until before ``until``. They are counted once, also if the
+    recovery is stopped or repeated. ``missed_offsets_lost`` tells what the topic
+    no longer held.
+    """
+    recovery = _recovery(start(spark), root, run_dir, topic)
+    records = kafka_between(spark, topic, since, until) if topic else messages(spark, root)
+    recovery.recover(offsets_between(records, since, until))
+    return recovery.corrected(spark)
+
+
+def missed_offsets_lost(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The offsets that recoveries in ``run_dir`` found missing from the topic, as ranges ``partition, first, end``."""
+    return _recovery(spark, "", run_dir, None).lost(spark)
+
+
 def live_band_totals(
     spark: SparkSession,
     root: str,

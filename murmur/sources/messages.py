@@ -7,6 +7,8 @@ Kafka's record columns, batch or streaming, so a landed copy of the topic
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,38 @@ def kafka_stream(
     return reader.load()
 
 
+def kafka_between(spark: SparkSession, topic: Topic, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """The records published from ``since`` until before ``until``, read once; times need a time zone."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", topic.servers)
+        .option("subscribe", topic.name)
+        .option("startingTimestamp", int(since.timestamp() * 1000))
+        .option("endingTimestamp", int(until.timestamp() * 1000))
+        .option("startingOffsetsByTimestampStrategy", "latest")
+        .load()
+    )
+
+
+def kafka_ranges(spark: SparkSession, topic: Topic, ranges: DataFrame) -> DataFrame:
+    """The records of the offset ranges ``partition, first, end``, read once.
+
+    Several ranges of a partition are read with what lies between them. Offsets
+    that the topic no longer holds are passed over.
+    """
+    # One row per partition.
+    rows = ranges.groupBy("partition").agg(F.min("first").alias("first"), F.max("end").alias("end")).collect()
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", topic.servers)
+        .option("assign", json.dumps({topic.name: [r["partition"] for r in rows]}))
+        .option("startingOffsets", json.dumps({topic.name: {r["partition"]: r["first"] for r in rows}}))
+        .option("endingOffsets", json.dumps({topic.name: {r["partition"]: r["end"] for r in rows}}))
+        .option("failOnDataLoss", "false")
+        .load()
+    )
+
+
 def decode(records: DataFrame) -> DataFrame:
     """``partition, offset, arrival, timestamp, text, sentiment`` per record."""
     staged = records.select("partition", "offset", F.col("timestamp").alias("arrival"), utf8_text(F.col("value")).alias("_text"))
