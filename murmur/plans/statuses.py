@@ -15,6 +15,8 @@ from murmur.functions.text import full_text, has_url, is_retweet
 from murmur.functions.timecols import utc_day, utc_hour
 from murmur.operators import enrich as E
 from murmur.operators import windows as win
+from murmur.operators.keywords import typical_words
+from murmur.operators.periods import steady_periods
 from murmur.plans.common import matcher, scorer, statuses
 from murmur.session import checkpoint_root, run_folder
 from murmur.sources.history import write_history
@@ -295,6 +297,19 @@ def topic_word_shift_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def topic_tone_periods(spark: SparkSession, root: str, penalty: float = 1.0) -> DataFrame:
+    """Each topic's posts divided into periods of steady average score, to see when its tone changed for good."""
+    posts = enriched_posts(spark, root, keep=("full_text",))
+    per_topic = matcher(spark, root).topic_rows(posts, "full_text", "id", "timestamp", "sentiment")
+    return steady_periods(per_topic, "topic", penalty)
+
+
+def suggest_tracked_words(spark: SparkSession, root: str, count: int = 20) -> DataFrame:
+    """Per topic the words most typical of its English posts that would also find posts its phrases miss."""
+    kept = E.with_full_text(E.in_languages(E.drop_retweets(statuses(spark, root))))
+    return typical_words(kept.select("user_id", T.strip_urls(F.col("full_text")).alias("text")), matcher(spark, root), count)
+
+
 LIVE_DAYS = 7
 
 
