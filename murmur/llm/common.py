@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,21 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_file_order(df: DataFrame) -> DataFrame:
+    """``df`` with ``file_part`` and ``file_row``: where each row stands in the files that Spark wrote.
+
+    Sorted by them, a table that was written in some order has that order again,
+    which reading alone doesn't keep. Both are null if ``df`` isn't read from files.
+    """
+    try:
+        source = df.metadataColumn("_metadata")
+        placed = df.select("*", source["file_name"].alias("_file"), source["row_index"].alias("file_row"))
+    except AnalysisException:
+        placed = df.select("*", F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("file_row"))
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long")
+    return placed.withColumn("file_part", part).drop("_file")
+
+
 def small(df: DataFrame) -> DataFrame:
     """``df``, a narrow table that is cheap to count, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
 

@@ -173,7 +173,7 @@ def promising(rows: pa.Table) -> np.ndarray:
 def verified(rows: pa.Table) -> np.ndarray:
     """Pairs that are similar on their full sets."""
     sizes = rows.column("size").to_numpy()
-    common = shared(np.frombuffer(b"".join(rows.column("detail").to_pylist()), np.uint64), sizes)
+    common = shared(np.frombuffer(b"".join(rows.column("detail").to_pylist()), np.uint64), sizes).astype(np.int64)
     return 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes - common)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -186,13 +186,14 @@ def model_file(path: str | None = None) -> bytes:
         return source.read()
 
 
-def encoded(docs: DataFrame, data: bytes) -> DataFrame:
+def encoded(docs: DataFrame, data: bytes, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_tokens, ids, round_trip, parity`` for every row of ``docs``.
 
     ``round_trip`` says whether decoding the ids gives the text again, and
     ``parity`` whether the sentencepiece library gives the same ids for every
     part of it. The ids are those of the tokenizers library. Null and empty
-    texts have no ids. Repeated rows are encoded each.
+    texts have no ids. Repeated rows are encoded each. The columns ``keep`` of
+    ``docs`` follow unchanged.
     """
 
     def convert(batch: pa.RecordBatch) -> dict[str, object]:
@@ -202,10 +203,14 @@ def encoded(docs: DataFrame, data: bytes) -> DataFrame:
         listed = ids.tolist()
         same = [coder.decode(listed[a:b]) == text for text, a, b in zip(texts, ends[:-1], ends[1:], strict=True)]
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-        return {"doc_id": batch.column("doc_id"), "n_tokens": sizes, "ids": lists, "round_trip": same, "parity": agreed}
+        made = {"doc_id": batch.column("doc_id"), "n_tokens": sizes, "ids": lists, "round_trip": same, "parity": agreed}
+        return made | {name: batch.column(name) for name in keep}
 
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
     return map_batches(
-        docs.select("doc_id", "text"), convert, "doc_id long, n_tokens long, ids array<int>, round_trip boolean, parity boolean"
+        docs.select("doc_id", "text", *keep),
+        convert,
+        f"doc_id long, n_tokens long, ids array<int>, round_trip boolean, parity boolean{kept}",
     )
 
 

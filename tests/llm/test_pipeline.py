@@ -1,4 +1,6 @@
 import corpus_pipeline
+from murmur.llm.common import in_file_order
+from murmur.llm.mixing import mixed
 from murmur.llm.sentencepieces import codec, model_file
 
 
@@ -24,3 +26,15 @@ def test_run(spark, scratch_dir):
     )
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, scratch_dir).collect()} == {*range(30), 99}
+
+
+def test_training_order_survives_writing(spark, scratch_dir):
+    rows = [(i, f"text number {i} " * (1 + i % 7 * 40), f"s{i % 3}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    stage = dict(corpus_pipeline.STAGES)
+    stage["source weights"](spark, docs, "").write.parquet(f"{scratch_dir}/mixed")
+    # Read in files of uneven size, which Spark takes largest first.
+    pieces = stage["piece ids"](spark, spark.read.parquet(f"{scratch_dir}/mixed"), "")
+    found = [row.doc_id for row in pieces.orderBy("file_part", "file_row").collect()]
+    assert found == [row.row.doc_id for row in mixed(docs).orderBy("place").collect()]
+    assert in_file_order(docs).where("file_part is null and file_row is null").count() == 900
