@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.llm import exact_dedup, mixing, near_dedup, sentencepieces, toxicity
-from murmur.llm.common import read_table, staged
+from murmur.llm.common import in_file_order, read_table, staged
 
 
 def harmless(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,8 +29,9 @@ def source_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The piece ids of every document."""
-    return sentencepieces.encoded(docs, sentencepieces.model_file())
+    """The piece ids of every document; sorted by ``file_part`` and ``file_row`` they are in training order."""
+    placed = in_file_order(docs.select("doc_id", "text"))
+    return sentencepieces.encoded(placed, sentencepieces.model_file(), keep=("file_part", "file_row"))
 
 
 STAGES = [
