@@ -3,17 +3,21 @@
 Texts repeat their words, so work that depends on one word alone is done once
 per distinct word and worker. A memo holds a bounded number of words. Beyond it
 the memo starts anew, which costs time but changes no result; a ``RunMemo`` then
-keeps the words that came up most often.
+keeps the words that came up most often. It works out new words a part at a
+time, because what a tokenizer returns for a word is many times the size of its
+ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import gc
+from collections.abc import Callable, Hashable, Sequence
 
 import numpy as np
 
 WORDS = 150_000
 RUN_WORDS = 400_000
+PART_WORDS = 4_096
 
 
 class Places(dict):
@@ -86,8 +90,9 @@ class RunMemo:
         found = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         if self.places.new:
             new, self.places.new = self.places.new, []
-            joined, sizes = self.compute(new)
-            self.values = np.concatenate([self.values, joined])
+            parts = [self.compute(new[at : at + PART_WORDS]) for at in range(0, len(new), PART_WORDS)]
+            self.values = np.concatenate([self.values, *(joined for joined, _ in parts)])
+            sizes = np.concatenate([lengths for _, lengths in parts])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         found = found if order is None else found[order]
         uses = np.bincount(found, minlength=len(self.places))
@@ -109,12 +114,17 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return running[ends] - running[ends - counts]
 
 
-KEPT: dict[str, object] = {}
+KEPT: dict[Hashable, object] = {}
 
 
-def kept(key: str, make: Callable[[], object]) -> object:
-    """What ``make`` returns, made once per worker for ``key``; only the latest key is kept."""
+def kept(key: Hashable, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once per worker for ``key``; only the latest key is kept.
+
+    Workers outlive a job, so the former value is freed before the next is
+    made. It may refer to itself, which only the collector then finds.
+    """
     if key not in KEPT:
         KEPT.clear()
+        gc.collect()
         KEPT[key] = make()
     return KEPT[key]

@@ -13,14 +13,13 @@ import re
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.llm.common import map_batches, read_table, texts_of
-from murmur.llm.memo import RunMemo, joined_runs
+from murmur.llm.memo import RunMemo, joined_runs, kept
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -175,9 +174,8 @@ class Codec:
         return text[1:] if self.model.dummy_prefix and text.startswith(" ") else text
 
 
-@lru_cache(maxsize=1)
 def codec(data: bytes) -> Codec:
-    return Codec(data)
+    return kept(("sentence pieces", data), lambda: Codec(data))
 
 
 def model_file(path: str | None = None) -> bytes:

@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -32,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur.llm.common import prepare_python, read_table, staged, to_arrow
-from murmur.llm.memo import RunMemo, joined_runs
+from murmur.llm.memo import RunMemo, joined_runs, kept
 from murmur.session import run_folder
 
 END_ID = 1
@@ -97,9 +96,8 @@ class Encoder:
         return values, sizes
 
 
-@lru_cache(maxsize=1)
 def encoder(description: str) -> Encoder:
-    return Encoder(description)
+    return kept(("tokenizer", description), lambda: Encoder(description))
 
 
 def store(address: str) -> tuple[fs.FileSystem, str]:

@@ -1,9 +1,10 @@
 import random
+import weakref
 
 import numpy as np
 import pytest
 
-from murmur.llm.memo import RunMemo, joined_runs
+from murmur.llm.memo import PART_WORDS, RunMemo, joined_runs, kept
 
 
 def letters(words):
@@ -31,3 +32,25 @@ def test_frequent_words_are_computed_once():
 def test_no_words():
     values, lengths = RunMemo(letters)([])
     assert len(values) == len(lengths) == 0 and isinstance(values, np.ndarray)
+
+
+def test_new_words_are_computed_in_parts():
+    sizes = []
+    memo = RunMemo(lambda words: (sizes.append(len(words)), letters(words))[1])
+    words = [str(i) for i in range(2 * PART_WORDS + 1)]
+    values, lengths = memo(words)
+    assert "".join(map(chr, values)) == "".join(words) and lengths.tolist() == [len(w) for w in words]
+    assert max(sizes) <= PART_WORDS and sum(sizes) == len(words)
+
+
+def test_what_was_kept_is_freed_before_the_next_is_made():
+    class Encoder:
+        def __init__(self):
+            self.memo = RunMemo(self.letters)
+
+        def letters(self, words):
+            return letters(words)
+
+    former = weakref.ref(kept("former", Encoder))
+    assert kept("former", Encoder) is former()
+    assert kept("next", lambda: former() is None)
