@@ -1,4 +1,5 @@
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -132,3 +133,13 @@ def test_rescored_history_agrees_with_plain_python(spark, sf001):
         post = posts[row.path, row.line_no]
         assert row.stored == post.sentiment
         assert row.rescored == reference_score(post.text, lexicon, modifiers)
+
+
+def test_hits_alone_need_one_pass_over_the_tokens(spark):
+    """Without the score Spark drops what only it needs; what is left must not go through all tokens for each token."""
+    posts = spark.createDataFrame([(1, "(good) but not, good!")], "id long, text string")
+    hits = _scorer(spark).score_column(posts, "text", hits_output="hits").select("id", "hits")
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction(struct(" in plan
+    assert not re.search(r"lambdafunction\(struct\(.*transform\(", plan)
+    assert hits.first()["hits"] == ["good", "good"]
